@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, count_action, monday, ratio, time_in_days, utc_date
 
-APPROX_RSD = 0.005
+APPROX_RSD = 0.01
 
 
 def _distinct(col: str, exact: bool, rsd: float = APPROX_RSD) -> Column:

@@ -38,8 +38,8 @@ def replace_partition(df: DataFrame, target: str, column: str, value) -> None:
 
 
 def read_partitioned(spark, target: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table written by this module under its declared schema."""
-    return spark.read.schema(schema).parquet(target)
+    """Read a partitioned table written by this module under its declared schema and column order."""
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def write_daily(df: DataFrame, target: str, column: str = "event_date") -> None:
