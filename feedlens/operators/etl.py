@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import age_band, as_date, count_action, gender_label, time_in_days, utc_date
+from ..functions.columns import age_band, as_date, as_instant, count_action, gender_label, time_in_days, utc_date
 from ..sources.schemas import MEASURES
 
 TUPLE = ["os", "gender", "age"]
@@ -146,12 +146,35 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def user_daily_activity(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
     """Per user active on ``day`` (feed row, sent or received message): latest profile as of the
-    end of the day and the six measures, 0 where the user had none."""
+    end of the day and the six measures, 0 where the user had none.
+
+    One aggregate per user over both logs up to the day's end yields the latest tuple and the
+    day's feed counts together; the day's (sender, receiver) pairs give the message measures.
+    """
     d = as_date(day)
-    end = d + dt.timedelta(days=1)
-    f = feed.where(time_in_days("time", None, end))
-    m = messages.where(time_in_days("time", None, end))
-    return activity_from_parts(compact_feed(f), compact_pairs(m), compact_senders(m), d, d)
+    start, end = as_instant(d), as_instant(d + dt.timedelta(days=1))
+    on_day = F.col("time") >= F.lit(start)
+    z = F.lit(0).cast("long")
+    acts = (feed.where(F.col("time") < F.lit(end))
+            .select("user_id", "time", *TUPLE, (on_day & (F.col("action") == "view")).cast("long").alias("v"),
+                    (on_day & (F.col("action") == "like")).cast("long").alias("l"), on_day.alias("active"))
+            .unionByName(messages.where(F.col("time") < F.lit(end))
+                         .select("user_id", "time", *TUPLE, z.alias("v"), z.alias("l"), on_day.alias("active"))))
+    people = acts.groupBy("user_id").agg(
+        F.min(F.struct((-F.unix_micros("time")).alias("neg_us"), *TUPLE)).alias("prof"),
+        F.sum("v").alias("views"), F.sum("l").alias("likes"), F.max("active").alias("active"))
+    day_pairs = compact_pairs(messages.where(time_in_days("time", d, d + dt.timedelta(days=1))))
+    msg = _measures_from_parts(None, day_pairs)
+    rows = (people.select("user_id", "prof", "views", "likes", "active", *[z.alias(c) for c in MESSAGE_MEASURES])
+            .unionByName(msg.select("user_id", F.lit(None).alias("prof"), z.alias("views"), z.alias("likes"),
+                                    F.lit(True).alias("active"), *MESSAGE_MEASURES)))
+    per_user = rows.groupBy("user_id").agg(
+        F.max("prof").alias("prof"), F.max("active").alias("active"),
+        *[F.sum(c).alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]])
+    return per_user.where(F.col("active")).select(
+        F.lit(d).alias("event_date"), "user_id", F.col("prof.os").alias("os"),
+        F.col("prof.gender").alias("gender"), F.col("prof.age").alias("age"),
+        *[F.col(c).cast("long").alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]])
 
 
 def activity_history(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:
