@@ -250,10 +250,11 @@ def experiment_scorecard(feed: DataFrame, start, end, pairs=((1, 2), (0, 3)), al
                          buckets: int = 50) -> DataFrame:
     """All five tests for several (control, treatment) pairs in one table.
 
-    The units of every arm involved are computed once and cached for the pairs' tests.
+    The units of every arm involved are computed once and written to the checkpoint folder
+    (one row per arm and user), so the ten tests read them instead of rescanning the log.
     """
     arms = sorted({g for p in pairs for g in p})
-    units = experiment_units(feed, start, end, arms)
+    units = experiment_units(feed, start, end, arms).checkpoint()
     out = None
     for control, treatment in pairs:
         t = ab_tests(units, control, treatment, alpha, buckets).select(

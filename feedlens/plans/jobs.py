@@ -142,7 +142,7 @@ def upsert_history(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     Only the days that hold fresh buckets are rewritten. Within them, rows of other buckets stay
     as they are (repeats included) and each fresh bucket appears once.
     """
-    fresh = _history_rows(fresh).checkpoint()
+    fresh = _history_rows(fresh)
     days = fresh.select("bucket_date").distinct()
     current = spark.read.parquet(table).join(F.broadcast(days), "bucket_date", "left_semi")
     kept = current.join(fresh.select("bucket").distinct(), "bucket", "left_anti")
@@ -188,7 +188,7 @@ def aa_test_job(spark: SparkSession, feed: DataFrame, out: str, start="2025-03-1
 def linearized_test_job(feed: DataFrame, start="2025-03-24", end="2025-03-30", pairs=((0, 3), (1, 2))) -> DataFrame:
     """For each (control, treatment) pair: the plain ctr Welch test and the linearized-likes test."""
     arms = sorted({g for p in pairs for g in p})
-    units = experiments.experiment_units(feed, start, end, arms)
+    units = experiments.experiment_units(feed, start, end, arms).checkpoint()
     out = None
     for control, treatment in pairs:
         def cols(name, control=control, treatment=treatment):

@@ -71,7 +71,7 @@ def stream_alerts(spark: SparkSession, feed_path: str, messages_path: str, histo
     buckets = closed_buckets(stream_feed(spark, feed_path), stream_messages(spark, messages_path), lateness)
 
     def merge_and_score(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.checkpoint()
+        fresh = batch.persist()
         jobs.upsert_history(spark, history_table, fresh)
         bounds = fresh.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
         history = jobs.read_history_table(spark, history_table)
@@ -82,6 +82,7 @@ def stream_alerts(spark: SparkSession, feed_path: str, messages_path: str, histo
         alerts = (monitoring.anomaly_history(window, monitoring.METRICS, k)
                   .join(fresh.select("bucket").distinct(), "bucket", "left_semi"))
         alerts.write.mode("overwrite").parquet(f"{alerts_table}/batch_id={batch_id}")
+        fresh.unpersist()
 
     _run(buckets.writeStream.outputMode("append").foreachBatch(merge_and_score)
          .option("checkpointLocation", checkpoint))
@@ -136,12 +137,13 @@ def stream_slices(spark: SparkSession, feed_path: str, messages_path: str, table
     paths = {name: f"{state}/{name}" for name in ("feed_tuples", "pairs", "sender_tuples")}
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = batch.persist()
         f, m = batch.where(F.col("_log") == "feed"), batch.where(F.col("_log") == "msg")
         _parts_writer(paths["feed_tuples"])(etl.compact_feed(f), batch_id)
         _parts_writer(paths["pairs"])(etl.compact_pairs(m), batch_id)
         _parts_writer(paths["sender_tuples"])(etl.compact_senders(m), batch_id)
         span = batch.agg(F.min(utc_date("time")).alias("lo")).first()
+        batch.unpersist()
         if span.lo is None:
             return
         stored = {k: spark.read.parquet(p).drop("batch_id") for k, p in paths.items()}
