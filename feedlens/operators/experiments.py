@@ -103,7 +103,8 @@ def exclusive_cumsum(counts: DataFrame, value: str, cols: list[str], by=(), rang
     splits = counts.groupBy(*by).agg(
         F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 10000).alias("_splits"))
     v = F.col(value)
-    tagged = (counts.join(F.broadcast(splits), by) if by else counts.crossJoin(F.broadcast(splits)))
+    # Without ``by`` the split table is one row; with it, one row per group, left to the planner.
+    tagged = counts.join(splits, by) if by else counts.crossJoin(F.broadcast(splits))
     tagged = tagged.withColumn("_range", F.size(F.filter("_splits", lambda s: s < v))).drop("_splits")
     totals = tagged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     wr = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
