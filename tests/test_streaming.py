@@ -80,3 +80,28 @@ def test_slices_stream_with_late_rows(spark, small, tmp_path):
     lm.coalesce(1).write.mode("append").parquet(f"{tmp_path}/m")
     out = S.stream_slices(*args)
     assert same(out, etl.slices_history(feed, msgs))
+
+
+def test_alerts_stream_restart_equals_one_run(spark, small, sf0001, tmp_path):
+    from feedlens.plans import jobs
+    feed, msgs = small
+    hist = logs.read_history(spark, f"{sf0001}/metric_history.parquet")
+
+    def run(name, parts):
+        folder = tmp_path / name
+        jobs.store_history(hist, str(folder / "history"))
+        for f_part, m_part in parts:
+            f_part.coalesce(1).write.mode("append").parquet(str(folder / "f"))
+            m_part.coalesce(1).write.mode("append").parquet(str(folder / "m"))
+            alerts = S.stream_alerts(spark, str(folder / "f"), str(folder / "m"), str(folder / "history"),
+                                     str(folder / "alerts"), str(folder / "cp"))
+        return alerts, jobs.read_history_table(spark, str(folder / "history"))
+
+    cut = F.lit(dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc))
+    one_alerts, one_hist = run("one", [(feed, msgs)])
+    two_alerts, two_hist = run("two", [(feed.where(F.col("time") < cut), msgs.where(F.col("time") < cut)),
+                                       (feed.where(F.col("time") >= cut), msgs.where(F.col("time") >= cut))])
+    assert two_alerts.groupBy("bucket", "metric").count().where("count > 1").count() == 0
+    near = (F.col("bucket") >= cut - F.expr("INTERVAL 4 HOURS")) & (F.col("bucket") < cut + F.expr("INTERVAL 4 HOURS"))
+    assert same(one_hist.where(~near), two_hist.where(~near))
+    assert same(one_alerts.where(~near), two_alerts.where(~near))
