@@ -144,32 +144,66 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "age", "gender", "os").agg(F.max("time").alias("last_seen"))
 
 
-def user_daily_activity(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
+PROFILE_COLUMNS = ["user_id", "last_us", *TUPLE]
+
+
+def latest_profiles(feed: DataFrame, messages: DataFrame, end_exclusive=None, start=None) -> DataFrame:
+    """Per actor or sender: the tuple of the latest row with start <= time < end (equal times: the
+    smallest tuple, nulls first) and that row's time in microseconds (``last_us``)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("time") >= F.lit(as_instant(start)))
+    if end_exclusive is not None:
+        cond = cond & (F.col("time") < F.lit(as_instant(end_exclusive)))
+    rows = (feed.where(cond).select("user_id", "time", *TUPLE)
+            .unionByName(messages.where(cond).select("user_id", "time", *TUPLE)))
+    return _pick_latest(rows.select("user_id", F.unix_micros("time").alias("last_us"), *TUPLE))
+
+
+def _pick_latest(profiles: DataFrame) -> DataFrame:
+    return (profiles.groupBy("user_id")
+            .agg(F.min(F.struct((-F.col("last_us")).alias("neg_us"), *TUPLE)).alias("p"))
+            .select("user_id", (-F.col("p.neg_us")).alias("last_us"), *[F.col(f"p.{c}").alias(c) for c in TUPLE]))
+
+
+def merge_profiles(before: DataFrame, newer: DataFrame) -> DataFrame:
+    """Latest profile per user over two profile tables (e.g. yesterday's snapshot and today's rows)."""
+    return _pick_latest(before.select(*PROFILE_COLUMNS).unionByName(newer.select(*PROFILE_COLUMNS)))
+
+
+def user_daily_activity(feed: DataFrame, messages: DataFrame, day, profiles_before: DataFrame | None = None) -> DataFrame:
     """Per user active on ``day`` (feed row, sent or received message): latest profile as of the
     end of the day and the six measures, 0 where the user had none.
 
-    One aggregate per user over both logs up to the day's end yields the latest tuple and the
-    day's feed counts together; the day's (sender, receiver) pairs give the message measures.
+    With ``profiles_before`` (the latest profiles as of the end of the previous day, see
+    ``latest_profiles``) only the day's rows are read. Without it the logs are read up to the
+    day's end: one aggregate per user yields the latest tuple and the day's feed counts together.
     """
     d = as_date(day)
     start, end = as_instant(d), as_instant(d + dt.timedelta(days=1))
     on_day = F.col("time") >= F.lit(start)
+    lower = F.col("time") >= F.lit(start) if profiles_before is not None else F.lit(True)
     z = F.lit(0).cast("long")
-    acts = (feed.where(F.col("time") < F.lit(end))
-            .select("user_id", "time", *TUPLE, (on_day & (F.col("action") == "view")).cast("long").alias("v"),
+    prof = F.struct((-F.unix_micros("time")).alias("neg_us"), *TUPLE)
+    acts = (feed.where((F.col("time") < F.lit(end)) & lower)
+            .select("user_id", prof.alias("prof"), (on_day & (F.col("action") == "view")).cast("long").alias("v"),
                     (on_day & (F.col("action") == "like")).cast("long").alias("l"), on_day.alias("active"))
-            .unionByName(messages.where(F.col("time") < F.lit(end))
-                         .select("user_id", "time", *TUPLE, z.alias("v"), z.alias("l"), on_day.alias("active"))))
+            .unionByName(messages.where((F.col("time") < F.lit(end)) & lower)
+                         .select("user_id", prof.alias("prof"), z.alias("v"), z.alias("l"), on_day.alias("active"))))
+    if profiles_before is not None:
+        acts = acts.unionByName(profiles_before.select(
+            "user_id", F.struct((-F.col("last_us")).alias("neg_us"), *TUPLE).alias("prof"),
+            z.alias("v"), z.alias("l"), F.lit(False).alias("active")))
     people = acts.groupBy("user_id").agg(
-        F.min(F.struct((-F.unix_micros("time")).alias("neg_us"), *TUPLE)).alias("prof"),
-        F.sum("v").alias("views"), F.sum("l").alias("likes"), F.max("active").alias("active"))
+        F.min("prof").alias("prof"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
+        F.max("active").alias("active"))
     day_pairs = compact_pairs(messages.where(time_in_days("time", d, d + dt.timedelta(days=1))))
     msg = _measures_from_parts(None, day_pairs)
     rows = (people.select("user_id", "prof", "views", "likes", "active", *[z.alias(c) for c in MESSAGE_MEASURES])
             .unionByName(msg.select("user_id", F.lit(None).alias("prof"), z.alias("views"), z.alias("likes"),
                                     F.lit(True).alias("active"), *MESSAGE_MEASURES)))
     per_user = rows.groupBy("user_id").agg(
-        F.max("prof").alias("prof"), F.max("active").alias("active"),
+        F.min("prof").alias("prof"), F.max("active").alias("active"),
         *[F.sum(c).alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]])
     return per_user.where(F.col("active")).select(
         F.lit(d).alias("event_date"), "user_id", F.col("prof.os").alias("os"),
@@ -208,9 +242,9 @@ def activity_slices(labeled: DataFrame) -> DataFrame:
             .select("event_date", "metric", "submetric", *MEASURES))
 
 
-def daily_slices(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
-    """The slice rows of one day, straight from the logs."""
-    return activity_slices(label_demographics(user_daily_activity(feed, messages, day)))
+def daily_slices(feed: DataFrame, messages: DataFrame, day, profiles_before: DataFrame | None = None) -> DataFrame:
+    """The slice rows of one day, from the logs (and the previous day's profiles, if given)."""
+    return activity_slices(label_demographics(user_daily_activity(feed, messages, day, profiles_before)))
 
 
 def slices_history(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:

@@ -61,10 +61,47 @@ def copy_table(df: DataFrame, target: str, column: str) -> None:
     df.write.mode("overwrite").partitionBy(column).parquet(target)
 
 
-def daily_slices_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, day) -> DataFrame:
-    """Replace one day of the slice table with that day's slices; other days stay as they are."""
+PROFILE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("last_us", T.LongType()),
+    T.StructField("os", T.StringType()), T.StructField("gender", T.IntegerType()),
+    T.StructField("age", T.IntegerType()), T.StructField("as_of_date", T.DateType()),
+])
+
+
+def profiles_as_of(spark: SparkSession, feed: DataFrame, messages: DataFrame, profiles: str, day) -> DataFrame:
+    """Latest profile per user as of the end of ``day``, kept in the snapshot table ``profiles``
+    (partitioned by as_of_date).
+
+    If the previous day's snapshot exists only the day's rows are read and merged into it;
+    otherwise the logs are read up to the day's end. The result is stored as that day's snapshot.
+    """
+    d = as_date(day)
+    prev = d - dt.timedelta(days=1)
+    if path_exists(spark, f"{profiles}/as_of_date={prev}"):
+        before = spark.read.schema(PROFILE_SCHEMA).parquet(profiles).where(F.col("as_of_date") == F.lit(prev))
+        today = etl.latest_profiles(feed, messages, d + dt.timedelta(days=1), d)
+        snap = etl.merge_profiles(before, today)
+    else:
+        snap = etl.latest_profiles(feed, messages, d + dt.timedelta(days=1))
+    sinks.replace_partition(snap.withColumn("as_of_date", F.lit(d)), profiles, "as_of_date", d)
+    return spark.read.schema(PROFILE_SCHEMA).parquet(profiles).where(F.col("as_of_date") == F.lit(d))
+
+
+def daily_slices_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, day,
+                     profiles: str | None = None) -> DataFrame:
+    """Replace one day of the slice table with that day's slices; other days stay as they are.
+
+    With a ``profiles`` snapshot table the job reads only the day's log rows once the previous
+    day's snapshot exists, and stores the day's snapshot for the next run.
+    """
     d = as_date(day)
-    sinks.replace_partition(etl.daily_slices(feed, messages, d), table, "event_date", d)
+    before = None
+    if profiles is not None and path_exists(spark, f"{profiles}/as_of_date={d - dt.timedelta(days=1)}"):
+        before = spark.read.schema(PROFILE_SCHEMA).parquet(profiles) \
+            .where(F.col("as_of_date") == F.lit(d - dt.timedelta(days=1)))
+    sinks.replace_partition(etl.daily_slices(feed, messages, d, before), table, "event_date", d)
+    if profiles is not None:
+        profiles_as_of(spark, feed, messages, profiles, d)
     return sinks.read_partitioned(spark, table, SLICE_SCHEMA)
 
 

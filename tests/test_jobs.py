@@ -77,3 +77,17 @@ def test_csv_round_trip(spark, small, tmp_path):
     lines = "".join(open(p).read() for p in sorted((tmp_path / "csv").glob("*.csv"))).splitlines()
     assert lines[0] == "event_date,likes,views,ctr,dau"
     assert same(sinks.read_csv(spark, str(tmp_path / "csv"), jobs.KPI_SCHEMA), kpis)
+
+
+def test_daily_job_with_profile_snapshots_matches_full_history(spark, small, tmp_path):
+    feed, msgs, slices = small
+    table, profiles = str(tmp_path / "t"), str(tmp_path / "p")
+    jobs.copy_table(slices, table, "event_date")
+    for day in (dt.date(2025, 3, 20), dt.date(2025, 3, 21), dt.date(2025, 3, 22)):
+        out = jobs.daily_slices_job(spark, feed, msgs, table, day, profiles)
+        got = out.where(F.col("event_date") == F.lit(day))
+        assert same(got, etl.daily_slices(feed, msgs, day))
+    snap = jobs.profiles_as_of(spark, feed, msgs, str(tmp_path / "fresh"), dt.date(2025, 3, 22))
+    stored = spark.read.parquet(profiles).where(F.col("as_of_date") == F.lit(dt.date(2025, 3, 22)))
+    cols = ["user_id", "last_us", "os", "gender", "age"]
+    assert same(snap.select(*cols), stored.select(*cols))
