@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_instant, count_action, floor_instant, floor_time, ratio, time_between
+from ..functions.columns import count_action, floor_instant, floor_time, ratio, time_between
 
 METRICS = ["views", "likes", "ctr", "msg_users", "feed_only_users"]
 FEED_METRICS = ["views", "likes", "ctr"]
@@ -164,6 +164,3 @@ def upsert_by_bucket(history: DataFrame, fresh: DataFrame) -> DataFrame:
     kept = history.join(fresh.select("bucket").distinct(), "bucket", "left_anti")
     return kept.unionByName(fresh.select(*history.columns))
 
-
-__all__ = ["interval_metrics", "sigma_bounds", "detect_anomalies", "anomaly_history",
-           "segment_anomaly_history", "upsert_by_bucket", "as_instant"]

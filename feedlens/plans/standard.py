@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dashboards, etl, experiments, monitoring, reports, resampling
 from ..sources import logs, sinks
+from ..sources.schemas import SLICE_SCHEMA
 from ..sources.workspace import new_folder
 from ..streaming import jobs as streams
 from . import jobs
@@ -139,7 +140,7 @@ def write_daily(spark: SparkSession, tables: str) -> DataFrame:
     target = new_folder(spark, "write_daily")
     for day in (dt.date(2025, 4, 5), dt.date(2025, 4, 6), dt.date(2025, 4, 6)):
         sinks.write_daily(etl.daily_slices(feed, msgs, day), target)
-    return sinks.read_partitioned(spark, target, logs.SLICE_SCHEMA)
+    return sinks.read_partitioned(spark, target, SLICE_SCHEMA)
 
 
 def export_csv(spark: SparkSession, tables: str) -> DataFrame:

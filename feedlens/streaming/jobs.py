@@ -154,5 +154,3 @@ def stream_slices(spark: SparkSession, feed_path: str, messages_path: str, table
     _run(both.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
     return sinks.read_partitioned(spark, table, SLICE_SCHEMA)
 
-
-__all__ = ["stream_interval_metrics", "stream_alerts", "stream_daily_kpis", "stream_slices"]
