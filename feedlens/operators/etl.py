@@ -85,28 +85,44 @@ def _latest(tuples: DataFrame, keys: list[str]) -> DataFrame:
                     F.col("p.age").alias("age")))
 
 
+def profile_parts(feed_tuples: DataFrame, sender_tuples: DataFrame) -> DataFrame:
+    """Per-day latest-tuple parts of both logs: (event_date, user_id, os, gender, age, last_us)."""
+    return _profile_parts(feed_tuples, sender_tuples)
+
+
+def fold_profiles(parts: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Latest profile per user (user_id, last_us, os, gender, age) over profile parts, merged with an
+    earlier profile table if given."""
+    rows = parts.select(*PROFILE_COLUMNS)
+    if before is not None:
+        rows = rows.unionByName(before.select(*PROFILE_COLUMNS))
+    return _pick_latest(rows)
+
+
 def _profile_parts(feed_tuples: DataFrame, sender_tuples: DataFrame) -> DataFrame:
     return (feed_tuples.select("event_date", "user_id", *TUPLE, "last_us")
             .unionByName(sender_tuples.select("event_date", "user_id", *TUPLE, "last_us")))
 
 
 def activity_from_parts(feed_tuples: DataFrame, pairs: DataFrame, sender_tuples: DataFrame,
-                        start=None, end=None) -> DataFrame:
+                        start=None, end=None, seed: DataFrame | None = None) -> DataFrame:
     """Per (event_date, user_id) in [start, end]: latest profile as of the end of that day and
     the six measures (0 where absent).
 
     The profile of a day is the tuple of the user's latest row up to that day's end. The day's
     own latest tuple is carried forward per user with a window (a user has one row per active
-    day); rows before ``start`` are folded into one seed row per user.
+    day); rows before ``start`` are folded into one seed row per user. ``seed`` may supply those
+    rows instead (user_id, last_us, os, gender, age: the latest profile before ``start``), so the
+    parts before ``start`` need not be read.
     """
     measures = _measures_from_parts(_in_days(feed_tuples, start, end), _in_days(pairs, start, end))
     prof = _profile_parts(_in_days(feed_tuples, None, end), _in_days(sender_tuples, None, end))
     daily = _latest(_in_days(prof, start, None), ["event_date", "user_id"]).withColumn("found", F.lit(True))
     rows = measures.join(daily, ["event_date", "user_id"], "left").withColumn("seed", F.lit(False))
     if start is not None:
-        before = prof.where(F.col("event_date") < F.lit(as_date(start)))
-        seed = _latest(before, ["user_id"]).select(
-            F.lit(as_date(start) - dt.timedelta(days=1)).alias("event_date"), "user_id", *TUPLE)
+        if seed is None:
+            seed = _latest(prof.where(F.col("event_date") < F.lit(as_date(start))), ["user_id"])
+        seed = seed.select(F.lit(as_date(start) - dt.timedelta(days=1)).alias("event_date"), "user_id", *TUPLE)
         rows = rows.unionByName(seed.withColumns({"seed": F.lit(True), "found": F.lit(True)}),
                                 allowMissingColumns=True)
     rows = rows.withColumn("prof", F.when(F.col("found"), F.struct(*TUPLE)))

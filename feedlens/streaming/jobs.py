@@ -16,6 +16,8 @@ replayed batch overwrites its own output, so a restart neither loses nor repeats
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,17 +126,24 @@ def stream_daily_kpis(spark: SparkSession, feed_path: str, table: str, state: st
 
 
 def stream_slices(spark: SparkSession, feed_path: str, messages_path: str, table: str, state: str,
-                  checkpoint: str) -> DataFrame:
+                  checkpoint: str, settle_days: int = 7) -> DataFrame:
     """Keep the daily slice table current from both log streams, late rows included.
 
     Each batch stores compacted parts of both logs; then every day from the earliest day the
     batch touched to the latest stored day is recomputed (a late row can change the latest
     profile of later days) and those partitions of the slice table are replaced.
+
+    The profile of the day before the recomputed range comes from a settled base: each user's
+    latest profile as of a day ``settle_days`` before the newest data, kept in ``state`` and
+    advanced by folding in the parts since its day. A batch then reads the base and the recent
+    parts only. A row older than the base (later than ``settle_days``) makes that batch read all
+    stored parts instead, which is slower but gives the same table.
     """
     feed = stream_feed(spark, feed_path).withColumn("_log", F.lit("feed"))
     msgs = stream_messages(spark, messages_path).withColumn("_log", F.lit("msg"))
     both = feed.unionByName(msgs, allowMissingColumns=True)
     paths = {name: f"{state}/{name}" for name in ("feed_tuples", "pairs", "sender_tuples")}
+    base_path = f"{state}/profile_base"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -142,15 +151,35 @@ def stream_slices(spark: SparkSession, feed_path: str, messages_path: str, table
         _parts_writer(paths["feed_tuples"])(etl.compact_feed(f), batch_id)
         _parts_writer(paths["pairs"])(etl.compact_pairs(m), batch_id)
         _parts_writer(paths["sender_tuples"])(etl.compact_senders(m), batch_id)
-        span = batch.agg(F.min(utc_date("time")).alias("lo")).first()
+        span = batch.agg(F.min(utc_date("time")).alias("lo"), F.max(utc_date("time")).alias("hi")).first()
         batch.unpersist()
         if span.lo is None:
             return
         stored = {k: spark.read.parquet(p).drop("batch_id") for k, p in paths.items()}
+        parts = etl.profile_parts(stored["feed_tuples"], stored["sender_tuples"])
+        base = base_day = None
+        if path_exists(spark, f"{base_path}/_SUCCESS"):
+            base = spark.read.parquet(base_path)
+            base_day = base.select(F.max("as_of_day")).first()[0]
+        fresh_base = base_day is not None and base_day < span.lo
+        seed = None
+        if fresh_base:
+            recent = parts.where((F.col("event_date") > F.lit(base_day)) & (F.col("event_date") < F.lit(span.lo)))
+            seed = etl.fold_profiles(recent, base)
         slices = etl.activity_slices(etl.label_demographics(etl.activity_from_parts(
-            stored["feed_tuples"], stored["pairs"], stored["sender_tuples"], span.lo, None)))
+            stored["feed_tuples"], stored["pairs"], stored["sender_tuples"], span.lo, None, seed)))
         sinks.replace_partitions(slices, table, "event_date")
+        settled = span.hi - dt.timedelta(days=settle_days)
+        if not fresh_base:
+            day = settled if base_day is None else max(base_day, settled)
+            new_base = etl.fold_profiles(parts.where(F.col("event_date") <= F.lit(day)))
+        elif settled > base_day:
+            day = settled
+            new_base = etl.fold_profiles(parts.where((F.col("event_date") > F.lit(base_day))
+                                                     & (F.col("event_date") <= F.lit(day))), base)
+        else:
+            return
+        new_base.withColumn("as_of_day", F.lit(day)).checkpoint().write.mode("overwrite").parquet(base_path)
 
     _run(both.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
     return sinks.read_partitioned(spark, table, SLICE_SCHEMA)
-

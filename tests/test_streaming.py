@@ -105,3 +105,24 @@ def test_alerts_stream_restart_equals_one_run(spark, small, sf0001, tmp_path):
     near = (F.col("bucket") >= cut - F.expr("INTERVAL 4 HOURS")) & (F.col("bucket") < cut + F.expr("INTERVAL 4 HOURS"))
     assert same(one_hist.where(~near), two_hist.where(~near))
     assert same(one_alerts.where(~near), two_alerts.where(~near))
+
+
+@pytest.mark.parametrize("late_after_base", [False, True])
+def test_slices_stream_with_settled_profile_base(spark, small, tmp_path, late_after_base):
+    feed, msgs = small
+    cut = F.lit(dt.datetime(2025, 3, 25, tzinfo=dt.timezone.utc))
+    args = (spark, f"{tmp_path}/f", f"{tmp_path}/m", f"{tmp_path}/table", f"{tmp_path}/state", f"{tmp_path}/cp", 3)
+    parts = [(feed.where(F.col("time") < cut), msgs.where(F.col("time") < cut)),
+             (feed.where(F.col("time") >= cut), msgs.where(F.col("time") >= cut))]
+    if late_after_base:
+        old = F.col("time") < F.lit(dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc))
+        mid = F.col("time") < F.lit(dt.datetime(2025, 3, 30, tzinfo=dt.timezone.utc))
+        parts = [(parts[0][0].where(~old), parts[0][1].where(~old)),
+                 (parts[1][0].where(mid), parts[1][1].where(mid)),
+                 (feed.where(old), msgs.where(old)),
+                 (parts[1][0].where(~mid), parts[1][1].where(~mid))]
+    for f_part, m_part in parts:
+        f_part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/f")
+        m_part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/m")
+        out = S.stream_slices(*args)
+    assert same(out, etl.slices_history(feed, msgs))
