@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def _call(cls: str, method: str, *args: Column) -> Column:
@@ -39,6 +40,12 @@ def normal_sf(z: Column) -> Column:
     return F.when(z.isNotNull(), _call(_ERF, "erfc", arg) / 2.0)
 
 
+def chi_square_sf(x: Column, dof: Column) -> Column:
+    """P(X >= x) for a chi-square variable with ``dof`` degrees of freedom: Q(dof/2, x/2)."""
+    q = _call(_GAMMA, "regularizedGammaQ", (dof / 2.0).cast("double"), (x / 2.0).cast("double"))
+    return F.when(x.isNotNull() & dof.isNotNull() & (dof > 0), q)
+
+
 def poisson_cdf_table(mean: float = 1.0, eps: float = 1e-17) -> list[float]:
     """P(Poisson(mean) <= k) for k = 0, 1, ... until the remaining mass is below ``eps``."""
     out, term, total, k = [], math.exp(-mean), 0.0, 0

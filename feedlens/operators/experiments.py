@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, count_action, md5_u32, ratio, time_in_days, utc_date
-from ..functions.distributions import normal_cdf, normal_sf, student_t_two_sided
+from ..functions.distributions import chi_square_sf, normal_cdf, normal_sf, student_t_two_sided
 
 WELCH_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
 RANGES = 256
@@ -284,3 +284,26 @@ def cumulative_ab_tests(feed: DataFrame, start, end, control, treatment) -> Data
     lin = linearized_ttest(units, control, treatment, by=["through"]).select(
         "through", F.lit("linearized_welch").alias("test"), "n_a", "n_b", "t", "p_value")
     return ctr.unionByName(lin)
+
+
+def sample_ratio_check(feed: DataFrame, start, end, groups=(0, 1, 2, 3), shares=None) -> DataFrame:
+    """Sample-ratio mismatch check: distinct users per arm over [start, end] against the planned
+    shares (equal by default), with the chi-square statistic and its p-value on every row.
+
+    A small p-value means the split itself is broken, so no A/B result on these arms can be read.
+    """
+    groups = list(groups)
+    shares = list(shares) if shares is not None else [1.0 / len(groups)] * len(groups)
+    spark = feed.sparkSession
+    plan = spark.createDataFrame([(int(g), float(s)) for g, s in zip(groups, shares)], "exp_group int, share double")
+    rows = feed.where(time_in_days("time", start, as_date(end) + dt.timedelta(days=1)) & F.col("exp_group").isin(groups))
+    users = rows.groupBy("exp_group").agg(F.count_distinct("user_id").alias("users"))
+    arms = plan.join(users, "exp_group", "left").select(
+        "exp_group", F.coalesce("users", F.lit(0)).cast("long").alias("users"), "share")
+    total = arms.agg(F.sum("users").alias("_total"))
+    arms = arms.crossJoin(F.broadcast(total)).withColumn("expected", F.col("_total") * F.col("share"))
+    stat = arms.agg(F.sum(F.pow(F.col("users") - F.col("expected"), 2) / F.col("expected")).alias("chi2"),
+                    (F.count(F.lit(1)) - 1).alias("dof"))
+    stat = stat.withColumn("p_value", chi_square_sf(F.col("chi2"), F.col("dof").cast("double")))
+    return (arms.crossJoin(F.broadcast(stat))
+            .select("exp_group", "users", "share", "expected", "chi2", "dof", "p_value"))

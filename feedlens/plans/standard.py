@@ -355,6 +355,10 @@ def experiment_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.experiment_scorecard(_feed(spark, tables), AB_START, AB_END, PAIRS, 5.0, 50)
 
 
+def sample_ratio_check(spark: SparkSession, tables: str) -> DataFrame:
+    return experiments.sample_ratio_check(_feed(spark, tables), AB_START, AB_END, (0, 1, 2, 3))
+
+
 def cumulative_ab_tests(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.cumulative_ab_tests(_feed(spark, tables), AB_START, AB_END, CONTROL, TREATMENT)
 

@@ -124,3 +124,14 @@ def test_bucket_of_user_is_md5_prefix(spark):
     got = [r.b for r in df.select(X.user_bucket(F.col("user_id"), 50).alias("b")).collect()]
     want = [int(hashlib.md5(str(u).encode()).hexdigest()[:8], 16) % 50 for u in (7, -3, 123456789012)]
     assert got == want
+
+
+def test_sample_ratio_check(spark):
+    from .helpers import feed_rows
+    rows = [(u, 1, "view", "2025-03-25 10:00:00", 0, 20, "c", "iOS", "ads", 1) for u in range(60)]
+    rows += [(100 + u, 1, "view", "2025-03-25 10:00:00", 0, 20, "c", "iOS", "ads", 2) for u in range(40)]
+    rows += [(1, 1, "like", "2025-03-26 10:00:00", 0, 20, "c", "iOS", "ads", 1)]
+    got = {r.exp_group: r for r in X.sample_ratio_check(feed_rows(spark, rows), "2025-03-24", "2025-03-30", [1, 2]).collect()}
+    assert (got[1].users, got[2].users, got[1].expected) == (60, 40, 50.0)
+    assert got[1].chi2 == pytest.approx(4.0) and got[1].dof == 1
+    assert got[1].p_value == pytest.approx(math.erfc(2 / math.sqrt(2)), rel=1e-9)
