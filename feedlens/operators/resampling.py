@@ -25,10 +25,15 @@ def poisson_bootstrap(units: DataFrame, n: int = 2000, seed: int = 0, groups=Non
     MD5('seed:exp_group:user_id:replicate'). The same weight multiplies likes and views.
     """
     u = units if groups is None else units.where(F.col("exp_group").isin(list(groups)))
-    reps = u.select("exp_group", "user_id", "likes", "views",
+    # Each unit becomes n rows: spread the units over a fixed number of tasks first (one row per
+    # user moves), so a small, coalesced unit table does not put the whole expansion in one task.
+    parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reps = u.repartition(parts, "user_id").select("exp_group", "user_id", "likes", "views",
                     F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("replicate"))
-    w = poisson_weight(uniform_from_hash(md5_u32(F.lit(seed), F.col("exp_group"), F.col("user_id"), F.col("replicate"))))
-    weighted = reps.select("exp_group", "replicate", w.alias("w"), "likes", "views")
+    u = uniform_from_hash(md5_u32(F.lit(seed), F.col("exp_group"), F.col("user_id"), F.col("replicate")))
+    # The draw is its own column so the hash is computed once, not once per branch of the weight.
+    drawn = reps.select("exp_group", "replicate", "likes", "views", u.alias("u"))
+    weighted = drawn.select("exp_group", "replicate", poisson_weight(F.col("u")).alias("w"), "likes", "views")
     return (weighted.groupBy("exp_group", "replicate")
             .agg(F.sum(F.col("w") * F.col("likes")).alias("wl"), F.sum(F.col("w") * F.col("views")).alias("wv"))
             .select("exp_group", F.col("replicate").cast("int").alias("replicate"), ratio("wl", "wv").alias("ctr")))
