@@ -241,18 +241,28 @@ def label_demographics(activity: DataFrame, age_bands=None) -> DataFrame:
     return activity.withColumns({"gender_label": gender_label("gender"), "age_band": band})
 
 
-def activity_slices(labeled: DataFrame) -> DataFrame:
-    """Sums the six measures by OS, by gender label and by age band, in long format.
+def slice_dimensions() -> dict:
+    """The value of each slicing dimension on a labelled activity row."""
+    return {
+        "os": F.coalesce(F.col("os"), F.lit("unknown")),
+        "gender": F.col("gender_label"),
+        "age": F.col("age_band"),
+    }
 
-    One pass: each user row is stacked into its three slices and aggregated once, with partial
+
+def activity_slices(labeled: DataFrame, dims=("os", "gender", "age")) -> DataFrame:
+    """Sums the six measures by each dimension in ``dims`` (OS, gender label, age band), in long
+    format: metric names the dimension and submetric its value (a missing OS is 'unknown').
+
+    One pass: each user row is stacked into its slices and aggregated once, with partial
     aggregation before the shuffle. Empty bands give no row.
     """
+    values = slice_dimensions()
+    pairs = []
+    for d in dims:
+        pairs += [F.lit(d), values[d]]
     stacked = labeled.select(
-        "event_date", *MEASURES,
-        F.stack(F.lit(3),
-                F.lit("os"), F.coalesce(F.col("os"), F.lit("unknown")),
-                F.lit("gender"), F.col("gender_label"),
-                F.lit("age"), F.col("age_band")).alias("metric", "submetric"))
+        "event_date", *MEASURES, F.stack(F.lit(len(dims)), *pairs).alias("metric", "submetric"))
     return (stacked.groupBy("event_date", "metric", "submetric")
             .agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES])
             .select("event_date", "metric", "submetric", *MEASURES))

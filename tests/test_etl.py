@@ -87,3 +87,13 @@ def test_history_equals_single_days(spark, sf0001):
 
 def test_empty_day_has_no_slices(spark):
     assert E.daily_slices(empty_feed(spark), message_rows(spark, []), DAY).count() == 0
+
+
+def test_slices_by_chosen_dimensions(spark, sf0001):
+    from feedlens.sources.logs import read_feed, read_messages
+    labeled = E.label_demographics(E.user_daily_activity(
+        read_feed(spark, f"{sf0001}/feed_actions.parquet"), read_messages(spark, f"{sf0001}/message_actions.parquet"), DAY))
+    all_dims = E.activity_slices(labeled)
+    only_age = E.activity_slices(labeled, dims=("age",))
+    assert {r.metric for r in only_age.collect()} == {"age"}
+    assert only_age.exceptAll(all_dims.where(F.col("metric") == "age")).count() == 0

@@ -135,3 +135,18 @@ def test_sample_ratio_check(spark):
     assert (got[1].users, got[2].users, got[1].expected) == (60, 40, 50.0)
     assert got[1].chi2 == pytest.approx(4.0) and got[1].dof == 1
     assert got[1].p_value == pytest.approx(math.erfc(2 / math.sqrt(2)), rel=1e-9)
+
+
+def test_scorecard_rows_equal_single_tests(spark, sf0001):
+    from feedlens.sources.logs import read_feed
+    feed = read_feed(spark, f"{sf0001}/feed_actions.parquet")
+    card = {(r.control, r.test): r for r in X.experiment_scorecard(feed, "2025-03-24", "2025-03-30", ((1, 2),)).collect()}
+    units = X.experiment_units(feed, "2025-03-24", "2025-03-30", [1, 2])
+    w = one(X.welch_ttest(units, "ctr", 1, 2))
+    assert card[(1, "ctr_welch")].statistic == pytest.approx(w.t)
+    assert card[(1, "ctr_welch")].effect == pytest.approx(w.mean_b - w.mean_a)
+    lin = one(X.linearized_ttest(units, 1, 2))
+    assert card[(1, "linearized_welch")].p_value == pytest.approx(lin.p_value)
+    mw = one(X.mann_whitney(units, "ctr", 2, 1, "less"))
+    assert card[(1, "ctr_mann_whitney")].statistic == pytest.approx(mw.z)
+    assert card[(1, "ctr_mann_whitney")].effect is None
