@@ -116,3 +116,24 @@ def outage_segments(feed: DataFrame, day, dims=("os", "source", "city"), days: i
             .agg(F.sum(F.when(F.col("day") == F.lit(d), F.col("users")).otherwise(0)).cast("long").alias("users"),
                  (F.sum(F.when(F.col("day") < F.lit(d), F.col("users")).otherwise(0)) / float(days)).alias("baseline"))
             .withColumn("ratio", F.try_divide(F.col("users").cast("double"), F.col("baseline"))))
+
+
+def weekly_retention(feed: DataFrame, as_of, weeks: int = 8) -> DataFrame:
+    """Share of each first-week cohort (Monday of the user's first feed day) active in the feed
+    N weeks later, for N = 0..weeks and weeks that start on or before the Monday of as_of - 1."""
+    last_week = monday(F.lit(as_date(as_of) - dt.timedelta(days=1)))
+    cohorts, active = feed_cohorts(feed, as_of)
+    cohort_week = cohorts.select("user_id", monday("cohort_date").alias("cohort_week"))
+    size = cohort_week.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    offs = feed.sparkSession.range(0, weeks + 1).select(F.col("id").cast("int").alias("week_offset"))
+    grid = (size.crossJoin(F.broadcast(offs))
+            .where(F.date_add("cohort_week", F.col("week_offset") * 7) <= last_week))
+    weekly = active.select("user_id", monday("day").alias("week")).distinct()
+    back = (weekly.join(cohort_week, "user_id")
+            .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+            .where(F.col("week_offset") <= weeks)
+            .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active")))
+    return (grid.join(back, ["cohort_week", "week_offset"], "left")
+            .select("cohort_week", "week_offset", "cohort_users",
+                    F.coalesce("active", F.lit(0)).cast("long").alias("active"))
+            .withColumn("share", ratio("active", "cohort_users")))

@@ -381,6 +381,10 @@ def retention_by_source(spark: SparkSession, tables: str) -> DataFrame:
     return dashboards.retention_by_source(_feed(spark, tables), AS_OF, (1, 7, 28))
 
 
+def weekly_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return dashboards.weekly_retention(_feed(spark, tables), AS_OF, 8)
+
+
 def campaign_cohort(spark: SparkSession, tables: str) -> DataFrame:
     return dashboards.campaign_cohort(_feed(spark, tables), dt.date(2025, 3, 10), "ads", AS_OF)
 
