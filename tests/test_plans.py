@@ -14,7 +14,8 @@ LAZY = [
     "segment_anomaly_history", "experiment_units", "welch_ttest", "smoothed_ttest", "mann_whitney",
     "prob_superiority", "sampled_prob_superiority", "ctr_histogram", "bucket_tests", "poisson_bootstrap",
     "bootstrap_summary", "aa_resample_tests", "linearized_ttest", "cumulative_ab_tests", "feed_overview",
-    "product_overlap", "retention_by_source", "campaign_cohort", "outage_segments",
+    "product_overlap", "retention_by_source", "weekly_retention", "campaign_cohort", "outage_segments",
+    "sample_ratio_check",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
