@@ -91,3 +91,20 @@ def test_daily_job_with_profile_snapshots_matches_full_history(spark, small, tmp
     stored = spark.read.parquet(profiles).where(F.col("as_of_date") == F.lit(dt.date(2025, 3, 22)))
     cols = ["user_id", "last_us", "os", "gender", "age"]
     assert same(snap.select(*cols), stored.select(*cols))
+
+
+def test_product_report_publishes_six_datasets_once(spark, small, tmp_path):
+    feed, msgs, _ = small
+    out = str(tmp_path / "report")
+    first = jobs.product_report_job(spark, feed, msgs, "2025-04-07", out).cache()
+    first.count()
+    jobs.product_report_job(spark, feed, msgs, "2025-04-07", out)
+    jobs.product_report_job(spark, feed, msgs, "2025-04-06", out)
+    names = ["daily_product_kpis", "new_users", "weekly_audience", "top_posts", "top_cities", "traffic_by_source"]
+    for name in names:
+        runs = spark.read.parquet(f"{out}/{name}")
+        assert {r.run_date for r in runs.select("run_date").distinct().collect()} == \
+            {dt.date(2025, 4, 7), dt.date(2025, 4, 6)}
+    again = jobs.read_published(spark, out, "daily_product_kpis", dt.date(2025, 4, 7))
+    assert same(first, again.select(*first.columns))
+    assert same(first, reports.daily_product_kpis(feed, msgs, "2025-04-07"))
