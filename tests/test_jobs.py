@@ -108,3 +108,17 @@ def test_product_report_publishes_six_datasets_once(spark, small, tmp_path):
     again = jobs.read_published(spark, out, "daily_product_kpis", dt.date(2025, 4, 7))
     assert same(first, again.select(*first.columns))
     assert same(first, reports.daily_product_kpis(feed, msgs, "2025-04-07"))
+
+
+def test_feed_digest_job_outputs(spark, small, tmp_path):
+    feed, _, _ = small
+    out = str(tmp_path / "digest")
+    kpis = jobs.feed_digest_job(spark, feed, "2025-04-07", out)
+    assert same(kpis, reports.daily_feed_kpis(feed, "2025-04-07"))
+    files = sorted((tmp_path / "digest" / "csv" / "run_date=2025-04-07").glob("*.csv"))
+    lines = "".join(p.read_text() for p in files).splitlines()
+    assert lines[0] == "event_date,likes,views,ctr,dau"
+    days = [line.split(",")[0] for line in lines[1:]]
+    assert days == sorted(days) and len(days) == kpis.count()
+    digest = jobs.read_published(spark, out, "digest", dt.date(2025, 4, 7)).collect()
+    assert len(digest) == 1 and digest[0].event_date == dt.date(2025, 4, 6)
