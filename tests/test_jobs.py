@@ -122,3 +122,15 @@ def test_feed_digest_job_outputs(spark, small, tmp_path):
     assert days == sorted(days) and len(days) == kpis.count()
     digest = jobs.read_published(spark, out, "digest", dt.date(2025, 4, 7)).collect()
     assert len(digest) == 1 and digest[0].event_date == dt.date(2025, 4, 6)
+
+
+def test_csv_null_ctr_is_an_empty_field(spark, tmp_path):
+    from .helpers import feed_rows
+    feed = feed_rows(spark, [(1, 1, "like", "2025-04-05 10:00:00", 0, 20, "c", "iOS", "ads", 1),
+                             (2, 1, "view", "2025-04-06 10:00:00", 0, 20, "c", "iOS", "ads", 1)])
+    kpis = reports.daily_feed_kpis(feed, "2025-04-07")
+    sinks.export_csv(kpis, str(tmp_path / "csv"))
+    lines = "".join(p.read_text() for p in sorted((tmp_path / "csv").glob("*.csv"))).splitlines()
+    assert lines[1] == "2025-04-05,1,0,,1"
+    back = {r.event_date: r.ctr for r in sinks.read_csv(spark, str(tmp_path / "csv"), jobs.KPI_SCHEMA).collect()}
+    assert back == {dt.date(2025, 4, 5): None, dt.date(2025, 4, 6): 0.0}
