@@ -63,3 +63,12 @@ def test_approximate_counts_within_error(spark, sf001):
     assert exact.keys() == approx.keys()
     assert all(abs(approx[d] - exact[d]) <= 0.03 * exact[d] for d in exact)
     assert R.daily_feed_kpis(feed, "2025-04-07").where(F.col("views") == 0).count() == 0
+
+
+def test_weekly_retention_week_zero_is_everyone(spark, sf001):
+    from feedlens.operators.dashboards import weekly_retention
+    from feedlens.sources.logs import read_feed
+    rows = weekly_retention(read_feed(spark, f"{sf001}/feed_actions.parquet"), "2025-04-07").collect()
+    zero = [r for r in rows if r.week_offset == 0]
+    assert zero and all(r.active == r.cohort_users and r.share == 1.0 for r in zero)
+    assert all(r.active <= r.cohort_users for r in rows)
