@@ -1,49 +1,64 @@
-"""Finds passages of benchmark items in documents, by a prefix-filtered join on words.
+"""Finds passages of benchmark items in documents, by a prefix-filtered join on word shingles.
 
-A window of an item occurs in a document only if all its words do, so it is enough to look for one of them.
-The rarest word of each window, by its count in all documents, is joined with the documents' words; the place
-where it is found fixes where the window would begin. Only these candidates are compared word by word.
+A window of an item occurs in a document only if all its shingles do, so it is enough to look for one of them.
+All places where documents have a shingle of an item are listed first. Of each window only the shingle with the
+fewest such places is followed up; its place fixes where the window would begin, and these candidates are
+compared word by word.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import small, stored
 
-#: A run of letters, digits and non-ASCII characters, after A-Z is lower-cased.
+#: A run of letters, digits and bytes beyond ASCII, after A-Z is lower-cased.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words of a shingle; an item of fewer words is one shingle.
+SHINGLE = 3
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text column as an array; null has none."""
-    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase))
+    """The words of a text column as an array; null has none.
+
+    Only A-Z may be lower-cased. So text beyond ASCII is read as if each of its UTF-8 bytes were a letter:
+    lower() then changes lead bytes too, but always alike, and no two different words become equal.
+    """
+    plain = F.octet_length(text) == F.char_length(text)
+    lowered = F.lower(F.when(plain, text).otherwise(F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")))
     return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def window_anchors(items: DataFrame, counts: DataFrame, length: int) -> DataFrame:
-    """One row for each word that is the rarest of some windows of an item (item_id, words).
+def placed_shingles(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` (with words) as one row for each shingle of ``size`` words: its place (at) and text (shingle)."""
+    shifted = F.arrays_zip(*(F.slice("words", k + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{k}") for k in range(size)))
+    kept = [c for c in rows.columns if c != "words"]
+    return (rows.select(*kept, F.posexplode(shifted).alias("at", "of"))
+            .where(F.col(f"of.w{size - 1}").isNotNull())
+            .select(*kept, "at", F.concat_ws(" ", *(f"of.w{k}" for k in range(size))).alias("shingle")))
+
+
+def window_anchors(items: DataFrame, placed: DataFrame, counts: DataFrame, length: int) -> DataFrame:
+    """One row for each shingle that is the rarest of some windows of an item (item, item_id, words).
 
-    ``counts`` (word, n) has the words' counts in the documents; a window with a word that it lacks occurs
-    nowhere. The windows around one such word follow each other, so an anchor holds the words from the first
-    window's begin to the last one's end (``context``), the word's place in them (``back``) and the windows'
-    number and length.
+    ``placed`` has the items' shingles (item, size, at, shingle) and ``counts`` (shingle, n) how often documents
+    have them; a window with one that they lack occurs nowhere. The windows around one such shingle follow
+    each other, so an anchor holds the words from the first window's begin to the last one's end (``context``),
+    the shingle's place in them (``back``) and the windows' number and length.
     """
-    size = F.least(F.size("words"), F.lit(length))
-    placed = items.withColumn("length", size).select("item_id", "words", "length", F.posexplode("words").alias("at", "word"))
-    first = F.greatest(F.col("at") - F.col("length") + 1, F.lit(0))
+    both = placed.join(items, "item").withColumn("length", F.least(F.size("words"), F.lit(length)))
+    first = F.greatest(F.col("at") - F.col("length") + F.col("size"), F.lit(0))
     last = F.least(F.col("at"), F.size("words") - F.col("length"))
-    rarest = (placed.join(counts, "word", "left").fillna(0, ["n"])
-              .withColumn("start", F.explode(F.sequence(first, last)))
-              .groupBy("item_id", "words", "length", "start")
-              .agg(F.min(F.struct("n", "at", "word")).alias("rarest")).where("rarest.n > 0"))
-    return (rarest.groupBy("item_id", "words", "length", F.col("rarest.at").alias("at"), F.col("rarest.word").alias("word"))
-            .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-            .select("word", "item_id", "length", (F.col("at") - F.col("first")).alias("back"),
+    rarest = (both.join(counts, "shingle", "left").fillna(0, ["n"])
+              .select("item", "n", "at", "shingle", F.explode(F.sequence(first, last)).alias("start"))
+              .groupBy("item", "start").agg(F.min(F.struct("n", "at", "shingle")).alias("rarest")).where("rarest.n > 0"))
+    runs = (rarest.groupBy("item", F.col("rarest.at").alias("at"), F.col("rarest.shingle").alias("shingle"))
+            .agg(F.min("start").alias("first"), F.max("start").alias("last")))
+    return (runs.join(items, "item").withColumn("length", F.least(F.size("words"), F.lit(length)))
+            .select("shingle", "item_id", "length", (F.col("at") - F.col("first")).alias("back"),
                     (F.col("last") - F.col("first") + 1).alias("windows"),
                     F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + F.col("length")).alias("context")))
 
@@ -70,15 +85,18 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, length: int = 10)
     """
     read = documents.select("doc_id", "text")
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
-    items = stored(items, "benchmark-items")
-    vocabulary = stored(items.select(F.explode("words").alias("word")).distinct(), "benchmark-words")
-    counts = stored(read.select(F.explode(words_of(F.col("text"))).alias("word")).join(small(vocabulary), "word")
-                    .groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    anchors = stored(window_anchors(items, counts, length), "window-anchors")
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    size = F.least(F.size("words"), F.lit(SHINGLE))
+    sizes = sorted(r[0] for r in items.select(size).distinct().collect()) or [SHINGLE]
+    ours = stored(reduce(DataFrame.union, (
+        placed_shingles(items.where(size == k).select("item", F.lit(k).alias("size"), "words"), k) for k in sizes)), "item-shingles")
+    wanted = small(stored(ours.select("shingle").distinct(), "benchmark-shingles"))
+    split = read.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.size("words").alias("n_words"), "words")
+    places = stored(reduce(DataFrame.union, (placed_shingles(split, k).join(wanted, "shingle") for k in sizes)), "shingle-places")
+    counts = places.groupBy("shingle").agg(F.count("*").alias("n"))
+    anchors = stored(window_anchors(items, ours, counts, length), "window-anchors")
     start = F.col("at") - F.col("back")
-    found = (read.withColumn("words", words_of(F.col("text")))
-             .select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
-             .join(small(anchors), "word")
+    found = (places.join(small(anchors), "shingle")
              .where((start + F.col("windows") > 0) & (start + F.col("length") <= F.col("n_words")))
              .select("doc_id", F.struct(start.alias("start"), "windows", "length", "context", "item_id").alias("candidate")))
     candidates = stored(found.groupBy(F.col("doc_id").alias("in_doc"))
