@@ -114,7 +114,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.5,
     return model
 
 
-def train(labelled: DataFrame, max_rows: int = 6000) -> LanguageModel:
+def train(labelled: DataFrame, max_rows: int = 3000) -> LanguageModel:
     """Fits a model on a sample of about ``max_rows`` rows of ``labelled`` (doc_id, text, lang).
 
     Rows without text or lang are left out. The sample is chosen by a hash of doc_id, so it is the same in

@@ -2,7 +2,7 @@
 
 Byte-pair merging gives every prefix of a text exactly one last piece: the piece before it and that piece
 must be what merging makes of the two together. So the best path can be extended character by character,
-looking back no further than the longest piece. As soon as the paths to all those positions share a
+looking back no further than the longest piece; an automaton finds the pieces that end at each. As soon as the paths to all those positions share a
 boundary, the pieces before it are final and are given out; only the rest stays in memory.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -24,7 +25,7 @@ SPACE = "▁"
 class PieceCodec:
     """Ids of texts under a SentencePiece BPE model file, equal to those of the library."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -36,8 +37,12 @@ class PieceCodec:
         self.bytes = {int(self.texts[i][1:-1], 16): i for i in special if self.model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.longest = max(map(len, self.ids))
+        self.automaton = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            self.automaton.add_word(piece, (len(piece), i))
+        self.automaton.make_automaton()
         self.edges: tuple[dict, dict] = {}, {}
-        self.adjacent: dict[tuple[str, str], bool] = {}
+        self.adjacent: dict[int, bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         self.remembered = remembered
         # if no piece holds a space after another character, every path has a boundary before each word
@@ -80,59 +85,63 @@ class PieceCodec:
             else:
                 j += 1
 
-    def pieces(self, characters) -> Iterator[str]:
-        """The pieces of a stream of normalised characters, each given out once it is final."""
-        final, window, sizes = "", "", [0]  # last final piece; text after it; size of the last piece of each prefix
-        ids, adjacent = self.ids, self.adjacent
-        for character in characters:
-            window += character
-            end = len(window)
-            for start in range(max(end - self.longest, 0), end):
-                piece = window[start:]
-                if piece in ids or start == end - 1:
-                    before = window[start - sizes[start]:start] or final
-                    pair = before, piece
-                    fits = adjacent.get(pair)
-                    if fits is None:
-                        fits = adjacent[pair] = not before or self.stands_after(before, piece)
-                    if fits:
-                        sizes.append(end - start)
-                        break
+    def stream(self, text: str) -> Iterator[int]:
+        """The ids of a normalised text, each given out once it is final."""
+        # for each prefix since the last shared boundary: id and size of its last piece; 0 for a character without one
+        last, sizes, base, adjacent = [0], [0], 0, self.adjacent
+        for end, (size, piece) in self.automaton.iter(text):
+            end += 1 - base
+            while len(last) < end:
+                last.append(0)
+                sizes.append(1)
+            if len(last) > end:
+                continue
+            before = last[end - size]
+            if before:
+                pair = before << 24 | piece
+                fits = adjacent.get(pair)
+                if fits is None:
+                    fits = adjacent[pair] = self.stands_after(self.texts[before], self.texts[piece])
+                if not fits:
+                    continue
+            last.append(piece)
+            sizes.append(size)
             if end >= 8 * self.longest:
                 alive = set(range(end - self.longest + 1, end + 1))
                 while len(alive) > 1:
-                    last = max(alive)
-                    alive.remove(last)
-                    alive.add(last - sizes[last])
+                    latest = max(alive)
+                    alive.remove(latest)
+                    alive.add(latest - sizes[latest])
                 shared = alive.pop()
-                yield from (done := self._path(window, sizes, shared))
-                final, window, sizes = done[-1] if done else final, window[shared:], [0, *sizes[shared + 1:]]
-        yield from self._path(window, sizes, len(window))
+                yield from self._path(last, sizes, shared, text, base)
+                last, sizes, base = last[shared:], [0, *sizes[shared + 1:]], base + shared
+        missing = len(text) - base + 1 - len(last)
+        yield from self._path(last + [0] * missing, sizes + [1] * missing, len(text) - base, text, base)
 
-    @staticmethod
-    def _path(window: str, sizes: list[int], end: int) -> list[str]:
-        found = []
+    def _path(self, last: list[int], sizes: list[int], end: int, text: str, base: int) -> list[int]:
+        found: list[int] = []
         while end:
-            found.append(window[end - sizes[end]:end])
+            if last[end]:
+                found.append(last[end])
+            elif self.bytes:
+                found += [self.bytes[b] for b in reversed(text[base + end - 1].encode())]
+            else:
+                found.append(self.model.unk_id())
             end -= sizes[end]
         return found[::-1]
 
-    def piece_ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.model.unk_id()]
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text. Words met before are looked up."""
-        for memory in (self.words, self.adjacent, *self.edges):
-            if len(memory) > self.remembered:
-                memory.clear()
         encoded = []
-        for text in self.model.normalize(texts):
-            words = self.word.findall(text)
+        for text in texts:
+            if len(self.words) > self.remembered:
+                self.words.clear()
+            if len(self.adjacent) > 6 * self.remembered:
+                self.adjacent.clear()
+            words = self.word.findall(self.model.normalize(text))
             for word in words:
                 if word not in self.words:
-                    self.words[word] = tuple(i for piece in self.pieces(word) for i in self.piece_ids(piece))
+                    self.words[word] = tuple(self.stream(word))
             encoded.append(np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32))
         return encoded
 

@@ -47,11 +47,12 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives the text back."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = table(spark, tables, "documents").withColumn("piece_ids", piece_encoding.encoded(F.col("text"), model))
+    """Piece ids of every document, and whether decoding the stored ids gives the text back."""
+    model, text = tokenizer_file("piece_bpe_32k.model"), F.coalesce("text", F.lit(""))
+    ids = stored(table(spark, tables, "documents").select("doc_id", F.sha2(text, 256).alias("digest"),
+                                                          piece_encoding.encoded(F.col("text"), model).alias("piece_ids")), "piece-ids")
     return ids.select("doc_id", "piece_ids", F.size("piece_ids").cast("bigint").alias("n_pieces"),
-                      (piece_encoding.decoded(F.col("piece_ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+                      (F.sha2(piece_encoding.decoded(F.col("piece_ids"), model), 256) == F.col("digest")).alias("round_trip"))
 
 
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:

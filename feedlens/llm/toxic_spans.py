@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW = 32
 #: Words whose scores a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def features(word: str) -> list[str]:
@@ -185,7 +185,7 @@ def fit(texts: list[str], toxic: list[int], epochs: int = 12, rate: float = 0.5,
     return model
 
 
-def train(documents: DataFrame, labels: DataFrame, max_rows: int = 6000) -> SpanModel:
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> SpanModel:
     """Fits a model on a sample of about ``max_rows`` labelled documents.
 
     ``labels`` (doc_id, toxic) is sampled by a hash of doc_id, and only these ids and texts reach the driver.

@@ -27,11 +27,10 @@ def test_ids_equal_the_library():
     assert [codec.decode(ids.tolist()) for ids in codec.encode(texts)] == texts
 
 
-def test_pieces_are_final_before_the_text_ends():
-    codec, read = pe.PieceCodec(MODEL), []
-    stream = codec.pieces(read.append(c) or c for c in "▁word" * 500)
-    next(stream)
-    assert len(read) <= 8 * codec.longest
+def test_a_stream_without_word_boundaries_equals_the_library():
+    codec, rng = pe.PieceCodec(MODEL), random.Random(8)
+    texts = ["".join(rng.choice(["the", "ing", " ", "日", "q", "\U0001F600", "er", "1"]) for _ in range(2000)) for _ in range(5)]
+    assert [list(codec.stream(codec.model.normalize(t))) for t in texts] == codec.model.encode(texts)
 
 
 def test_encoding_columns_round_trip(spark):
