@@ -82,7 +82,7 @@ def linearized_likes(units: DataFrame, control, by=()) -> DataFrame:
     """likes - G * views for every unit, G being the control arm's ctr (sum likes / sum views)."""
     g = (group_ctr(units.where(F.col("exp_group") == control), by)
          .select(*by, F.col("ctr").alias("_g")))
-    joined = units.join(F.broadcast(g), list(by)) if by else units.crossJoin(F.broadcast(g))
+    joined = units.join(g, list(by)) if by else units.crossJoin(F.broadcast(g))
     return joined.withColumn("linearized_likes", F.col("likes") - F.col("_g") * F.col("views")).drop("_g")
 
 
@@ -268,7 +268,8 @@ def cumulative_ab_tests(feed: DataFrame, start, end, control, treatment) -> Data
     """For each day d in [start, end], the CTR and linearized Welch tests on data [start, d].
 
     Each user's daily counts are expanded to every later ``through`` day and summed there, so
-    all days are tested in one aggregation instead of one job per day.
+    all days are tested in one aggregation instead of one job per day. A day before the first data
+    has its two rows as well, with n = 0 and no statistics.
     """
     s, e = as_date(start), as_date(end)
     rows = feed.where(time_in_days("time", s, e + dt.timedelta(days=1)) & F.col("exp_group").isin([control, treatment]))
@@ -283,7 +284,11 @@ def cumulative_ab_tests(feed: DataFrame, start, end, control, treatment) -> Data
         "through", F.lit("ctr_welch").alias("test"), "n_a", "n_b", "t", "p_value")
     lin = linearized_ttest(units, control, treatment, by=["through"]).select(
         "through", F.lit("linearized_welch").alias("test"), "n_a", "n_b", "t", "p_value")
-    return ctr.unionByName(lin)
+    days = (feed.sparkSession.range((e - s).days + 1)
+            .select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("through"),
+                    F.explode(F.array(F.lit("ctr_welch"), F.lit("linearized_welch"))).alias("test")))
+    return (days.join(ctr.unionByName(lin), ["through", "test"], "left")
+            .fillna(0, ["n_a", "n_b"]).select("through", "test", "n_a", "n_b", "t", "p_value"))
 
 
 def sample_ratio_check(feed: DataFrame, start, end, groups=(0, 1, 2, 3), shares=None) -> DataFrame:

@@ -99,9 +99,9 @@ def resample(values: DataFrame, value: str, group: str, groups, draws: int, seed
     """``draws`` rows drawn uniformly with replacement from each group: (group, draw, value)."""
     spark = values.sparkSession
     indexed, totals = dense_index(values, group, "user_id")
-    grid = (spark.createDataFrame([(g,) for g in groups], f"{group} int")
-            .join(F.broadcast(totals), group)
-            .crossJoin(spark.range(draws).withColumnRenamed("id", "draw")))
+    # every draw is repeated for each of the few groups, then given its group's size
+    grid = (spark.range(draws).select(F.col("id").alias("draw"), F.explode(F.array(*map(F.lit, groups))).alias(group))
+            .join(F.broadcast(totals), group))
     picks = grid.select(group, "draw", _draw_index(seed, F.col(group), F.col("draw"), F.col("n")).alias("idx"))
     return picks.join(indexed.select(group, "idx", value), [group, "idx"]).select(group, "draw", value)
 

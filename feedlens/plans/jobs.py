@@ -18,7 +18,7 @@ from ..functions.columns import as_date, as_instant, utc_date
 from ..operators import etl, experiments, monitoring, reports, resampling
 from ..sources import sinks
 from ..sources.schemas import HISTORY_SCHEMA, SLICE_SCHEMA
-from ..sources.workspace import path_exists
+from ..sources.workspace import new_folder, path_exists
 
 KPI_SCHEMA = T.StructType([
     T.StructField("event_date", T.DateType()), T.StructField("likes", T.LongType()),
@@ -61,47 +61,14 @@ def copy_table(df: DataFrame, target: str, column: str) -> None:
     df.write.mode("overwrite").partitionBy(column).parquet(target)
 
 
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("last_us", T.LongType()),
-    T.StructField("os", T.StringType()), T.StructField("gender", T.IntegerType()),
-    T.StructField("age", T.IntegerType()), T.StructField("as_of_date", T.DateType()),
-])
-
-
-def profiles_as_of(spark: SparkSession, feed: DataFrame, messages: DataFrame, profiles: str, day) -> DataFrame:
-    """Latest profile per user as of the end of ``day``, kept in the snapshot table ``profiles``
-    (partitioned by as_of_date).
-
-    If the previous day's snapshot exists only the day's rows are read and merged into it;
-    otherwise the logs are read up to the day's end. The result is stored as that day's snapshot.
-    """
-    d = as_date(day)
-    prev = d - dt.timedelta(days=1)
-    if path_exists(spark, f"{profiles}/as_of_date={prev}"):
-        before = spark.read.schema(PROFILE_SCHEMA).parquet(profiles).where(F.col("as_of_date") == F.lit(prev))
-        today = etl.latest_profiles(feed, messages, d + dt.timedelta(days=1), d)
-        snap = etl.merge_profiles(before, today)
-    else:
-        snap = etl.latest_profiles(feed, messages, d + dt.timedelta(days=1))
-    sinks.replace_partition(snap.withColumn("as_of_date", F.lit(d)), profiles, "as_of_date", d)
-    return spark.read.schema(PROFILE_SCHEMA).parquet(profiles).where(F.col("as_of_date") == F.lit(d))
-
-
-def daily_slices_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, day,
-                     profiles: str | None = None) -> DataFrame:
+def daily_slices_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, day) -> DataFrame:
     """Replace one day of the slice table with that day's slices; other days stay as they are.
 
-    With a ``profiles`` snapshot table the job reads only the day's log rows once the previous
-    day's snapshot exists, and stores the day's snapshot for the next run.
+    A user's profile is the latest one up to the day's end, so the logs are read back to their begin: a row
+    can arrive at any time after its day, and no stored profile would know of it.
     """
     d = as_date(day)
-    before = None
-    if profiles is not None and path_exists(spark, f"{profiles}/as_of_date={d - dt.timedelta(days=1)}"):
-        before = spark.read.schema(PROFILE_SCHEMA).parquet(profiles) \
-            .where(F.col("as_of_date") == F.lit(d - dt.timedelta(days=1)))
-    sinks.replace_partition(etl.daily_slices(feed, messages, d, before), table, "event_date", d)
-    if profiles is not None:
-        profiles_as_of(spark, feed, messages, profiles, d)
+    sinks.replace_partition(etl.daily_slices(feed, messages, d), table, "event_date", d)
     return sinks.read_partitioned(spark, table, SLICE_SCHEMA)
 
 
@@ -173,23 +140,28 @@ def read_history_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*HISTORY_SCHEMA.fieldNames())
 
 
-def upsert_history(spark: SparkSession, table: str, fresh: DataFrame) -> None:
+def upsert_history(spark: SparkSession, table: str, fresh: DataFrame, merged: str) -> None:
     """Merge fresh bucket rows into the history table by bucket.
 
+    The rewritten days are first stored whole in the folder ``merged``. If the job dies while they are put
+    in place, a rerun with the same folder takes them from there, so the rows that were kept are not lost.
+
     Only the days that hold fresh buckets are rewritten. Within them, rows of other buckets stay
     as they are (repeats included) and each fresh bucket appears once.
     """
-    fresh = _history_rows(fresh)
-    days = fresh.select("bucket_date").distinct()
-    current = spark.read.parquet(table).join(F.broadcast(days), "bucket_date", "left_semi")
-    kept = current.join(fresh.select("bucket").distinct(), "bucket", "left_anti")
-    merged = kept.unionByName(fresh).checkpoint()
-    sinks.replace_partitions(merged, table, "bucket_date")
+    if not path_exists(spark, f"{merged}/_SUCCESS"):
+        fresh = _history_rows(fresh).persist()
+        days = [r[0] for r in fresh.select("bucket_date").distinct().collect()]
+        current = spark.read.parquet(table).where(F.col("bucket_date").isin(days))
+        kept = current.join(fresh.select("bucket").distinct(), "bucket", "left_anti")
+        kept.unionByName(fresh).write.mode("overwrite").parquet(merged)
+        fresh.unpersist()
+    sinks.replace_partitions(spark.read.parquet(merged), table, "bucket_date")
 
 
 def metric_history_upsert_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, as_of) -> DataFrame:
     fresh = monitoring.interval_metrics(feed, messages, as_of, None)
-    upsert_history(spark, table, fresh)
+    upsert_history(spark, table, fresh, new_folder(spark, "merged-history"))
     return read_history_table(spark, table)
 
 
@@ -204,8 +176,10 @@ def ab_test_job(spark: SparkSession, feed: DataFrame, out: str, start="2025-03-2
     reps = spark.read.parquet(f"{out}/bootstrap")
     resampling.bootstrap_summary(reps, control, treatment).write.mode("overwrite").parquet(f"{out}/bootstrap_summary")
     experiments.histogram(units, "ctr", [control, treatment]).write.mode("overwrite").parquet(f"{out}/ctr_histogram")
+    ranks = (experiments.bucket_tests(units, control, treatment, buckets).where(F.col("test") == "mann_whitney")
+             .withColumn("test", F.lit("bucket_mann_whitney")))
     tests = (experiments.ab_tests(units, control, treatment, alpha, buckets)
-             .where(F.col("test") != "linearized_welch").drop("effect"))
+             .where(F.col("test") != "linearized_welch").drop("effect").unionByName(ranks))
     tests.write.mode("overwrite").parquet(f"{out}/tests")
     return spark.read.parquet(f"{out}/tests")
 

@@ -139,7 +139,7 @@ def write_daily(spark: SparkSession, tables: str) -> DataFrame:
     feed, msgs = _feed(spark, tables), _messages(spark, tables)
     target = new_folder(spark, "write_daily")
     for day in (dt.date(2025, 4, 5), dt.date(2025, 4, 6), dt.date(2025, 4, 6)):
-        sinks.write_daily(etl.daily_slices(feed, msgs, day), target)
+        sinks.write_daily(etl.daily_slices(feed, msgs, day), target, day)
     return sinks.read_partitioned(spark, target, SLICE_SCHEMA)
 
 
@@ -260,7 +260,7 @@ def stream_alerts_job(spark: SparkSession, tables: str) -> DataFrame:
     work = new_folder(spark, "stream_alerts")
     history = _history_table(spark, tables)
     return streams.stream_alerts(spark, f"{tables}/feed_actions.parquet", f"{tables}/message_actions.parquet",
-                                 history, f"{work}/alerts", f"{work}/checkpoint")
+                                 history, f"{work}/alerts", f"{work}/state", f"{work}/checkpoint")
 
 
 def stream_daily_kpis(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .workspace import path_exists
+
 
 def _partition_value(value) -> str:
     if isinstance(value, dt.datetime):
@@ -38,13 +40,17 @@ def replace_partition(df: DataFrame, target: str, column: str, value) -> None:
 
 
 def read_partitioned(spark, target: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table written by this module under its declared schema and column order."""
+    """Read a partitioned table written by this module under its declared schema and column order.
+
+    A table that nothing has been written to yet has no rows."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
-def write_daily(df: DataFrame, target: str, column: str = "event_date") -> None:
-    """Write one or more days of slices, replacing those days only."""
-    replace_partitions(df, target, column)
+def write_daily(df: DataFrame, target: str, day, column: str = "event_date") -> None:
+    """Write one day of slices, replacing every earlier row of that day only, also when it has no rows now."""
+    replace_partition(df, target, column, day)
 
 
 def export_csv(df: DataFrame, path: str, order_by: str | None = "event_date") -> None:

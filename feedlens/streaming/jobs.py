@@ -7,9 +7,7 @@ replayed batch overwrites its own output, so a restart neither loses nor repeats
 * ``stream_interval_metrics``: two-level windowed aggregate with a watermark, append mode; each
   15-minute bucket is emitted once, when the watermark (latest time minus the lateness, the
   smaller over both logs) passes its end.
-* ``stream_alerts``: the same buckets, merged into the metric history and scored in
-  ``foreachBatch``; alerts are written per batch id.
-* ``stream_daily_kpis`` and ``stream_slices``: no row is dropped for lateness. Each batch is
+* ``stream_alerts``, ``stream_daily_kpis`` and ``stream_slices``: no row is dropped for lateness. Each batch is
   compacted to per-day partial aggregates stored under (event_date, batch_id); the days it
   touches are then recomputed from all stored parts and their partitions replaced.
 """
@@ -20,13 +18,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.columns import count_action, ratio, utc_date
+from ..functions.columns import count_action, floor_time, ratio, utc_date
 from ..operators import etl, monitoring
 from ..plans import jobs
 from ..sources import sinks
 from ..sources.logs import stream_feed, stream_messages
-from ..sources.schemas import ALERT_SCHEMA, SLICE_SCHEMA
+from ..sources.schemas import ALERT_SCHEMA, HISTORY_SCHEMA, SLICE_SCHEMA
 from ..sources.workspace import path_exists
 
 
@@ -63,34 +62,61 @@ def stream_interval_metrics(spark: SparkSession, feed_path: str, messages_path:
     return spark.read.schema(buckets.schema).parquet(sink)
 
 
+def _days_after(days: list[dt.date]) -> list[dt.date]:
+    return sorted({*days, *(d + dt.timedelta(days=1) for d in days)})
+
+
 def stream_alerts(spark: SparkSession, feed_path: str, messages_path: str, history_table: str,
-                  alerts_table: str, checkpoint: str, k: float = 3.0, lateness: str = "15 minutes") -> DataFrame:
-    """Merge each batch of closed buckets into the history table and append their alerts.
+                  alerts_table: str, state: str, checkpoint: str, k: float = 3.0) -> DataFrame:
+    """Keep the metric history and its alerts current from both log streams, late rows included.
 
-    A bucket is scored on the history as merged so far, which holds every earlier bucket of its
-    225-minute baseline. Alerts go to ``alerts_table/batch_id=N``, overwritten on replay.
+    Each batch stores its counts per bucket and user. The buckets it touches are recomputed from all stored
+    counts and merged into the history. As a bucket is part of the baselines of the next 225 minutes, the
+    alerts of the touched days and of the days after them are scored anew and replaced.
     """
-    buckets = closed_buckets(stream_feed(spark, feed_path), stream_messages(spark, messages_path), lateness)
+    parts, daily = f"{state}/bucket_users", "event_date"
+    both = (stream_feed(spark, feed_path).select("time", "user_id", "action")
+            .unionByName(stream_messages(spark, messages_path).select("time", "user_id", F.lit("msg").alias("action"))))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy(floor_time("time").alias("bucket"), "user_id")
+                  .agg(count_action("view").alias("views"), count_action("like").alias("likes"),
+                       F.max(F.col("action") == "msg").alias("has_msg"), F.max(F.col("action") != "msg").alias("has_feed"))
+                  .withColumn(daily, utc_date("bucket")))
+        _parts_writer(parts)(counts, batch_id)
+        stored = _read_parts(spark, parts, counts)
+        new = stored.where(F.col("batch_id") == batch_id)
+        days = [r[0] for r in new.select(daily).distinct().collect()]
+        if not days:
+            return
+        users = (stored.where(F.col(daily).isin(days)).join(new.select("bucket").distinct(), "bucket", "left_semi")
+                 .groupBy("bucket", "user_id").agg(*(F.sum(c).alias(c) for c in ("views", "likes")),
+                                                   *(F.max(c).alias(c) for c in ("has_msg", "has_feed"))))
+        fresh = (users.groupBy("bucket")
+                 .agg(F.sum("views").cast("long").alias("views"), F.sum("likes").cast("long").alias("likes"),
+                      F.count_if("has_msg").alias("msg_users"),
+                      F.count_if(F.col("has_feed") & ~F.col("has_msg")).alias("feed_only_users"))
+                 .withColumn("ctr", ratio("likes", "views")))
+        jobs.upsert_history(spark, history_table, fresh, f"{state}/merged/{batch_id}")
+        scored = _days_after(days)
+        before = sorted({*scored, *(d - dt.timedelta(days=1) for d in scored)})
+        history = (spark.read.parquet(history_table).where(F.col("bucket_date").isin(before))
+                   .select(*HISTORY_SCHEMA.fieldNames()))
+        produced = stored.where(F.col(daily).isin(scored)).select("bucket").distinct()
+        alerts = (monitoring.anomaly_history(history, monitoring.METRICS, k).join(produced, "bucket", "left_semi")
+                  .withColumn(daily, utc_date("bucket")))
+        # a row without a bucket for each day, so that a day whose alerts are gone is replaced as well
+        marks = spark.createDataFrame([(d,) for d in scored], f"{daily} date")
+        sinks.replace_partitions(alerts.unionByName(marks, allowMissingColumns=True), alerts_table, daily)
+
+    _run(both.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+    return sinks.read_partitioned(spark, alerts_table, ALERT_SCHEMA).where("bucket is not null")
 
-    def merge_and_score(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.persist()
-        jobs.upsert_history(spark, history_table, fresh)
-        bounds = fresh.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-        history = jobs.read_history_table(spark, history_table)
-        window = (history.crossJoin(F.broadcast(bounds))
-                  .where((F.col("bucket") >= F.col("lo") - F.expr("INTERVAL 225 MINUTES"))
-                         & (F.col("bucket") <= F.col("hi")))
-                  .drop("lo", "hi"))
-        alerts = (monitoring.anomaly_history(window, monitoring.METRICS, k)
-                  .join(fresh.select("bucket").distinct(), "bucket", "left_semi"))
-        alerts.write.mode("overwrite").parquet(f"{alerts_table}/batch_id={batch_id}")
-        fresh.unpersist()
-
-    _run(buckets.writeStream.outputMode("append").foreachBatch(merge_and_score)
-         .option("checkpointLocation", checkpoint))
-    if not path_exists(spark, alerts_table):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_table).select(*ALERT_SCHEMA.fieldNames())
+
+def _read_parts(spark: SparkSession, parts: str, like: DataFrame) -> DataFrame:
+    """Stored parts with the columns of ``like`` and batch_id; none if nothing has been stored yet."""
+    schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in like.schema), T.StructField("batch_id", T.IntegerType())])
+    return spark.read.schema(schema).parquet(parts) if path_exists(spark, parts) else spark.createDataFrame([], schema)
 
 
 def _parts_writer(parts: str):
@@ -113,8 +139,11 @@ def stream_daily_kpis(spark: SparkSession, feed_path: str, table: str, state: st
         partial = (batch.groupBy(utc_date("time").alias("event_date"), "user_id")
                    .agg(count_action("like").alias("likes"), count_action("view").alias("views")))
         store(partial, batch_id)
-        touched = partial.select("event_date").distinct()
-        rows = spark.read.parquet(parts).join(F.broadcast(touched), "event_date", "left_semi")
+        stored = _read_parts(spark, parts, partial)
+        days = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
+        if not days:
+            return
+        rows = stored.where(F.col("event_date").isin(days))
         kpis = (rows.groupBy("event_date")
                 .agg(F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views"),
                      F.count_distinct("user_id").alias("dau"))
@@ -148,14 +177,14 @@ def stream_slices(spark: SparkSession, feed_path: str, messages_path: str, table
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         f, m = batch.where(F.col("_log") == "feed"), batch.where(F.col("_log") == "msg")
-        _parts_writer(paths["feed_tuples"])(etl.compact_feed(f), batch_id)
-        _parts_writer(paths["pairs"])(etl.compact_pairs(m), batch_id)
-        _parts_writer(paths["sender_tuples"])(etl.compact_senders(m), batch_id)
+        compact = {"feed_tuples": etl.compact_feed(f), "pairs": etl.compact_pairs(m), "sender_tuples": etl.compact_senders(m)}
+        for name, rows in compact.items():
+            _parts_writer(paths[name])(rows, batch_id)
         span = batch.agg(F.min(utc_date("time")).alias("lo"), F.max(utc_date("time")).alias("hi")).first()
         batch.unpersist()
         if span.lo is None:
             return
-        stored = {k: spark.read.parquet(p).drop("batch_id") for k, p in paths.items()}
+        stored = {k: _read_parts(spark, p, compact[k]).drop("batch_id") for k, p in paths.items()}
         parts = etl.profile_parts(stored["feed_tuples"], stored["sender_tuples"])
         base = base_day = None
         if path_exists(spark, f"{base_path}/_SUCCESS"):

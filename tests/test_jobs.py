@@ -79,19 +79,6 @@ def test_csv_round_trip(spark, small, tmp_path):
     assert same(sinks.read_csv(spark, str(tmp_path / "csv"), jobs.KPI_SCHEMA), kpis)
 
 
-def test_daily_job_with_profile_snapshots_matches_full_history(spark, small, tmp_path):
-    feed, msgs, slices = small
-    table, profiles = str(tmp_path / "t"), str(tmp_path / "p")
-    jobs.copy_table(slices, table, "event_date")
-    for day in (dt.date(2025, 3, 20), dt.date(2025, 3, 21), dt.date(2025, 3, 22)):
-        out = jobs.daily_slices_job(spark, feed, msgs, table, day, profiles)
-        got = out.where(F.col("event_date") == F.lit(day))
-        assert same(got, etl.daily_slices(feed, msgs, day))
-    snap = jobs.profiles_as_of(spark, feed, msgs, str(tmp_path / "fresh"), dt.date(2025, 3, 22))
-    stored = spark.read.parquet(profiles).where(F.col("as_of_date") == F.lit(dt.date(2025, 3, 22)))
-    cols = ["user_id", "last_us", "os", "gender", "age"]
-    assert same(snap.select(*cols), stored.select(*cols))
-
 
 def test_product_report_publishes_six_datasets_once(spark, small, tmp_path):
     feed, msgs, _ = small
@@ -134,3 +121,47 @@ def test_csv_null_ctr_is_an_empty_field(spark, tmp_path):
     assert lines[1] == "2025-04-05,1,0,,1"
     back = {r.event_date: r.ctr for r in sinks.read_csv(spark, str(tmp_path / "csv"), jobs.KPI_SCHEMA).collect()}
     assert back == {dt.date(2025, 4, 5): None, dt.date(2025, 4, 6): 0.0}
+
+
+def test_ab_test_job_has_each_single_test(spark, sf0001, tmp_path):
+    from feedlens.operators import experiments
+    feed = logs.read_feed(spark, f"{sf0001}/feed_actions.parquet")
+    rows = {r.test: r for r in jobs.ab_test_job(spark, feed, str(tmp_path), n_bootstrap=20).collect()}
+    assert set(rows) == {"ctr_welch", "smoothed_welch", "ctr_mann_whitney", "bucket_welch", "bucket_mann_whitney"}
+    units = experiments.experiment_units(feed, "2025-03-24", "2025-03-30", [1, 2])
+    buckets = {r.test: r for r in experiments.bucket_tests(units, 1, 2).collect()}
+    for name in ("welch", "mann_whitney"):
+        assert abs(rows[f"bucket_{name}"].p_value - buckets[name].p_value) < 1e-9
+    assert abs(rows["ctr_welch"].p_value - experiments.welch_ttest(units, "ctr", 1, 2).first().p_value) < 1e-9
+    assert abs(rows["smoothed_welch"].p_value - experiments.smoothed_ttest(units, 1, 2).first().p_value) < 1e-9
+    assert spark.read.parquet(f"{tmp_path}/bootstrap").count() == 40
+
+
+def test_writing_a_day_without_rows_clears_it(spark, sf0001, tmp_path):
+    from feedlens.sources import sinks
+    from feedlens.sources.schemas import SLICE_SCHEMA
+    slices = logs.read_slices(spark, f"{sf0001}/slice_daily.parquet")
+    days = [r[0] for r in slices.select("event_date").distinct().orderBy("event_date").limit(2).collect()]
+    for day in days:
+        sinks.write_daily(slices, str(tmp_path / "t"), day)
+    sinks.write_daily(slices.limit(0), str(tmp_path / "t"), days[0])
+    kept = sinks.read_partitioned(spark, str(tmp_path / "t"), SLICE_SCHEMA)
+    assert [r[0] for r in kept.select("event_date").distinct().collect()] == [days[1]]
+
+
+def test_cumulative_tests_have_every_day(spark, sf0001):
+    from feedlens.operators import experiments
+    feed = logs.read_feed(spark, f"{sf0001}/feed_actions.parquet")
+    rows = experiments.cumulative_ab_tests(feed, "2025-03-01", "2025-03-04", 1, 2).collect()
+    assert len(rows) == 8
+    assert all(r.n_a == r.n_b == 0 and r.p_value is None for r in rows if r.through.day < 3)
+    assert all(r.n_a > 0 for r in rows if r.through.day == 4)
+
+
+def test_drawing_plans_have_no_cartesian_product(spark, sf0001):
+    from feedlens.operators import experiments, resampling
+    feed = logs.read_feed(spark, f"{sf0001}/feed_actions.parquet")
+    units = experiments.experiment_units(feed, "2025-03-17", "2025-03-23", [2, 3])
+    tests = resampling.aa_resample_tests(units, 2, 3, 50, 20)
+    assert "CartesianProduct" not in tests._jdf.queryExecution().executedPlan().toString()
+    assert tests.count() == 50

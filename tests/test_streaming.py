@@ -82,29 +82,49 @@ def test_slices_stream_with_late_rows(spark, small, tmp_path):
     assert same(out, etl.slices_history(feed, msgs))
 
 
-def test_alerts_stream_restart_equals_one_run(spark, small, sf0001, tmp_path):
+def test_alerts_stream_equals_batch_over_all_rows_when_rows_arrive_late(spark, small, sf0001, tmp_path):
     from feedlens.plans import jobs
     feed, msgs = small
-    hist = logs.read_history(spark, f"{sf0001}/metric_history.parquet")
-
-    def run(name, parts):
-        folder = tmp_path / name
-        jobs.store_history(hist, str(folder / "history"))
-        for f_part, m_part in parts:
-            f_part.coalesce(1).write.mode("append").parquet(str(folder / "f"))
-            m_part.coalesce(1).write.mode("append").parquet(str(folder / "m"))
-            alerts = S.stream_alerts(spark, str(folder / "f"), str(folder / "m"), str(folder / "history"),
-                                     str(folder / "alerts"), str(folder / "cp"))
-        return alerts, jobs.read_history_table(spark, str(folder / "history"))
-
-    cut = F.lit(dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc))
-    one_alerts, one_hist = run("one", [(feed, msgs)])
-    two_alerts, two_hist = run("two", [(feed.where(F.col("time") < cut), msgs.where(F.col("time") < cut)),
-                                       (feed.where(F.col("time") >= cut), msgs.where(F.col("time") >= cut))])
-    assert two_alerts.groupBy("bucket", "metric").count().where("count > 1").count() == 0
-    near = (F.col("bucket") >= cut - F.expr("INTERVAL 4 HOURS")) & (F.col("bucket") < cut + F.expr("INTERVAL 4 HOURS"))
-    assert same(one_hist.where(~near), two_hist.where(~near))
-    assert same(one_alerts.where(~near), two_alerts.where(~near))
+    stored = logs.read_history(spark, f"{sf0001}/metric_history.parquet")
+    jobs.store_history(stored, f"{tmp_path}/history")
+    args = (spark, f"{tmp_path}/f", f"{tmp_path}/m", f"{tmp_path}/history", f"{tmp_path}/alerts", f"{tmp_path}/state", f"{tmp_path}/cp")
+    late = F.hash("user_id", "time") % 3 == 0
+    for part in (~late, late):  # a restart between the two
+        feed.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/f")
+        msgs.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/m")
+        alerts = S.stream_alerts(*args)
+    produced = monitoring.interval_metrics(feed, msgs, "2025-04-08", None)
+    history = stored.join(produced, "bucket", "left_anti").unionByName(produced)
+    assert same(jobs.read_history_table(spark, f"{tmp_path}/history"), history.select(*stored.columns))
+    expected = monitoring.anomaly_history(history, monitoring.METRICS, 3.0).join(produced, "bucket", "left_semi")
+    keys = [{(r.bucket, r.metric, r.direction, round(r.value, 6)) for r in rows.collect()} for rows in (alerts, expected)]
+    assert keys[0] == keys[1] and alerts.count() == len(keys[0]) > 0
+
+
+def test_history_is_restored_from_the_stored_days(spark, small, sf0001, tmp_path):
+    """The job dies after storing the merged days and losing the partition it was replacing."""
+    from feedlens.plans import jobs
+    table, merged = f"{tmp_path}/history", f"{tmp_path}/merged"
+    stored = logs.read_history(spark, f"{sf0001}/metric_history.parquet")
+    jobs.store_history(stored, table)
+    fresh = stored.limit(1)
+    jobs.upsert_history(spark, table, fresh, merged)
+    whole = [tuple(r) for r in jobs.read_history_table(spark, table).orderBy("bucket").collect()]
+    spark.read.parquet(merged).limit(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("bucket_date").parquet(table)
+    assert jobs.read_history_table(spark, table).count() < len(whole)
+    jobs.upsert_history(spark, table, fresh, merged)
+    assert [tuple(r) for r in jobs.read_history_table(spark, table).orderBy("bucket").collect()] == whole
+
+
+def test_streams_over_logs_without_rows(spark, small, tmp_path):
+    feed, msgs = small
+    feed.limit(0).write.parquet(f"{tmp_path}/f")
+    msgs.limit(0).write.parquet(f"{tmp_path}/m")
+    assert S.stream_daily_kpis(spark, f"{tmp_path}/f", f"{tmp_path}/kpis", f"{tmp_path}/s1", f"{tmp_path}/c1").count() == 0
+    feed.limit(50).coalesce(1).write.mode("append").parquet(f"{tmp_path}/f")  # no message has arrived yet
+    out = S.stream_slices(spark, f"{tmp_path}/f", f"{tmp_path}/m", f"{tmp_path}/slices", f"{tmp_path}/s2", f"{tmp_path}/c2")
+    assert out.agg(F.sum("views") + F.sum("likes")).first()[0] == 3 * 50
 
 
 @pytest.mark.parametrize("late_after_base", [False, True])
