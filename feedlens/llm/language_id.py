@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import portions
+
 BUCKETS, DIMENSIONS = 1 << 16, 16
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -48,8 +50,8 @@ class LanguageModel:
     def logits(self, texts: list[str]) -> np.ndarray:
         if not texts:
             return np.empty((0, len(self.languages)))
-        buckets, starts = subwords(texts)
-        total = np.add.reduceat(self.evidence[buckets], starts, axis=0, dtype=np.float64)
+        total = np.concatenate([np.add.reduceat(self.evidence[buckets], starts, axis=0, dtype=np.float64)
+                                for buckets, starts in map(subwords, portions(texts))])
         return total[:, :-1] / np.maximum(total[:, -1:], 1) + self.bias
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:

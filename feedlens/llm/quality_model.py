@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import small, stored
+from .tables import portions, small, stored
 
 ORDER, CLASSES = 4, 32
 SPACE, DIGIT, STOP, SYMBOL, UPPER, OTHER = range(26, 32)
@@ -53,8 +53,8 @@ def run_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(CLASSES ** ORDER, np.int64)
         for batch in batches:
-            if len(batch):
-                total += np.bincount(runs(batch.text.tolist())[0], minlength=len(total))
+            for texts in portions(batch.text.tolist()):
+                np.add.at(total, *np.unique(runs(texts)[0], return_counts=True))
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"run": seen, "n": total[seen]})
 
@@ -96,9 +96,9 @@ def probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
 def train(trusted: DataFrame) -> np.ndarray:
     """Log-probability of every run, from all rows of ``trusted`` (text)."""
-    table = probabilities(stored(run_counts(trusted), "run-counts")).toPandas()
+    table = stored(probabilities(stored(run_counts(trusted), "run-counts")), "run-probabilities").toArrow()
     logs = np.empty(CLASSES ** ORDER, np.float32)
-    logs[table.run.to_numpy()] = np.log(np.maximum(table.p.to_numpy(), 1e-12))
+    logs[table["run"].to_numpy()] = np.log(np.maximum(table["p"].to_numpy(), 1e-12))
     return logs
 
 
@@ -107,11 +107,12 @@ def perplexity(logs: np.ndarray, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        if not len(texts):
-            return pd.Series(dtype="float64")
-        code, starts = runs(texts.fillna("").tolist())
-        lengths = np.diff(np.append(starts, len(code)))
-        return pd.Series(np.exp(-np.add.reduceat(logs[code], starts, dtype=np.float64) / lengths))
+        found = [np.empty(0)]
+        for portion in portions(texts.fillna("").tolist()):
+            code, starts = runs(portion)
+            lengths = np.diff(np.append(starts, len(code)))
+            found.append(np.exp(-np.add.reduceat(logs[code], starts, dtype=np.float64) / lengths))
+        return pd.Series(np.concatenate(found))
 
     return score(text)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,16 @@ def small(table: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(table) if size <= most_bytes else table
+
+
+def portions(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts in order, in lists of about so many characters, so that arrays over them stay small."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text)
+        if size >= characters:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
