@@ -2,8 +2,10 @@
 
 Byte-pair merging gives every prefix of a text exactly one last piece: the piece before it and that piece
 must be what merging makes of the two together. So the best path can be extended character by character,
-looking back no further than the longest piece; an automaton finds the pieces that end at each. As soon as the paths to all those positions share a
-boundary, the pieces before it are final and are given out; only the rest stays in memory.
+looking back no further than the longest piece. As soon as the paths to all those positions share a boundary,
+the pieces before it are final and are given out; only the rest stays in memory. Where no piece crosses from one
+word to the next, every path has a boundary between them: the short words of many texts are then searched in step,
+as arrays with one column a word, and only longer ones on their own.
 """
 
 from __future__ import annotations
@@ -19,13 +21,23 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .tables import portions
+
 SPACE = "▁"
+#: An odd number whose multiples spread over 64 bits.
+SPREAD = 0x9E3779B97F4A7C15
+
+
+def joined(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The slices of ``pool`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(sizes)
+    return pool[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class PieceCodec:
     """Ids of texts under a SentencePiece BPE model file, equal to those of the library."""
 
-    def __init__(self, path: str, remembered: int = 150_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -43,11 +55,31 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.edges: tuple[dict, dict] = {}, {}
         self.adjacent: dict[int, bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.recent = np.full(1 << 21, -1)
         self.remembered = remembered
-        # if no piece holds a space after another character, every path has a boundary before each word
+        self.forget()
+        # pieces by a hash of their characters, the last one first
+        self.powers = np.array([pow(SPREAD, k + 1, 1 << 64) for k in range(self.longest)], np.uint64)
+        hashes = np.array([sum(ord(c) * int(p) for c, p in zip(reversed(piece), self.powers)) % (1 << 64) for piece in self.ids],
+                          np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.hashed = np.append(hashes[order], hashes.max()), np.append(np.array([*self.ids.values()])[order], 0)
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[hashes >> np.uint64(44)] = True
+        spelled = [bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].replace(SPACE, " ").encode() for i in every]
+        self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
+        self.spelled = np.array([*map(len, spelled)])
+        self.spelled_from = np.cumsum(self.spelled) - self.spelled
+        # if no piece holds a space after another character, every path has a boundary before each word,
+        # and so it has around characters of no piece, such as line ends
         inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.word = re.compile(r"(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        apart = re.escape("".join(sorted(set(map(chr, range(32))).difference(*self.ids)))) or SPACE
+        self.word = re.compile(r"(?s).+" if inner else f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+|[{apart}]+")
+
+    def forget(self) -> None:
+        """Starts the memory of encoded words anew: for each its place, and there where its ids are in the pool."""
+        self.words: dict[str, int] = {}
+        self.pool, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def halves(self, piece: str) -> tuple[str, str]:
         """The two pieces that byte-pair merging joins last: the best-scored pair first, the leftmost of equals."""
@@ -85,10 +117,70 @@ class PieceCodec:
             else:
                 j += 1
 
+    def fits(self, pair: int) -> bool:
+        """``stands_after`` for two ids packed into one number, remembered. Anything may follow id 0."""
+        known = self.adjacent.get(pair)
+        if known is None:
+            before, piece = pair >> 24, pair & 0xFFFFFF
+            known = self.adjacent[pair] = not before or self.stands_after(self.texts[before], self.texts[piece])
+        return known
+
+    def all_fit(self, pairs: np.ndarray) -> np.ndarray:
+        """``fits`` for many pairs. The last pair of each slot is kept with its answer in the lowest bit."""
+        slots = pairs.astype(np.uint64) * np.uint64(SPREAD) >> np.uint64(43)
+        known = self.recent[slots]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            distinct, where = np.unique(pairs[new], return_inverse=True)
+            known[new] = (distinct << 1 | np.array([*map(self.fits, distinct.tolist())]))[where]
+            self.recent[slots[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, the longest word first, and how many each has: 0 if a character has no piece."""
+        lengths = np.array([*map(len, words)])
+        longest, columns = lengths.max(initial=0), np.arange(len(words))
+        letters = np.zeros((longest, len(words)), np.uint64)
+        row = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        letters[row, np.repeat(columns, lengths)] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        # for each prefix: id and size of its last piece
+        last, sizes = np.zeros((longest + 1, len(words)), np.int64), np.ones((longest + 1, len(words)), np.int64)
+        for end in range(1, longest + 1):
+            hashes = np.zeros(np.searchsorted(-lengths, -end, "right"), np.uint64)
+            for size in range(1, min(end, self.longest) + 1):
+                hashes += letters[end - size, :len(hashes)] * self.powers[size - 1]
+                at = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
+                place = np.searchsorted(self.hashes[:-1], hashes[at])
+                found = self.hashes[place] == hashes[at]
+                at, piece = at[found], self.hashed[place[found]]
+                fits = self.all_fit(last[end - size, at] << 24 | piece)
+                last[end, at[fits]], sizes[end, at[fits]] = piece[fits], size
+        path, left, unknown = np.zeros((len(words), longest), np.int32), lengths.copy(), np.zeros(len(words), bool)
+        for step in range(longest):
+            columns = columns[left[columns] > 0]
+            path[columns, longest - 1 - step] = piece = last[left[columns], columns]
+            unknown[columns[piece == 0]] = True
+            left[columns] -= sizes[left[columns], columns]
+        path[unknown] = 0
+        return path[path > 0], (path > 0).sum(axis=1)
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes words and remembers their ids."""
+        words = sorted(words, key=len, reverse=True)
+        long = sum(len(word) > 2 * self.longest for word in words)
+        ids, sizes = self.search(words[long:])
+        alone = words[:long] + [words[long + i] for i in np.flatnonzero(sizes == 0)]
+        streamed = [np.fromiter(self.stream(word), np.int32) for word in alone]
+        names = [word for word, size in zip(words[long:], sizes) if size] + alone
+        self.words.update(zip(names, range(len(self.words), len(self.words) + len(names))))
+        self.pool = np.concatenate([self.pool, ids, *streamed])
+        self.sizes = np.concatenate([self.sizes, sizes[sizes > 0], np.array([*map(len, streamed)], np.int64)])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
     def stream(self, text: str) -> Iterator[int]:
         """The ids of a normalised text, each given out once it is final."""
         # for each prefix since the last shared boundary: id and size of its last piece; 0 for a character without one
-        last, sizes, base, adjacent = [0], [0], 0, self.adjacent
+        last, sizes, base = [0], [0], 0
         for end, (size, piece) in self.automaton.iter(text):
             end += 1 - base
             while len(last) < end:
@@ -96,14 +188,8 @@ class PieceCodec:
                 sizes.append(1)
             if len(last) > end:
                 continue
-            before = last[end - size]
-            if before:
-                pair = before << 24 | piece
-                fits = adjacent.get(pair)
-                if fits is None:
-                    fits = adjacent[pair] = self.stands_after(self.texts[before], self.texts[piece])
-                if not fits:
-                    continue
+            if not self.fits(last[end - size] << 24 | piece):
+                continue
             last.append(piece)
             sizes.append(size)
             if end >= 8 * self.longest:
@@ -133,26 +219,23 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text. Words met before are looked up."""
         encoded = []
-        for text in texts:
+        for portion in portions(texts):
             if len(self.words) > self.remembered:
-                self.words.clear()
-            if len(self.adjacent) > 6 * self.remembered:
+                self.forget()
+            if len(self.adjacent) > 3 * self.remembered:
                 self.adjacent.clear()
-            words = self.word.findall(self.model.normalize(text))
-            for word in words:
-                if word not in self.words:
-                    self.words[word] = tuple(self.stream(word))
-            encoded.append(np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32))
+            found = [self.word.findall(self.model.normalize(text)) for text in portion]
+            words = [*chain.from_iterable(found)]
+            self.learn([*set(words).difference(self.words)])
+            places = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+            sizes = self.sizes[places]
+            ends = np.append(0, np.cumsum(sizes))[np.cumsum([*map(len, found)])]
+            encoded += np.split(joined(self.pool, self.starts[places], sizes), ends[:-1])
         return encoded
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids: pieces joined, runs of byte pieces read as UTF-8, the leading space dropped."""
-        if self.byte_of.keys().isdisjoint(ids):
-            text = "".join(map(self.texts.__getitem__, ids))
-        else:
-            text = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].encode()
-                            for i in ids).decode(errors="replace")
-        return text.replace(SPACE, " ")[1:]
+        return joined(self.spelling, self.spelled_from[ids], self.spelled[ids]).tobytes().decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -176,6 +259,6 @@ def decoded(ids: Column, model: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([codec(model).decode(row.tolist()) for row in rows], dtype=object)
+        return pd.Series([codec(model).decode(row) for row in rows], dtype=object)
 
     return decode(ids)

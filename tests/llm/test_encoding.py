@@ -24,7 +24,7 @@ def test_ids_equal_the_library():
     codec, rng = pe.PieceCodec(MODEL), random.Random(6)
     texts = odd_texts() + ["".join(rng.choice("abcdeinrst") for _ in range(3000)), "x" + " " * 200 + "y", sentence(rng, "de", 300)]
     assert [list(ids) for ids in codec.encode(texts)] == codec.model.encode(texts)
-    assert [codec.decode(ids.tolist()) for ids in codec.encode(texts)] == texts
+    assert [codec.decode(ids) for ids in codec.encode(texts)] == texts
 
 
 def test_a_stream_without_word_boundaries_equals_the_library():
