@@ -17,7 +17,7 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -138,7 +138,7 @@ class PieceCodec:
 
     def search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, the longest word first, and how many each has: 0 if a character has no piece."""
-        lengths = np.array([*map(len, words)])
+        lengths = np.array([*map(len, words)], np.int64)
         longest, columns = lengths.max(initial=0), np.arange(len(words))
         letters = np.zeros((longest, len(words)), np.uint64)
         row = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -216,22 +216,19 @@ class PieceCodec:
             end -= sizes[end]
         return found[::-1]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text. Words met before are looked up."""
-        encoded = []
-        for portion in portions(texts):
-            if len(self.words) > self.remembered:
-                self.forget()
-            if len(self.adjacent) > 3 * self.remembered:
-                self.adjacent.clear()
-            found = [self.word.findall(self.model.normalize(text)) for text in portion]
-            words = [*chain.from_iterable(found)]
-            self.learn([*set(words).difference(self.words)])
-            places = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-            sizes = self.sizes[places]
-            ends = np.append(0, np.cumsum(sizes))[np.cumsum([*map(len, found)])]
-            encoded += np.split(joined(self.pool, self.starts[places], sizes), ends[:-1])
-        return encoded
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each has. Words met before are looked up."""
+        if len(self.words) > self.remembered:
+            self.forget()
+        if len(self.adjacent) > 2 * self.remembered:
+            self.adjacent.clear()
+        found = [self.word.findall(self.model.normalize(text)) for text in texts]
+        words = [*chain.from_iterable(found)]
+        self.learn([*set(words).difference(self.words)])
+        places = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        sizes = self.sizes[places]
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum([*map(len, found)], dtype=np.int64)]
+        return joined(self.pool, self.starts[places], sizes), np.diff(ends, prepend=0)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids: pieces joined, runs of byte pieces read as UTF-8, the leading space dropped."""
@@ -247,18 +244,22 @@ def codec(path: str) -> PieceCodec:
 def encoded(text: Column, model: str) -> Column:
     """Piece ids of a text column; null texts have none. ``model`` is a file that every executor has."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(model).encode(texts.fillna("").tolist()), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        for portion in portions(text.as_py() or "" for text in texts):
+            for parts, part in zip((ids, sizes), codec(model).encode(portion)):
+                parts.append(part)
+        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(ids))
 
     return encode(text)
 
 
 def decoded(ids: Column, model: str) -> Column:
-    """Texts of a column of piece ids."""
+    """Texts of a column of piece ids; null where the ids are null."""
 
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([codec(model).decode(row) for row in rows], dtype=object)
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array((codec(model).decode(row.values.to_numpy()) if row.is_valid else None for row in rows), pa.string())
 
     return decode(ids)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def small(table: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
     return F.broadcast(table) if size <= most_bytes else table
 
 
-def portions(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+def portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about so many characters, so that arrays over them stay small."""
     portion, size = [], 0
     for text in texts:

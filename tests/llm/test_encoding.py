@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ def odd_texts(n=400):
 def test_ids_equal_the_library():
     codec, rng = pe.PieceCodec(MODEL), random.Random(6)
     texts = odd_texts() + ["".join(rng.choice("abcdeinrst") for _ in range(3000)), "x" + " " * 200 + "y", sentence(rng, "de", 300)]
-    assert [list(ids) for ids in codec.encode(texts)] == codec.model.encode(texts)
-    assert [codec.decode(ids) for ids in codec.encode(texts)] == texts
+    ids, sizes = codec.encode(texts)
+    split = np.split(ids, np.cumsum(sizes)[:-1])
+    assert [list(own) for own in split] == codec.model.encode(texts)
+    assert [codec.decode(own) for own in split] == texts
 
 
 def test_a_stream_without_word_boundaries_equals_the_library():
