@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import portions
+from .tables import portions, scored
 
 BUCKETS, DIMENSIONS = 1 << 16, 16
 UNKNOWN = "und"
@@ -131,10 +132,9 @@ def train(labelled: DataFrame, max_rows: int = 3000) -> LanguageModel:
 
 def predicted(model: LanguageModel, text: Column) -> Column:
     """struct(lang, score) of a text column; whole texts are read."""
-    shared = model
+    kind = pa.schema({"lang": pa.string(), "score": pa.float64()})
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return shared.predict(texts.tolist())
+    def predict(texts: list[str | None]) -> pa.Array:
+        return pa.RecordBatch.from_pandas(model.predict(texts), kind, preserve_index=False).to_struct_array()
 
-    return predict(text)
+    return scored(predict, "lang string, score double", text)

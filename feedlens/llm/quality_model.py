@@ -13,10 +13,11 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import portions, small, stored
+from .tables import portions, scored, small, stored
 
 ORDER, CLASSES = 4, 32
 SPACE, DIGIT, STOP, SYMBOL, UPPER, OTHER = range(26, 32)
@@ -105,16 +106,12 @@ def train(trusted: DataFrame) -> np.ndarray:
 def perplexity(logs: np.ndarray, text: Column) -> Column:
     """Perplexity per character of a text column; a null text counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        found = [np.empty(0)]
-        for portion in portions(texts.fillna("").tolist()):
-            code, starts = runs(portion)
-            lengths = np.diff(np.append(starts, len(code)))
-            found.append(np.exp(-np.add.reduceat(logs[code], starts, dtype=np.float64) / lengths))
-        return pd.Series(np.concatenate(found))
+    def score(texts: list[str | None]) -> pa.Array:
+        code, starts = runs([text or "" for text in texts])
+        lengths = np.diff(np.append(starts, len(code)))
+        return pa.array(np.exp(-np.add.reduceat(logs[code], starts, dtype=np.float64) / lengths) if texts else np.empty(0))
 
-    return score(text)
+    return scored(score, "double", text)
 
 
 def judged_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
@@ -126,12 +123,12 @@ def judged_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     """
     ids = stored(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted-ids")
     logs = train(documents.join(small(ids), "doc_id", "left_semi"))
-    scored = stored(documents.select("doc_id", "lang", perplexity(logs, F.col("text")).alias("perplexity")), "perplexities")
-    trusted = scored.join(small(ids), "doc_id", "left_semi")
+    rated = stored(documents.select("doc_id", "lang", perplexity(logs, F.col("text")).alias("perplexity")), "perplexities")
+    trusted = rated.join(small(ids), "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = trusted.agg(limit.alias("overall"))
     limits = trusted.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
-    return (scored.join(limits, "lang", "left").crossJoin(F.broadcast(overall))
+    return (rated.join(limits, "lang", "left").crossJoin(F.broadcast(overall))
             .withColumn("threshold", F.coalesce("own", "overall"))
             .select("doc_id", "lang", "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("keep")))

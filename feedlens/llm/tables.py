@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import new_folder
@@ -27,14 +28,25 @@ def small(table: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
     return F.broadcast(table) if size <= most_bytes else table
 
 
-def portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+def portions(texts: Iterable[str | None], characters: int = 500_000) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about so many characters, so that arrays over them stay small."""
     portion, size = [], 0
     for text in texts:
         portion.append(text)
-        size += len(text)
+        size += len(text or "")
         if size >= characters:
             yield portion
             portion, size = [], 0
     if portion:
         yield portion
+
+
+def scored(score: Callable[[list[str | None]], pa.Array], returns: str, text: Column) -> Column:
+    """``score`` over a text column. A task holds the strings of one portion at a time, however many rows it is sent."""
+
+    @F.arrow_udf(returns)
+    def apply(texts: pa.Array) -> pa.Array:
+        found = [score(portion) for portion in portions(text.as_py() for text in texts)]
+        return pa.concat_arrays(found or [score([])])
+
+    return apply(text)

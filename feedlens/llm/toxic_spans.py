@@ -14,9 +14,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import scored
+
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW = 32
 #: Words whose scores a Python worker remembers.
@@ -211,10 +214,10 @@ def hash_of(words: tuple[str, ...]) -> int:
 
 def judged(model: SpanModel, text: Column) -> Column:
     """struct(score, spans) of a text column; null and wordless texts are scored as empty."""
-    shared = model
+    span = pa.struct({"start": pa.int32(), "end": pa.int32()})
+    kind = pa.schema({"score": pa.float64(), "spans": pa.list_(span)})
 
-    @F.pandas_udf("score double, spans array<struct<start: int, end: int>>")
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        return shared.judge(texts.tolist())
+    def judge(texts: list[str | None]) -> pa.Array:
+        return pa.RecordBatch.from_pandas(model.judge(texts), kind, preserve_index=False).to_struct_array()
 
-    return judge(text)
+    return scored(judge, "score double, spans array<struct<start: int, end: int>>", text)
