@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, count_action, floor_time, monday, ratio, time_in_days, utc_date
@@ -137,3 +137,29 @@ def weekly_retention(feed: DataFrame, as_of, weeks: int = 8) -> DataFrame:
             .select("cohort_week", "week_offset", "cohort_users",
                     F.coalesce("active", F.lit(0)).cast("long").alias("active"))
             .withColumn("share", ratio("active", "cohort_users")))
+
+
+def rolling_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Exact daily, trailing 7-day and 28-day users of the feed, the messenger (senders) and either of them.
+
+    Each active day of a user counts from that day until the window ends or the user's next active day takes
+    over. So a user adds one and takes off one per active day, and only the sums per day are accumulated.
+    """
+    active = [log.select(F.lit(name).alias("product"), "user_id", utc_date("time").alias("event_date"))
+              .where("user_id is not null and event_date is not null").distinct()
+              for name, log in (("feed", feed), ("messenger", messages))]
+    both = active[0].union(active[1])
+    users = both.union(both.withColumn("product", F.lit("any"))).distinct()
+    following = F.lead("event_date").over(Window.partitionBy("product", "user_id").orderBy("event_date"))
+
+    def change(day: Column, dau: int, wau: int, mau: int) -> Column:
+        return F.struct(day.alias("event_date"), F.lit(dau).alias("dau"), F.lit(wau).alias("wau"), F.lit(mau).alias("mau"))
+
+    day = F.col("event_date")
+    changes = users.withColumn("_next", following).select("product", F.inline(F.array(
+        change(day, 1, 1, 1), change(F.least(F.date_add(day, 7), "_next"), 0, -1, 0),
+        change(F.least(F.date_add(day, 28), "_next"), 0, 0, -1))))
+    so_far = Window.partitionBy("product").orderBy("event_date")  # one row per day
+    return (changes.groupBy("event_date", "product").agg(*[F.sum(c).alias(c) for c in ("dau", "wau", "mau")])
+            .withColumns({c: F.sum(c).over(so_far) for c in ("wau", "mau")})
+            .where("dau > 0").withColumn("stickiness", ratio("dau", "mau")))

@@ -91,6 +91,33 @@ def linearized_ttest(units: DataFrame, control, treatment, by=()) -> DataFrame:
     return welch_ttest(linearized_likes(pair, control, by), "linearized_likes", control, treatment, by=by)
 
 
+def ratio_delta_ttest(units: DataFrame, control: int, treatment: int) -> DataFrame:
+    """Delta-method test of sum(likes) / sum(views) between two arms: one row.
+
+    A unit deviates from its arm's ratio by (likes - ratio * views) / mean(views); the variance of these
+    deviations is that of the ratio. t, dof and p_value are NULL when an arm has fewer than two units or no
+    views, or when no unit deviates.
+    """
+    pair = units.where(F.col("exp_group").isin([control, treatment]))
+    arms = pair.groupBy("exp_group").agg(F.sum("likes").alias("_likes"), F.sum("views").alias("_views"), F.avg("views").alias("_mean"))
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(19,0)")
+
+    # the products are exact, so units that all share one ratio have no variance at all
+    off = exact("likes") * exact("_views") - exact("_likes") * exact("views")
+    scored = (pair.join(F.broadcast(arms), "exp_group")
+              .withColumns({"_ratio": ratio("_likes", "_views"), "_off": ratio(off, F.col("_mean") * F.col("_views"))}))
+    a, b = F.col("exp_group") == control, F.col("exp_group") == treatment
+    m = scored.agg(F.count_if(a).alias("n_a"), F.count_if(b).alias("n_b"),
+                   F.max(F.when(a, F.col("_ratio"))).alias("mean_a"), F.max(F.when(b, F.col("_ratio"))).alias("mean_b"),
+                   F.var_samp(F.when(a, F.col("_off"))).alias("var_a"), F.var_samp(F.when(b, F.col("_off"))).alias("var_b"))
+    return welch_from_moments(m).select(
+        F.lit(control).alias("control"), F.lit(treatment).alias("treatment"), F.col("n_a").alias("n_control"),
+        F.col("n_b").alias("n_treatment"), F.col("mean_a").alias("ratio_control"), F.col("mean_b").alias("ratio_treatment"),
+        "t", "dof", "p_value")
+
+
 def exclusive_cumsum(counts: DataFrame, value: str, cols: list[str], by=(), ranges: int = RANGES) -> DataFrame:
     """For each row (one per distinct ``value`` within ``by``), add ``below_<c>``: the sum of ``c``
     over rows with a strictly smaller value.

@@ -351,6 +351,12 @@ def linearized_ttest(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.linearized_ttest(_units(spark, tables), CONTROL, TREATMENT)
 
 
+def ratio_delta_ttest(spark: SparkSession, tables: str) -> DataFrame:
+    units = _units(spark, tables, [arm for pair in PAIRS for arm in pair])
+    first, second = (experiments.ratio_delta_ttest(units, *pair) for pair in PAIRS)
+    return first.union(second)
+
+
 def experiment_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.experiment_scorecard(_feed(spark, tables), AB_START, AB_END, PAIRS, 5.0, 50)
 
@@ -369,6 +375,10 @@ def feed_intraday(spark: SparkSession, tables: str) -> DataFrame:
     return dashboards.feed_intraday(_feed(spark, tables), dt.date(2025, 4, 2))
 
 
+def rolling_audience(spark: SparkSession, tables: str) -> DataFrame:
+    return dashboards.rolling_audience(_feed(spark, tables), _messages(spark, tables))
+
+
 def feed_overview(spark: SparkSession, tables: str) -> DataFrame:
     return dashboards.feed_overview(_feed(spark, tables), "week")
 

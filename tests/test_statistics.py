@@ -41,6 +41,19 @@ def test_welch_swapping_arms_negates_t(tiny):
     assert a.t == pytest.approx(-b.t) and a.p_value == pytest.approx(b.p_value)
 
 
+def test_ratio_delta_by_hand(spark):
+    # ratios 1/2 and 1/4; deviations +-1/4 in arm 1 and +-1/8 in arm 2, so the variances over n are 1/16 and 1/64
+    r = one(X.ratio_delta_ttest(units(spark, {1: [(3, 4), (1, 4)], 2: [(3, 8), (1, 8)]}), 1, 2))
+    assert (r.n_control, r.n_treatment, r.ratio_control, r.ratio_treatment) == (2, 2, 0.5, 0.25)
+    assert r.t == pytest.approx(0.25 / math.sqrt(5 / 64)) and r.dof == pytest.approx(25 / 17)
+
+
+def test_ratio_delta_null_without_variance_or_views(spark):
+    for arms in ({1: [(1, 3), (2, 6)], 2: [(1, 7), (3, 21)]}, {1: [(0, 0), (0, 0)], 2: [(1, 2), (1, 3)]}, {1: [(1, 3), (1, 4)]}):
+        r = one(X.ratio_delta_ttest(units(spark, arms), 1, 2))
+        assert (r.t, r.dof, r.p_value) == (None, None, None)
+
+
 def test_welch_null_when_no_variance(spark):
     flat = units(spark, {1: [(1, 2), (1, 2)], 2: [(1, 4), (1, 4)]})
     r = one(X.welch_ttest(flat, "ctr", 1, 2))
