@@ -128,7 +128,7 @@ def judged_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = trusted.agg(limit.alias("overall"))
     limits = trusted.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
-    return (rated.join(limits, "lang", "left").crossJoin(F.broadcast(overall))
+    return (rated.join(small(stored(limits, "language-limits")), "lang", "left").crossJoin(F.broadcast(overall))
             .withColumn("threshold", F.coalesce("own", "overall"))
             .select("doc_id", "lang", "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("keep")))
