@@ -51,53 +51,54 @@ def product_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.count_if((F.col("f") == 1) & (F.col("m") == 1)).alias("both"))
 
 
-def feed_cohorts(feed: DataFrame, end_exclusive=None) -> tuple[DataFrame, DataFrame]:
-    """(cohorts, active days): each user's first feed day and the source of the earliest row
-    (equal times: the smaller source), and the distinct (user_id, day) activity."""
-    rows = feed.where(time_in_days("time", None, end_exclusive))
-    cohorts = (rows.groupBy("user_id").agg(F.min(F.struct("time", "source")).alias("_f"))
-               .select("user_id", utc_date("_f.time").alias("cohort_date"), F.col("_f.source").alias("source")))
-    active = rows.select("user_id", utc_date("time").alias("day")).distinct()
-    return cohorts, active
+def cohort_days(feed: DataFrame, end_exclusive=None) -> DataFrame:
+    """One row per user and feed day: user_id, day, and the user's cohort_date (first feed day) and source.
+
+    The source is that of the user's earliest row (equal times: the smaller source). The log is read once.
+    """
+    days = (feed.where(time_in_days("time", None, end_exclusive)).groupBy("user_id", utc_date("time").alias("day"))
+            .agg(F.min(F.struct("time", "source")).alias("_first")))
+    return (days.withColumn("_first", F.min("_first").over(Window.partitionBy("user_id")))
+            .select("user_id", "day", utc_date("_first.time").alias("cohort_date"), F.col("_first.source").alias("source")))
+
+
+def active_after(active: DataFrame, keys: list[str], offsets: Column) -> DataFrame:
+    """Per cohort (``keys``) and offset: cohort_users, and how many of them were active at that offset.
+
+    ``active`` has one row per user and offset since the user's begin, so offset 0 counts the whole cohort.
+    """
+    counts = active.groupBy(*keys, "offset").agg(F.count(F.lit(1)).alias("n"))  # one row per cohort and day or week
+    found = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("offset", "n"))).alias("_n"))
+    return (found.select("*", F.explode(offsets).alias("offset"))
+            .select(*keys, "offset", F.try_element_at("_n", F.lit(0)).alias("cohort_users"),
+                    F.coalesce(F.try_element_at("_n", F.col("offset")), F.lit(0)).cast("long").alias("active")))
 
 
 def retention_by_source(feed: DataFrame, as_of, offsets=(1, 7, 28)) -> DataFrame:
     """Share of each (first day, source) cohort active again exactly N days later, for every
     offset N whose day is on or before as_of - 1."""
     last = as_date(as_of) - dt.timedelta(days=1)
-    cohorts, active = feed_cohorts(feed, as_of)
-    size = cohorts.groupBy("cohort_date", "source").agg(F.count(F.lit(1)).alias("cohort_users"))
-    offs = feed.sparkSession.createDataFrame([(int(o),) for o in offsets], "offset int")
-    grid = size.crossJoin(F.broadcast(offs)).where(F.date_add("cohort_date", F.col("offset")) <= F.lit(last))
-    back = (active.join(cohorts, "user_id")
-            .select("cohort_date", "source", F.datediff("day", "cohort_date").alias("offset"))
-            .where(F.col("offset").isin([int(o) for o in offsets]))
-            .groupBy("cohort_date", "source", "offset").agg(F.count(F.lit(1)).alias("retained")))
-    return (grid.join(back, ["cohort_date", "source", "offset"], "left")
-            .select("cohort_date", "source", "offset", "cohort_users",
-                    F.coalesce("retained", F.lit(0)).cast("long").alias("retained"))
-            .withColumn("share", ratio("retained", "cohort_users")))
+    active = cohort_days(feed, as_of).withColumn("offset", F.datediff("day", "cohort_date"))
+    found = active_after(active.where(F.col("offset").isin([0, *map(int, offsets)])), ["cohort_date", "source"],
+                         F.array(*[F.lit(int(o)) for o in offsets]))
+    return (found.where(F.date_add("cohort_date", F.col("offset")) <= F.lit(last))
+            .withColumnRenamed("active", "retained").withColumn("share", ratio("retained", "cohort_users")))
 
 
 def campaign_cohort(feed: DataFrame, day, source: str = "ads", as_of=None) -> DataFrame:
     """Size and day-by-day activity of one day's cohort from ``source`` beside that day's other
     new users, for offsets 0 .. (as_of - 1) - day."""
     d = as_date(day)
-    last = as_date(as_of) - dt.timedelta(days=1)
-    cohorts, active = feed_cohorts(feed, as_of)
-    cohort = (cohorts.where(F.col("cohort_date") == F.lit(d))
-              .select("user_id", (F.col("source") == source).alias("campaign")))
-    sizes = cohort.agg(F.count_if("campaign").alias("campaign_users"),
-                       F.count_if(~F.col("campaign")).alias("other_users"))
-    k = (last - d).days
-    offs = feed.sparkSession.range(0, max(k + 1, 0)).select(F.col("id").cast("int").alias("offset"))
-    act = (active.where(F.col("day") >= F.lit(d)).join(cohort, "user_id")
-           .select(F.datediff("day", F.lit(d)).alias("offset"), "campaign")
-           .groupBy("offset").agg(F.count_if("campaign").alias("campaign_active"),
-                                  F.count_if(~F.col("campaign")).alias("other_active")))
-    return (offs.crossJoin(F.broadcast(sizes)).join(act, "offset", "left")
-            .select("offset", "campaign_users", F.coalesce("campaign_active", F.lit(0)).cast("long").alias("campaign_active"),
-                    "other_users", F.coalesce("other_active", F.lit(0)).cast("long").alias("other_active")))
+    days = (as_date(as_of) - d).days
+    campaign = F.coalesce(F.col("source") == source, F.lit(False))
+    act = (cohort_days(feed, as_of).where(F.col("cohort_date") == F.lit(d)).groupBy(F.datediff("day", F.lit(d)).alias("offset"))
+           .agg(F.count_if(campaign).alias("campaign"), F.count_if(~campaign).alias("other")))
+    grid = feed.sparkSession.range(0, max(days, 0)).select(F.col("id").cast("int").alias("offset"))
+    everyone = Window.partitionBy()  # one row per day since the campaign
+    filled = grid.join(act, "offset", "left").fillna(0, ["campaign", "other"])
+    size = {c: F.max(F.when(F.col("offset") == 0, F.col(c))).over(everyone) for c in ("campaign", "other")}
+    return filled.select("offset", size["campaign"].alias("campaign_users"), F.col("campaign").alias("campaign_active"),
+                         size["other"].alias("other_users"), F.col("other").alias("other_active"))
 
 
 def outage_segments(feed: DataFrame, day, dims=("os", "source", "city"), days: int = 7) -> DataFrame:
@@ -122,20 +123,13 @@ def weekly_retention(feed: DataFrame, as_of, weeks: int = 8) -> DataFrame:
     """Share of each first-week cohort (Monday of the user's first feed day) active in the feed
     N weeks later, for N = 0..weeks and weeks that start on or before the Monday of as_of - 1."""
     last_week = monday(F.lit(as_date(as_of) - dt.timedelta(days=1)))
-    cohorts, active = feed_cohorts(feed, as_of)
-    cohort_week = cohorts.select("user_id", monday("cohort_date").alias("cohort_week"))
-    size = cohort_week.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
-    offs = feed.sparkSession.range(0, weeks + 1).select(F.col("id").cast("int").alias("week_offset"))
-    grid = (size.crossJoin(F.broadcast(offs))
-            .where(F.date_add("cohort_week", F.col("week_offset") * 7) <= last_week))
-    weekly = active.select("user_id", monday("day").alias("week")).distinct()
-    back = (weekly.join(cohort_week, "user_id")
-            .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
-            .where(F.col("week_offset") <= weeks)
-            .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active")))
-    return (grid.join(back, ["cohort_week", "week_offset"], "left")
-            .select("cohort_week", "week_offset", "cohort_users",
-                    F.coalesce("active", F.lit(0)).cast("long").alias("active"))
+    cohort_week = monday("cohort_date")
+    active = (cohort_days(feed, as_of)
+              .select("user_id", cohort_week.alias("cohort_week"), (F.datediff(monday("day"), cohort_week) / 7).cast("int").alias("offset"))
+              .where(F.col("offset") <= weeks).distinct())
+    return (active_after(active, ["cohort_week"], F.sequence(F.lit(0), F.lit(weeks)))
+            .where(F.date_add("cohort_week", F.col("offset") * 7) <= last_week)
+            .select("cohort_week", F.col("offset").alias("week_offset"), "cohort_users", "active")
             .withColumn("share", ratio("active", "cohort_users")))
 
 

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, count_action, md5_u32, ratio, time_in_days, utc_date
+from ..functions.columns import age_band, as_date, count_action, gender_label, md5_u32, ratio, time_in_days, utc_date
 from ..functions.distributions import chi_square_sf, normal_cdf, normal_sf, student_t_two_sided
+from ..sources.workspace import checkpointed
 
 WELCH_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
 RANGES = 256
@@ -32,6 +33,12 @@ def experiment_units(feed: DataFrame, start, end, groups=(1, 2)) -> DataFrame:
             .withColumn("ctr", ratio("likes", "views")))
 
 
+def user_ctr(feed: DataFrame, start, end) -> DataFrame:
+    """Per user over the inclusive dates [start, end], whatever the arm: ctr, NULL without views."""
+    rows = feed.where(time_in_days("time", start, as_date(end) + dt.timedelta(days=1)))
+    return rows.groupBy("user_id").agg(ratio(count_action("like"), count_action("view")).alias("ctr"))
+
+
 def group_ctr(units: DataFrame, by=()) -> DataFrame:
     """Per arm: users, summed likes and views, and ctr = sum(likes) / sum(views)."""
     return (units.groupBy(*by, "exp_group")
@@ -118,6 +125,66 @@ def ratio_delta_ttest(units: DataFrame, control: int, treatment: int) -> DataFra
         "t", "dof", "p_value")
 
 
+def cuped_ttest(units: DataFrame, before: DataFrame, control: int, treatment: int) -> DataFrame:
+    """Welch test of ctr less what the ctr of an earlier period (``before``: user_id, ctr) explains: one row.
+
+    theta is the slope of ctr on the earlier ctr over both arms' users that have one. Users without it keep
+    their ctr, as do all when fewer than two have it or it never varies (theta is NULL). variance_ratio
+    compares the squared standard error with that of the plain test.
+    """
+    pair = (units.where(F.col("exp_group").isin([control, treatment]) & F.col("ctr").isNotNull())
+            .join(before.select("user_id", F.col("ctr").alias("_x")), "user_id", "left"))
+    known = pair.where(F.col("_x").isNotNull()).agg(
+        F.avg("_x").alias("_m"), F.when(F.min("_x") < F.max("_x"), F.try_divide(F.covar_samp("_x", "ctr"), F.var_samp("_x"))).alias("theta"))
+    adjusted = F.col("ctr") - F.coalesce(F.col("theta") * (F.col("_x") - F.col("_m")), F.lit(0.0))
+    a, b = F.col("exp_group") == control, F.col("exp_group") == treatment
+
+    def variance(of_a: str, of_b: str) -> Column:
+        return F.try_divide(F.col(of_a), F.col("n_a")) + F.try_divide(F.col(of_b), F.col("n_b"))
+
+    m = (pair.crossJoin(F.broadcast(known)).withColumn("_adjusted", adjusted)
+         .agg(F.count_if(a).alias("n_a"), F.count_if(b).alias("n_b"), F.max("theta").alias("theta"),
+              *[f(F.when(arm, F.col(c))).alias(name) for f, c, arm, name in (
+                  (F.avg, "_adjusted", a, "mean_a"), (F.avg, "_adjusted", b, "mean_b"),
+                  (F.var_samp, "_adjusted", a, "var_a"), (F.var_samp, "_adjusted", b, "var_b"),
+                  (F.var_samp, "ctr", a, "_plain_a"), (F.var_samp, "ctr", b, "_plain_b"))]))
+    return welch_from_moments(m).select(
+        F.lit(control).alias("control"), F.lit(treatment).alias("treatment"), F.col("n_a").alias("n_control"),
+        F.col("n_b").alias("n_treatment"), "theta", F.col("mean_a").alias("mean_control"),
+        F.col("mean_b").alias("mean_treatment"), "t", "dof", "p_value",
+        F.try_divide(variance("var_a", "var_b"), variance("_plain_a", "_plain_b")).alias("variance_ratio"))
+
+
+def holm_adjusted(tests: DataFrame, p_value: str = "p_value", order=()) -> DataFrame:
+    """Adds p_adjusted: Holm's correction over all non-null p-values of a small table of tests; NULL stays NULL."""
+    tested = Window.partitionBy(F.col(p_value).isNull())
+    ordered = tested.orderBy(p_value, *order)
+    steps = (F.count(F.lit(1)).over(tested) - F.row_number().over(ordered) + 1) * F.col(p_value)
+    return (tests.withColumn("_step", steps)
+            .withColumn("p_adjusted", F.when(F.col(p_value).isNotNull(), F.least(F.lit(1.0), F.max("_step").over(ordered))))
+            .drop("_step"))
+
+
+def experiment_segments(feed: DataFrame, start, end, control: int, treatment: int) -> DataFrame:
+    """The ctr test within each OS, source, gender label and age band, Holm-corrected over all segments.
+
+    A user counts in each segment with the rows made there. Rows are first summed per user and attributes,
+    so only these sums are spread over the four dimensions.
+    """
+    rows = feed.where(time_in_days("time", start, as_date(end) + dt.timedelta(days=1))
+                      & F.col("exp_group").isin([control, treatment]))
+    sums = (rows.groupBy("exp_group", "user_id", "os", "source", gender_label("gender").alias("gender"), age_band("age").alias("age"))
+            .agg(count_action("like").alias("likes"), count_action("view").alias("views")))
+    segments = F.stack(F.lit(4), *[c for d in ("os", "source", "gender", "age") for c in (F.lit(d), F.coalesce(F.col(d), F.lit("unknown")))])
+    units = (sums.select("exp_group", "user_id", "likes", "views", segments.alias("dimension", "value"))
+             .groupBy("dimension", "value", "exp_group", "user_id").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+             .withColumn("ctr", ratio("likes", "views")))
+    tests = welch_ttest(units, "ctr", control, treatment, by=["dimension", "value"])
+    return holm_adjusted(tests, order=["dimension", "value"]).select(
+        "dimension", "value", F.col("n_a").alias("n_control"), F.col("n_b").alias("n_treatment"),
+        F.col("mean_a").alias("mean_control"), F.col("mean_b").alias("mean_treatment"), "t", "p_value", "p_adjusted")
+
+
 def exclusive_cumsum(counts: DataFrame, value: str, cols: list[str], by=(), ranges: int = RANGES) -> DataFrame:
     """For each row (one per distinct ``value`` within ``by``), add ``below_<c>``: the sum of ``c``
     over rows with a strictly smaller value.
@@ -225,6 +292,25 @@ def histogram(df: DataFrame, value: str, groups, group: str = "exp_group", bins:
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def metric_histograms(units: DataFrame, pairs=((1, 2), (0, 3)), alpha: float = 5.0, buckets: int = 50, bins: int = 100) -> DataFrame:
+    """Histograms per arm of smoothed and bucket ctr (first pair) and of linearized likes (every pair).
+
+    Each histogram has its own edges, shared by its two arms. One without values has no rows.
+    """
+    def of(metric: str, values: DataFrame, control: int, treatment: int) -> DataFrame:
+        return (histogram(values, metric, [control, treatment], bins=bins).where(F.col("lower").isNotNull())
+                .select(F.lit(metric).alias("metric"), F.lit(control).alias("control"), F.lit(treatment).alias("treatment"), "*"))
+
+    def arms(pair) -> DataFrame:
+        return units.where(F.col("exp_group").isin(list(pair)))
+
+    out = of("smoothed_ctr", smoothed_ctr(arms(pairs[0]), alpha), *pairs[0])
+    out = out.union(of("bucket_ctr", bucket_ctr(arms(pairs[0]), buckets), *pairs[0]))
+    for pair in pairs:
+        out = out.union(of("linearized_likes", linearized_likes(arms(pair), pair[0]), *pair))
+    return out
+
+
 def user_bucket(user_id: Column, buckets: int) -> Column:
     """Bucket of a user from MD5 of the decimal user id (first 8 hex digits, unsigned)."""
     return F.pmod(md5_u32(user_id), F.lit(buckets)).cast("int")
@@ -282,7 +368,7 @@ def experiment_scorecard(feed: DataFrame, start, end, pairs=((1, 2), (0, 3)), al
     (one row per arm and user), so the ten tests read them instead of rescanning the log.
     """
     arms = sorted({g for p in pairs for g in p})
-    units = experiment_units(feed, start, end, arms).checkpoint()
+    units = checkpointed(experiment_units(feed, start, end, arms))
     out = None
     for control, treatment in pairs:
         t = ab_tests(units, control, treatment, alpha, buckets).select(

@@ -132,6 +132,14 @@ def detect_anomalies(series: DataFrame, metrics=METRICS, k: float = 3.0) -> Data
             .withColumn("message", _alert_message()))
 
 
+def alert_series(series: DataFrame, alerts: DataFrame, metrics=METRICS) -> DataFrame:
+    """The whole series of each metric in ``alerts`` (at most one row per metric), with the bounds its latest value broke."""
+    long = series.unpivot(["bucket"], [F.col(m).cast("double").alias(m) for m in metrics], "metric", "value")
+    fired = alerts.select("metric", F.col("bucket").alias("_latest"), "lower", "upper")
+    return (long.join(F.broadcast(fired), "metric")
+            .select("metric", "bucket", "value", "lower", "upper", (F.col("bucket") == F.col("_latest")).alias("is_latest")))
+
+
 def anomaly_history(series: DataFrame, metrics=METRICS, k: float = 3.0) -> DataFrame:
     """The alerts successive scheduled runs would raise: every bucket scored on its baseline."""
     return (score(sigma_bounds(series, metrics, k))
@@ -157,10 +165,3 @@ def segment_anomaly_history(feed: DataFrame, dims=("os", "source"), k: float = 3
     return (score(bounds)
             .select("dimension", F.col("segment").alias("value"), "bucket", "metric",
                     F.col("value").alias("metric_value"), "lower", "upper", "direction", "deviation_pct"))
-
-
-def upsert_by_bucket(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """History rows whose bucket has no fresh row, as they are, plus every fresh row."""
-    kept = history.join(fresh.select("bucket").distinct(), "bucket", "left_anti")
-    return kept.unionByName(fresh.select(*history.columns))
-

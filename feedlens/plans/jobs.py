@@ -9,6 +9,7 @@ table materialise the new rows first with ``checkpoint()`` in the shared folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from pyspark.sql import types as T
 
 from ..functions.columns import as_date, as_instant, utc_date
 from ..operators import etl, experiments, monitoring, reports, resampling
-from ..sources import sinks
-from ..sources.schemas import HISTORY_SCHEMA, SLICE_SCHEMA
-from ..sources.workspace import new_folder, path_exists
+from ..sources import logs, sinks
+from ..sources.schemas import FEED_SCHEMA, HISTORY_SCHEMA, MESSAGE_ALIASES, MESSAGE_SCHEMA, SLICE_SCHEMA
+from ..sources.workspace import checkpointed, new_folder, path_exists
 
 KPI_SCHEMA = T.StructType([
     T.StructField("event_date", T.DateType()), T.StructField("likes", T.LongType()),
@@ -118,14 +119,58 @@ def user_activity_history_job(spark: SparkSession, feed: DataFrame, messages: Da
     return spark.read.parquet(target)
 
 
-def alert_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, out: str, k: float = 3.0) -> DataFrame:
-    """Latest-bucket alerts of a 15-minute run, published under run_time = as_of."""
-    run = as_instant(as_of).replace(tzinfo=None)
-    series = monitoring.interval_metrics(feed, messages, as_of, 240)
-    alerts = monitoring.detect_anomalies(series, monitoring.METRICS, k)
-    key = run.strftime("%Y%m%d%H%M")
-    sinks.replace_partition(alerts.withColumn("run_time", F.lit(key)), f"{out}/alerts", "run_time", key)
-    return spark.read.parquet(f"{out}/alerts").where(F.col("run_time") == key).drop("run_time")
+def alert_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, out: str, k: float = 3.0) -> dict[str, DataFrame]:
+    """A 15-minute run: ``alerts`` of the latest bucket and the four-hour ``series`` behind each of them.
+
+    Both are published under run_time = as_of, replacing an earlier run of that time, and returned as read back.
+    """
+    key = as_instant(as_of).strftime("%Y%m%d%H%M")
+    series = checkpointed(monitoring.interval_metrics(feed, messages, as_of, 240))
+    alerts = checkpointed(monitoring.detect_anomalies(series, monitoring.METRICS, k))
+    found = {"alerts": alerts, "series": monitoring.alert_series(series, alerts)}
+    for name, rows in found.items():
+        sinks.replace_partition(rows.withColumn("run_time", F.lit(key)), f"{out}/{name}", "run_time", key)
+    return {name: spark.read.schema(rows.schema).parquet(f"{out}/{name}/run_time={key}") for name, rows in found.items()}
+
+
+def log_cleanup_job(spark: SparkSession, stored_logs: dict[str, DataFrame], out: str) -> DataFrame:
+    """Writes each log without redelivered rows to ``out/<name>`` and reports on it per UTC day.
+
+    Rows are the same if all columns are equal, nulls included. repeated_rows is what was removed; missing_os,
+    missing_city and odd_age (missing, 0 or below, above 200) count the rows that stay.
+    """
+    reports_of = []
+    for name, log in stored_logs.items():
+        log.distinct().write.mode("overwrite").parquet(f"{out}/{name}")
+        clean = spark.read.schema(log.schema).parquet(f"{out}/{name}")
+        day = utc_date("time").alias("event_date")
+        stored = log.groupBy(day).agg(F.count(F.lit(1)).alias("stored_rows"))
+        kept = clean.groupBy(day).agg(
+            F.count(F.lit(1)).alias("_kept"), F.count_if(F.col("os").isNull()).alias("missing_os"),
+            F.count_if(F.col("city").isNull()).alias("missing_city"),
+            F.count_if(F.coalesce((F.col("age") <= 0) | (F.col("age") > 200), F.lit(True))).alias("odd_age"))
+        reports_of.append(stored.join(kept, "event_date").select(
+            F.lit(name).alias("log"), "event_date", "stored_rows", (F.col("stored_rows") - F.col("_kept")).alias("repeated_rows"),
+            "missing_os", "missing_city", "odd_age"))
+    return reduce(DataFrame.unionByName, reports_of)
+
+
+def catalog_slices_job(spark: SparkSession, source: str, target: str, as_of) -> DataFrame:
+    """Daily slices between catalog tables: reads feed_actions and message_actions of the database ``source``
+    and replaces the day before ``as_of`` in the table ``target`` (database.table).
+
+    A missing target is created, partitioned by event_date; an existing one must be partitioned so. Only the
+    day's partition is replaced, also when the day has no rows.
+    """
+    day = as_date(as_of) - dt.timedelta(days=1)
+    feed = logs.conform(spark.table(f"{source}.feed_actions"), FEED_SCHEMA)
+    messages = logs.conform(spark.table(f"{source}.message_actions"), MESSAGE_SCHEMA, MESSAGE_ALIASES)
+    if not spark.catalog.tableExists(target):
+        spark.createDataFrame([], SLICE_SCHEMA).write.partitionBy("event_date").saveAsTable(target)
+    columns = [c for c in SLICE_SCHEMA.fieldNames() if c != "event_date"]
+    spark.sql(f"INSERT OVERWRITE {target} PARTITION (event_date = DATE'{day}') ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {{slices}}",
+              slices=etl.daily_slices(feed, messages, day))
+    return spark.table(target).select(*SLICE_SCHEMA.fieldNames())
 
 
 def _history_rows(df: DataFrame) -> DataFrame:
@@ -170,7 +215,7 @@ def ab_test_job(spark: SparkSession, feed: DataFrame, out: str, start="2025-03-2
                 n_bootstrap: int = 2000, seed: int = 0) -> DataFrame:
     """A/B tests of one arm pair; bootstrap replicates, their summary and ctr histograms are
     written beside the returned test table."""
-    units = experiments.experiment_units(feed, start, end, [control, treatment]).checkpoint()
+    units = checkpointed(experiments.experiment_units(feed, start, end, [control, treatment]))
     reps = resampling.poisson_bootstrap(units, n_bootstrap, seed)
     reps.write.mode("overwrite").parquet(f"{out}/bootstrap")
     reps = spark.read.parquet(f"{out}/bootstrap")
@@ -199,7 +244,7 @@ def aa_test_job(spark: SparkSession, feed: DataFrame, out: str, start="2025-03-1
 def linearized_test_job(feed: DataFrame, start="2025-03-24", end="2025-03-30", pairs=((0, 3), (1, 2))) -> DataFrame:
     """For each (control, treatment) pair: the plain ctr Welch test and the linearized-likes test."""
     arms = sorted({g for p in pairs for g in p})
-    units = experiments.experiment_units(feed, start, end, arms).checkpoint()
+    units = checkpointed(experiments.experiment_units(feed, start, end, arms))
     out = None
     for control, treatment in pairs:
         def cols(name, control=control, treatment=treatment):

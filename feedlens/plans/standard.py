@@ -16,10 +16,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboards, etl, experiments, monitoring, reports, resampling
+from ..operators import dashboards, etl, experiments, monitoring, reports, resampling, sessions
 from ..sources import logs, sinks
 from ..sources.schemas import SLICE_SCHEMA
-from ..sources.workspace import new_folder
+from ..sources.workspace import checkpointed, new_folder
 from ..streaming import jobs as streams
 from . import jobs
 
@@ -188,7 +188,18 @@ def slices_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def alert_job(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.alert_job(spark, _feed(spark, tables), _messages(spark, tables), ALERT_AS_OF,
-                          new_folder(spark, "alert_job"))
+                          new_folder(spark, "alert_job"))["alerts"]
+
+
+def alert_series(spark: SparkSession, tables: str) -> DataFrame:
+    as_of = dt.datetime(2025, 4, 2, 14, 15, tzinfo=dt.timezone.utc)
+    return jobs.alert_job(spark, _feed(spark, tables), _messages(spark, tables), as_of,
+                          new_folder(spark, "alert_series"))["series"]
+
+
+def log_cleanup_job(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.log_cleanup_job(spark, {"feed": _feed(spark, tables), "messenger": _messages(spark, tables)},
+                                new_folder(spark, "clean_logs"))
 
 
 def _history_table(spark, tables) -> str:
@@ -357,6 +368,22 @@ def ratio_delta_ttest(spark: SparkSession, tables: str) -> DataFrame:
     return first.union(second)
 
 
+def cuped_ttest(spark: SparkSession, tables: str) -> DataFrame:
+    feed = _feed(spark, tables)
+    units = checkpointed(experiments.experiment_units(feed, AB_START, AB_END, [arm for pair in PAIRS for arm in pair]))
+    before = checkpointed(experiments.user_ctr(feed, AA_START, AA_END))
+    first, second = (experiments.cuped_ttest(units, before, *pair) for pair in PAIRS)
+    return first.union(second)
+
+
+def experiment_segments(spark: SparkSession, tables: str) -> DataFrame:
+    return experiments.experiment_segments(_feed(spark, tables), AB_START, AB_END, CONTROL, TREATMENT)
+
+
+def experiment_histograms(spark: SparkSession, tables: str) -> DataFrame:
+    return experiments.metric_histograms(checkpointed(_units(spark, tables, [arm for pair in PAIRS for arm in pair])), PAIRS)
+
+
 def experiment_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.experiment_scorecard(_feed(spark, tables), AB_START, AB_END, PAIRS, 5.0, 50)
 
@@ -375,6 +402,10 @@ def feed_intraday(spark: SparkSession, tables: str) -> DataFrame:
     return dashboards.feed_intraday(_feed(spark, tables), dt.date(2025, 4, 2))
 
 
+def daily_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return sessions.daily_sessions(_feed(spark, tables), _messages(spark, tables))
+
+
 def rolling_audience(spark: SparkSession, tables: str) -> DataFrame:
     return dashboards.rolling_audience(_feed(spark, tables), _messages(spark, tables))
 

@@ -165,3 +165,38 @@ def test_drawing_plans_have_no_cartesian_product(spark, sf0001):
     tests = resampling.aa_resample_tests(units, 2, 3, 50, 20)
     assert "CartesianProduct" not in tests._jdf.queryExecution().executedPlan().toString()
     assert tests.count() == 50
+
+
+def test_cleaning_a_clean_log_changes_nothing(spark, small, tmp_path):
+    feed, msgs, _ = small
+    jobs.log_cleanup_job(spark, {"feed": feed, "messenger": msgs}, str(tmp_path / "a")).count()
+    clean = {name: spark.read.parquet(str(tmp_path / "a" / name)) for name in ("feed", "messenger")}
+    assert clean["feed"].columns == feed.columns and same(clean["feed"], feed.distinct())
+    again = jobs.log_cleanup_job(spark, clean, str(tmp_path / "b"))
+    assert again.where("repeated_rows <> 0").count() == 0 and again.count() > 0
+    assert same(spark.read.parquet(str(tmp_path / "b" / "messenger")), clean["messenger"])
+
+
+def test_a_rerun_replaces_the_alerts_and_their_series(spark, small, tmp_path):
+    feed, msgs, _ = small
+    out = str(tmp_path / "alerts")
+    jobs.alert_job(spark, feed, msgs, "2025-04-02 14:15:00", out)
+    found = jobs.alert_job(spark, feed, msgs, "2025-04-02 14:15:00", out)
+    alerts = {r.metric: r for r in found["alerts"].collect()}
+    latest = {r.metric: r for r in found["series"].where("is_latest").collect()}
+    assert set(alerts) == set(latest) and all(latest[m].value == alerts[m].value for m in alerts)
+    assert found["series"].groupBy("metric", "bucket").count().where("count > 1").count() == 0
+
+
+def test_catalog_job_creates_and_replaces_only_its_day(spark, small, tmp_path):
+    feed, msgs, _ = small
+    for database in ("clicks", "slices"):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / database}'")
+    feed.write.saveAsTable("clicks.feed_actions")
+    msgs.write.saveAsTable("clicks.message_actions")
+    for as_of in ("2025-04-06", "2025-04-07", "2025-04-07"):
+        table = jobs.catalog_slices_job(spark, "clicks", "slices.daily", as_of)
+    want = etl.daily_slices(feed, msgs, dt.date(2025, 4, 5)).union(etl.daily_slices(feed, msgs, dt.date(2025, 4, 6)))
+    assert same(table, want.select(*table.columns)) and table.count() == want.count()
+    spark.sql("DROP DATABASE clicks CASCADE")
+    spark.sql("DROP DATABASE slices CASCADE")

@@ -79,13 +79,12 @@ def test_outage_alerts_only_with_filled_gaps(spark):
     assert views and views[0].bucket == dt.datetime(2025, 4, 2, 14, 45) and views[0].direction == "down"
 
 
-def test_upsert_by_bucket_keeps_other_rows(spark):
-    hist = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 0), 1), (dt.datetime(2025, 1, 1, 0, 0), 1),
-                                  (dt.datetime(2025, 1, 1, 0, 15), 2), (dt.datetime(2025, 1, 1, 0, 15), 2)],
-                                 "bucket timestamp, views bigint")
-    fresh = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 15), 5)], "bucket timestamp, views bigint")
-    got = sorted((r.bucket.minute, r.views) for r in M.upsert_by_bucket(hist, fresh).collect())
-    assert got == [(0, 1), (0, 1), (15, 5)]
+def test_alert_series_carries_the_broken_bounds(spark):
+    values = series(spark, [8, 10, 12, 20]).withColumn("likes", F.lit(1.0))
+    alerts = M.detect_anomalies(values, ["views", "likes"])
+    rows = M.alert_series(values, alerts, ["views", "likes"]).orderBy("bucket").collect()
+    assert [(r.metric, r.value, r.is_latest) for r in rows] == [("views", v, v == 20) for v in (8, 10, 12, 20)]
+    assert all((r.lower, r.upper) == (pytest.approx(4.0), pytest.approx(16.0)) for r in rows)
 
 
 def test_segments_have_own_baselines(spark):

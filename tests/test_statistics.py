@@ -54,6 +54,46 @@ def test_ratio_delta_null_without_variance_or_views(spark):
         assert (r.t, r.dof, r.p_value) == (None, None, None)
 
 
+def test_cuped_by_hand(spark):
+    # ctr is 2 * earlier ctr for users 1 to 4, so theta = 2 and all of them end at the same 0.5; user 5 keeps 0.9
+    now = spark.createDataFrame([(1, 1, 0.2), (1, 2, 0.4), (2, 3, 0.6), (2, 4, 0.8), (2, 5, 0.9), (1, 6, None)],
+                                "exp_group int, user_id bigint, ctr double")
+    before = spark.createDataFrame([(1, 0.1), (2, 0.2), (3, 0.3), (4, 0.4), (5, None), (9, 0.7)], "user_id bigint, ctr double")
+    r = one(X.cuped_ttest(now, before, 1, 2))
+    assert (r.n_control, r.n_treatment) == (2, 3) and r.theta == pytest.approx(2.0)
+    assert r.mean_control == pytest.approx(0.5) and r.mean_treatment == pytest.approx(1.9 / 3)
+    plain = 0.02 / 2 + (0.07 / 3) / 3
+    assert r.variance_ratio == pytest.approx((0.16 * 2 / 3 / 2) / 3 / plain)
+    alike = before.where("ctr is not null").withColumn("ctr", F.lit(0.1))
+    flat = one(X.cuped_ttest(now, alike, 1, 2))
+    assert flat.theta is None and flat.variance_ratio == pytest.approx(1.0) and flat.mean_control == pytest.approx(0.3)
+
+
+def test_holm_correction_by_hand(spark):
+    rows = [("a", 0.01), ("b", 0.04), ("c", 0.03), ("d", None), ("e", 0.9)]
+    got = {r.name: r.p_adjusted for r in X.holm_adjusted(spark.createDataFrame(rows, "name string, p_value double")).collect()}
+    assert got == {"a": pytest.approx(0.04), "b": pytest.approx(0.09), "c": pytest.approx(0.09), "d": None, "e": pytest.approx(0.9)}
+
+
+def test_segment_test_equals_the_test_on_its_rows(spark, sf0001):
+    from feedlens.sources.logs import read_feed
+    feed = read_feed(spark, f"{sf0001}/feed_actions.parquet")
+    rows = {(r.dimension, r.value): r for r in X.experiment_segments(feed, "2025-03-24", "2025-03-30", 1, 2).collect()}
+    for key, part in ((("os", "iOS"), feed.where("os = 'iOS'")), (("gender", "Male"), feed.where("gender = 0")),
+                      (("age", "18-25"), feed.where("age > 18 and age <= 25"))):
+        want = one(X.welch_ttest(X.experiment_units(part, "2025-03-24", "2025-03-30", [1, 2]), "ctr", 1, 2))
+        assert (rows[key].n_control, rows[key].t) == (want.n_a, pytest.approx(want.t))
+        assert rows[key].p_adjusted >= rows[key].p_value
+
+
+def test_metric_histograms_count_every_unit(tiny):
+    rows = X.metric_histograms(tiny, ((1, 2),), bins=10).collect()
+    assert len(rows) == 3 * 2 * 10
+    for metric in ("smoothed_ctr", "linearized_likes"):
+        assert [sum(r.n for r in rows if (r.metric, r.exp_group) == (metric, arm)) for arm in (1, 2)] == [4, 4]
+    assert X.metric_histograms(tiny, ((3, 4),)).count() == 0
+
+
 def test_welch_null_when_no_variance(spark):
     flat = units(spark, {1: [(1, 2), (1, 2)], 2: [(1, 4), (1, 4)]})
     r = one(X.welch_ttest(flat, "ctr", 1, 2))
