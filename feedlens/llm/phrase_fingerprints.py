@@ -20,12 +20,12 @@ KEPT = 64
 def phrases(text: str) -> set[str]:
     """The dictionary that an LZ78 parse of the text builds; an unfinished last phrase is already in it."""
     found: set[str] = set()
-    add, start = found.add, 0
-    for end in range(1, len(text) + 1):
-        phrase = text[start:end]
+    add, phrase = found.add, ""
+    for character in text:
+        phrase += character
         if phrase not in found:
             add(phrase)
-            start = end
+            phrase = ""
     return found
 
 
