@@ -38,3 +38,9 @@ def test_time_filters_reach_the_scan(name, spark, sf0001):
     plan = plan_of(getattr(standard, name)(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("GreaterThanOrEqual(time" in s and "LessThan(time" in s for s in scans)
+
+
+@pytest.mark.parametrize("name", ["retention_by_source", "weekly_retention", "campaign_cohort"])
+def test_cohort_queries_read_the_log_once(name, spark, sf0001):
+    plan = getattr(standard, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
