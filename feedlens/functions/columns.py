@@ -118,8 +118,3 @@ def md5_u32(*parts: Column) -> Column:
 def uniform_from_hash(h: Column) -> Column:
     """A uniform draw in (0, 1) from a 32-bit unsigned hash."""
     return (h.cast("double") + 0.5) / 4294967296.0
-
-
-def stable_key_hash(*cols: Column) -> Column:
-    """A well-mixed 64-bit hash used to order units independently of partitioning."""
-    return F.xxhash64(*cols)

@@ -87,7 +87,8 @@ def _latest(tuples: DataFrame, keys: list[str]) -> DataFrame:
 
 def profile_parts(feed_tuples: DataFrame, sender_tuples: DataFrame) -> DataFrame:
     """Per-day latest-tuple parts of both logs: (event_date, user_id, os, gender, age, last_us)."""
-    return _profile_parts(feed_tuples, sender_tuples)
+    return (feed_tuples.select("event_date", "user_id", *TUPLE, "last_us")
+            .unionByName(sender_tuples.select("event_date", "user_id", *TUPLE, "last_us")))
 
 
 def fold_profiles(parts: DataFrame, before: DataFrame | None = None) -> DataFrame:
@@ -99,11 +100,6 @@ def fold_profiles(parts: DataFrame, before: DataFrame | None = None) -> DataFram
     return _pick_latest(rows)
 
 
-def _profile_parts(feed_tuples: DataFrame, sender_tuples: DataFrame) -> DataFrame:
-    return (feed_tuples.select("event_date", "user_id", *TUPLE, "last_us")
-            .unionByName(sender_tuples.select("event_date", "user_id", *TUPLE, "last_us")))
-
-
 def activity_from_parts(feed_tuples: DataFrame, pairs: DataFrame, sender_tuples: DataFrame,
                         start=None, end=None, seed: DataFrame | None = None) -> DataFrame:
     """Per (event_date, user_id) in [start, end]: latest profile as of the end of that day and
@@ -116,7 +112,7 @@ def activity_from_parts(feed_tuples: DataFrame, pairs: DataFrame, sender_tuples:
     parts before ``start`` need not be read.
     """
     measures = _measures_from_parts(_in_days(feed_tuples, start, end), _in_days(pairs, start, end))
-    prof = _profile_parts(_in_days(feed_tuples, None, end), _in_days(sender_tuples, None, end))
+    prof = profile_parts(_in_days(feed_tuples, None, end), _in_days(sender_tuples, None, end))
     daily = _latest(_in_days(prof, start, None), ["event_date", "user_id"]).withColumn("found", F.lit(True))
     rows = measures.join(daily, ["event_date", "user_id"], "left").withColumn("seed", F.lit(False))
     if start is not None:
