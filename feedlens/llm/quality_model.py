@@ -1,66 +1,75 @@
 """Text quality by the perplexity of an interpolated modified Kneser-Ney model of characters.
 
-Characters are folded to 32 classes and counted in runs of four over all trusted texts. The counts of each
-run are joined with those of its context and with the probability of its shorter run, order by order. As there
-are 32 ** 4 runs whatever the corpus, the finished table is small and goes to every task that scores texts.
+Runs of four characters are counted as they are, in any script, over all trusted texts. Every run that some
+document has gets its probability by joins with the counts of the run, of its context and of its shorter run, order
+by order. These tables grow with the texts. Each document's own runs, counted per document, are then joined with them.
 A text is kept if its perplexity does not exceed a quantile of the trusted texts of its language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import portions, scored, small, stored
+from .tables import portions, small, stored
 
-ORDER, CLASSES = 4, 32
-SPACE, DIGIT, STOP, SYMBOL, UPPER, OTHER = range(26, 32)
+#: A run is ``ORDER`` UTF-16 units of ``UNIT`` bits, so it fits a 64-bit number without loss.
+ORDER, UNIT = 4, 16
+#: Most runs that are broadcast. Any other is less than this share of all characters, so none weighs on one task.
+FREQUENT = 1_000_000
 
 
-def _classes() -> np.ndarray:
-    table = np.full(256, SYMBOL, np.uint32)
-    table[128:] = OTHER
-    for characters, value in ((" \t\r\n\v\f", SPACE), ("0123456789", DIGIT), (".,;:?'\"-()", STOP), (ascii_uppercase, UPPER)):
-        table[list(characters.encode())] = value
-    table[list(ascii_lowercase.encode())] = np.arange(26)
-    return table
+def runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that end at each unit of each text and at its end, and the number of the text each is from.
 
-
-CLASS_OF = _classes()
-
-
-def runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the runs of ``ORDER`` classes that end at each character of each text and at its end, and
-    where each text's begin. Blanks stand before a text, and any character beyond ASCII is of one class."""
-    data = np.frombuffer("".join(f"   {t} " for t in texts).encode(), np.uint8)
-    classes = CLASS_OF[data[data & 0xC0 != 0x80]]  # one byte of each character
-    lengths = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-    ends = np.cumsum(lengths + 3)
-    inside = np.ones(len(classes), bool)
+    Blanks stand before a text; null counts as empty.
+    """
+    packed = [f"   {t or ''} ".encode("utf-16-le") for t in texts]
+    units = np.frombuffer(b"".join(packed), np.uint16).astype(np.int64)
+    lengths = np.array([len(p) // 2 for p in packed], dtype=np.int64)
+    ends = np.cumsum(lengths)
+    inside = np.ones(len(units), bool)
     for across in (1, 2, 3):
         inside[ends - across] = False
-    code = classes[:-3] << 15 | classes[1:-2] << 10 | classes[2:-1] << 5 | classes[3:]
-    return code[inside[:-3]], np.cumsum(lengths) - lengths
+    run = units[:-3] << 48 | units[1:-2] << 32 | units[2:-1] << 16 | units[3:]
+    return run[inside[:-3]], np.repeat(np.arange(len(texts)), lengths - 3)
 
 
 def run_counts(texts: DataFrame) -> DataFrame:
-    """(run, n) over the whole texts of ``texts`` (text); null texts are left out."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES ** ORDER, np.int64)
+    """(run, n, times) over the whole texts of ``texts`` (text, trusted): how often trusted ones have it, and all."""
+    def merged(found: list[np.ndarray]) -> np.ndarray:
+        run, n, times = np.concatenate(found, axis=1)
+        order = np.argsort(run)
+        run = run[order]
+        starts = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
+        return np.stack([run[starts], np.add.reduceat(n[order], starts), np.add.reduceat(times[order], starts)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
         for batch in batches:
-            for texts in portions(batch.text.tolist()):
-                np.add.at(total, *np.unique(runs(texts)[0], return_counts=True))
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"run": seen, "n": total[seen]})
-
-    return (texts.select("text").where("text is not null").mapInPandas(count, "run bigint, n bigint")
-            .groupBy("run").agg(F.sum("n").alias("n")))
+            trusted, done = batch["trusted"].to_numpy(zero_copy_only=False).astype(bool), 0
+            for portion in portions(text.as_py() for text in batch["text"]):
+                run, row = runs(portion)
+                for is_trusted in (False, True):
+                    seen, times = np.unique(run[trusted[done + row] == is_trusted], return_counts=True)
+                    found.append(np.stack([seen, times * is_trusted, times]))
+                    waiting += len(seen)
+                done += len(portion)
+                if waiting > 2_000_000:
+                    found = [merged(found)]
+                    waiting = found[0].shape[1]
+                    if waiting > 1_000_000:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), ["run", "n", "times"])
+                        found, waiting = [], 0
+        if waiting:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, merged(found))), ["run", "n", "times"])
+
+    return (texts.select("text", "trusted").mapInArrow(count, "run bigint, n bigint, times bigint")
+            .groupBy("run").agg(F.sum("n").alias("n"), F.sum("times").alias("times")))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -73,45 +82,73 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(k - (k + 1) * y * more / n, 0.0), float(k)) for k, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """(run, p) for every run of ``order`` classes: the probability of its last class after the others."""
-    shorter = CLASSES ** (order - 1)
-    last = F.col("run").bitwiseAND(shorter - 1)
-    context = F.shiftright("run", 5)
+def probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """(run, p) for every row of ``wanted`` (run), runs of ``order`` units: the probability of its last unit after
+    the others, from ``counts`` (run, n)."""
+    last = F.col("run").bitwiseAND(F.lit((1 << UNIT * (order - 1)) - 1).cast("bigint"))
+    context = F.shiftrightunsigned("run", UNIT)
     if order == 1:
-        lower = counts.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("end"), F.lit(1 / CLASSES).alias("lower"))
+        lower = counts.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("end"), F.lit(2.0 ** -UNIT).alias("lower"))
     else:
-        # a shorter run counts once for each class that it follows
+        # a shorter run counts once for each unit that it follows
         follows = stored(counts.groupBy(last.alias("run")).agg(F.count("*").alias("n")), "run-continuations")
-        lower = probabilities(follows, order - 1).select(F.col("run").alias("end"), F.col("p").alias("lower"))
+        lower = probabilities(wanted.select(last.alias("run")).distinct(), follows, order - 1).select(
+            F.col("run").alias("end"), F.col("p").alias("lower"))
     one, two, more = discounts(counts)
     off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
     contexts = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off).alias("spare"))
-    every = counts.sparkSession.range(CLASSES ** order).select(F.col("id").alias("run"))
-    return (every.join(counts, "run", "left").withColumn("context", context).withColumn("end", last)
-            .join(contexts, "context", "left").join(lower, "end")
-            .select("run", F.when(F.col("total").isNull(), F.col("lower")).otherwise(
-                (F.coalesce(F.greatest(F.col("n") - off, F.lit(0.0)), F.lit(0.0)) + F.col("spare") * F.col("lower"))
-                / F.col("total")).alias("p")))
-
+    return stored(wanted.join(counts, "run", "left").withColumn("context", context).withColumn("end", last)
+                  .join(contexts, "context", "left").join(lower, "end")
+                  .select("run", F.when(F.col("total").isNull(), F.col("lower")).otherwise(
+                      (F.coalesce(F.greatest(F.col("n") - off, F.lit(0.0)), F.lit(0.0)) + F.col("spare") * F.col("lower"))
+                      / F.col("total")).alias("p")), "run-probabilities")
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Log-probability of every run, from all rows of ``trusted`` (text)."""
-    table = stored(probabilities(stored(run_counts(trusted), "run-counts")), "run-probabilities").toArrow()
-    logs = np.empty(CLASSES ** ORDER, np.float32)
-    logs[table["run"].to_numpy()] = np.log(np.maximum(table["p"].to_numpy(), 1e-12))
-    return logs
 
-
-def perplexity(logs: np.ndarray, text: Column) -> Column:
-    """Perplexity per character of a text column; a null text counts as empty."""
-
-    def score(texts: list[str | None]) -> pa.Array:
-        code, starts = runs([text or "" for text in texts])
-        lengths = np.diff(np.append(starts, len(code)))
-        return pa.array(np.exp(-np.add.reduceat(logs[code], starts, dtype=np.float64) / lengths) if texts else np.empty(0))
-
-    return scored(score, "double", text)
+def document_runs(documents: DataFrame) -> DataFrame:
+    """(row, doc_id, lang, run, n): how often each row of ``documents`` (doc_id, text, lang) has each of its runs."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named, done = batch.select(["row", "doc_id", "lang"]), 0
+            for portion in portions((text.as_py() for text in batch["text"]), 200_000):
+                run, row = runs(portion)
+                ends = np.cumsum(np.bincount(row, minlength=len(portion)))
+                found = [np.unique(part, return_counts=True) for part in np.split(run, ends[:-1])]
+                at = pa.array(np.repeat(np.arange(done, done + len(portion)), [len(seen) for seen, _ in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(column.take(at) for column in named.columns), *(pa.array(np.concatenate(x)) for x in zip(*found))],
+                    ["row", "doc_id", "lang", "run", "n"])
+                done += len(portion)
+
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "text")
+    kinds = dict(rows.dtypes)
+    return rows.mapInArrow(split, f"row bigint, doc_id {kinds['doc_id']}, lang {kinds['lang']}, run bigint, n bigint")
+
+
+def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """(doc_id, lang, perplexity) for every row of ``documents``, under a model of those with an id in ``trusted_ids``.
+
+    Frequent runs meet their probabilities in a broadcast join. What remains of a document is one sum and its
+    rare runs, and only these are shuffled.
+    """
+    marked = documents.join(small(trusted_ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    counts = stored(run_counts(marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))), "run-counts")
+    known = probabilities(counts.select("run"), counts.where("n > 0").select("run", "n"))
+    number, total = counts.agg(F.count("*"), F.sum("times")).first()
+    logs = known.select("run", F.log(F.greatest("p", F.lit(1e-12))).alias("log_p"))
+    frequent = logs
+    if number > FREQUENT:
+        rare = F.col("times") <= total / FREQUENT
+        frequent = logs.join(counts.where(~rare), "run", "left_semi")
+    name = ["row", "doc_id", "lang"]
+    sums = (document_runs(documents).join(F.broadcast(frequent), "run", "left")
+            .groupBy(*name, F.when(F.col("log_p").isNull(), F.col("run")).alias("run"))
+            .agg(F.sum(F.col("n") * F.col("log_p")).alias("log_p"), F.sum("n").alias("n")))
+    if number > FREQUENT:
+        sums = stored(sums, "document-runs")
+        others = logs.join(counts.where(rare), "run", "left_semi").withColumnRenamed("log_p", "rare_p")
+        found = sums.where("run is not null").join(others, "run").select(*name, (F.col("n") * F.col("rare_p")).alias("log_p"), "n")
+        sums = sums.where("run is null").select(*name, "log_p", "n").union(found)
+    return sums.groupBy(*name).agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity")).drop("row")
 
 
 def judged_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
@@ -119,11 +156,11 @@ def judged_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float
 
     The model learns from all documents whose id is in ``trusted_ids`` (doc_id). The threshold of a language is
     the ``quantile`` of its trusted texts' perplexities; a language without trusted texts, null included, takes
-    that of all. Without any trusted text every document is kept.
+    that of all. Without any trusted text every document is kept. ``documents`` is read several times, so pass a
+    stored table.
     """
     ids = stored(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted-ids")
-    logs = train(documents.join(small(ids), "doc_id", "left_semi"))
-    rated = stored(documents.select("doc_id", "lang", perplexity(logs, F.col("text")).alias("perplexity")), "perplexities")
+    rated = stored(perplexities(documents, ids), "perplexities")
     trusted = rated.join(small(ids), "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall = trusted.agg(limit.alias("overall"))

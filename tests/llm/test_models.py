@@ -73,12 +73,14 @@ def test_toxicity_with_one_class_or_none(spark):
 
 def test_run_probabilities_add_up_and_prefer_what_was_seen(spark):
     rng = random.Random(3)
-    logs = quality_model.train(documents(spark, [sentence(rng) for _ in range(60)] + [None, ""]))
-    np.testing.assert_allclose(np.exp(logs).reshape(-1, 32).sum(axis=1), 1, rtol=1e-4)
-    texts = [sentence(rng), "*$% " * 50]
-    rows = documents(spark, texts).select("doc_id", quality_model.perplexity(logs, F.col("text")).alias("p")).collect()
-    good, bad = (r.p for r in sorted(rows))
-    assert good * 2 < bad
+    docs = documents(spark, [sentence(rng) for _ in range(60)] + [None, ""] + [sentence(rng), "*$% " * 50])
+    counts = quality_model.run_counts(docs.select("text", (F.col("doc_id") < 62).alias("trusted"))).where("n > 0").select("run", "n").cache()
+    contexts = counts.orderBy("run").limit(20).select(F.shiftrightunsigned("run", 16).alias("context")).distinct()
+    wanted = contexts.crossJoin(spark.range(1 << 16)).select((F.shiftleft("context", 16) + F.col("id")).alias("run"))
+    sums = quality_model.probabilities(wanted, counts).groupBy(F.shiftrightunsigned("run", 16)).agg(F.sum("p").alias("p")).collect()
+    np.testing.assert_allclose([r.p for r in sums], 1, rtol=1e-4)
+    found = {r.doc_id: r.perplexity for r in quality_model.perplexities(docs, spark.range(62).toDF("doc_id")).collect()}
+    assert found[62] * 2 < found[63]
 
 
 def test_quality_keeps_trusted_texts(spark):
