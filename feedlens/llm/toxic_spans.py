@@ -148,34 +148,38 @@ def fit(texts: list[str], toxic: list[int], epochs: int = 12, rate: float = 0.5,
         model.curve = np.array([-4.0 if not labels.sum() else 4.0, 0.0, 0.0])
         return model
     telling = telling_features(texts, labels)
-    # labelled windows: around toxic words, and from the begin of every text
+    # labelled windows: around toxic words, and from the begin of every text; a shorter text is one window
     rng, words, tags = np.random.default_rng(seed), [], []
     for text, label in zip(texts, labels):
         found = WORD.findall(text.lower())
         tagged = [bool(label) and not telling.isdisjoint(features(w)) for w in found]
         hits = [i for i, tag in enumerate(tagged) if tag][:20]
-        for start in {0, *(max(i - int(rng.integers(WINDOW)), 0) for i in hits), int(rng.integers(len(found) + 1))}:
-            if len(found[start:start + WINDOW]) == WINDOW:
-                words.append(found[start:start + WINDOW])
-                tags.append(tagged[start:start + WINDOW])
+        starts = {0, *(max(i - int(rng.integers(WINDOW)), 0) for i in hits), int(rng.integers(len(found) + 1))}
+        # a window that would run past the end is moved back, so it still holds its toxic word
+        for start in sorted({min(start, max(len(found) - WINDOW, 0)) for start in starts}) if found else []:
+            words.append(found[start:start + WINDOW])
+            tags.append(tagged[start:start + WINDOW])
     if words:
         counts = Counter(f for window in words for w in window for f in features(w))
         names = {f: i for i, f in enumerate(f for f, n in counts.items() if n > 2)}
         pairs = [(t, names[f]) for t, w in enumerate(w for window in words for w in window) for f in features(w) if f in names]
         token, feature = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-        truth = np.array(tags, dtype=float)
+        truth = np.array([tag for window in tags for tag in window], dtype=float)
         weights, squares = np.zeros(len(names)), np.full(len(names), 1e-6)
-        lengths, n = np.full(len(truth), WINDOW), truth.size
+        lengths, n = np.array([len(window) for window in words]), truth.size
+        follows = np.ones(n, bool)  # words with another before them in their window
+        follows[np.cumsum(lengths) - lengths] = False
+        follows = np.flatnonzero(follows)
         for _ in range(epochs * 5):
             scores = model.bias + np.bincount(token, weights[feature], minlength=n)
-            guess = marginals(scores, lengths, model.steps).reshape(truth.shape)
+            guess = marginals(scores, lengths, model.steps)
             error = truth - guess
-            slope = np.bincount(feature, error.ravel()[token], minlength=len(names)) - 0.02 * weights
+            slope = np.bincount(feature, error[token], minlength=len(names)) - 0.02 * weights
             squares += slope ** 2
             weights += rate * slope / np.sqrt(squares)
             model.bias += rate * 0.2 * np.clip(error.mean() / max(truth.mean(), 1e-6), -1, 1)
             # two toxic words in a row, against what the words alone explain
-            both = (truth[:, 1:] * truth[:, :-1]).mean() - (guess[:, 1:] * guess[:, :-1]).mean()
+            both = (truth[follows] * truth[follows - 1] - guess[follows] * guess[follows - 1]).sum() / max(len(follows), 1)
             model.steps[1, 1] = np.clip(model.steps[1, 1] + rate * both / max(truth.mean(), 1e-6), -3, 3)
         model.weights = {f: float(weights[i]) for f, i in names.items() if abs(weights[i]) > 1e-3}
     inputs = model.evidence(texts)[0]

@@ -66,6 +66,17 @@ def test_toxic_spans_of_held_out_texts(spark):
     assert len(odd) == len(ODD) and all(0 <= r.p.score < 0.5 for r in odd)
 
 
+def test_toxic_words_of_short_texts_and_at_the_end():
+    """The insults are invented."""
+    rng = random.Random(5)
+    for n in (8, 40):
+        texts = [sentence(rng, n=n) + (" snotwort" if i % 4 == 0 else " today") for i in range(400)]
+        model = toxic_spans.fit(texts, [int(i % 4 == 0) for i in range(400)])
+        found = model.judge(["what a snotwort", "what a day", sentence(rng, n=n) + " snotwort"])
+        assert [len(s) for s in found.spans] == [1, 0, 1]
+        assert [s >= 0.5 for s in found.score] == [True, False, True]
+
+
 def test_toxicity_with_one_class_or_none(spark):
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert toxic_spans.train(documents(spark, ["a b"]), none).judge(["x", None]).score.max() < 0.5
