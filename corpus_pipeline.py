@@ -28,21 +28,26 @@ def clean_speech(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.withColumn("_found", toxic_spans.judged(model, F.col("text"))).where("_found.score < 0.5").drop("_found")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents in a stored table with a number for each row (_row), as ids can be missing or shared."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
-    groups = near_duplicates.near_duplicate_groups(docs, words=3, bits=3)
-    first = stored(groups.where("doc_id <=> component_id").groupBy("doc_id").count(), "first-copies")
-    chosen = small(first.select(F.col("doc_id").alias("_kept")))
-    kept = docs.join(chosen, docs.doc_id.eqNullSafe(F.col("_kept")), "left_semi")
-    # only rows that repeat a doc_id need to be compared with each other
-    return kept.dropDuplicates(["doc_id"]) if first.where("count > 1").limit(1).count() else kept
+    """One document of each group of near copies: the one with the smallest doc_id, or any if none has one."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates.near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), words=3, bits=3)
+    first = stored(groups.where("doc_id._row = component_id._row").select("doc_id._row"), "first-copies")
+    return rows.join(small(first), "_row", "left_semi").drop("_row")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark."""
-    hits = decontamination.benchmark_hits(docs, table(spark, sf_dir, "benchmark"), 10)
-    leaked = small(stored(hits.where("n_hit > 0").select(F.col("doc_id").alias("_leaked")).distinct(), "leaked-documents"))
-    return docs.join(leaked, docs.doc_id.eqNullSafe(F.col("_leaked")), "left_anti")
+    rows = numbered(docs)
+    hits = decontamination.benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"), 10)
+    leaked = small(stored(hits.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "leaked-documents"))
+    return rows.join(leaked, "_row", "left_anti").drop("_row")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
