@@ -15,9 +15,8 @@ import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from .tables import portions, scored
+from .tables import portions, sampled, scored
 
 BUCKETS, DIMENSIONS = 1 << 16, 16
 UNKNOWN = "und"
@@ -120,12 +119,11 @@ def fit(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.5,
 def train(labelled: DataFrame, max_rows: int = 3000) -> LanguageModel:
     """Fits a model on a sample of about ``max_rows`` rows of ``labelled`` (doc_id, text, lang).
 
-    Rows without text or lang are left out. The sample is chosen by a hash of doc_id, so it is the same in
-    every run, and it is the only data that reaches the driver.
+    Rows without text or lang are left out. The sample is chosen by a hash of doc_id and text, so it is the same
+    in every run, and it is the only data that reaches the driver.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * max_rows)
+    chosen = sampled(rows, max_rows, rows.count(), "doc_id", "text")
     sample = sorted((r.doc_id is not None, r.doc_id or 0, r.text, r.lang) for r in chosen.toLocalIterator())
     return fit([r[2] for r in sample], [r[3] for r in sample])
 

@@ -28,6 +28,13 @@ def small(table: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
     return F.broadcast(table) if size <= most_bytes else table
 
 
+def sampled(rows: DataFrame, most: int, total: int, *columns: str) -> DataFrame:
+    """About ``most`` of the ``total`` rows, the same in every run: those with a small 64-bit hash of ``columns``."""
+    if total <= most:
+        return rows
+    return rows.where(F.xxhash64(*columns) < F.lit((most << 64) // total - (1 << 63))).limit(2 * most)
+
+
 def portions(texts: Iterable[str | None], characters: int = 500_000) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about so many characters, so that arrays over them stay small."""
     portion, size = [], 0

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import scored
+from .tables import sampled, scored
 
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW = 32
@@ -200,8 +200,7 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 4000) -> Span
     a much-copied text pass for evidence.
     """
     rows = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null").distinct()
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * max_rows)
+    chosen = sampled(rows, max_rows, rows.count(), "doc_id")
     texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     kept: dict[tuple, tuple[str, int]] = {}
     for _, text, toxic in sorted((r.doc_id, r.text, r.toxic) for r in texts.toLocalIterator()):
