@@ -44,59 +44,79 @@ def canonical(value) -> str:
 
 def _written(rows: pd.DataFrame) -> pd.DataFrame:
     errors, messages = [], []
-    for call_id, name, arguments, schema, result in zip(rows.call_id, rows.name, rows.arguments, rows.schema, rows.result):
+    for call_id, called, name, arguments, schema, results in zip(
+            rows.call_id, rows.called, rows.name, rows.arguments, rows.schema, rows.results):
+        given = [r for r in results if r is not None] if results is not None else []
+        result = given if len(given) > 1 else given[0] if given else None
+        if not called:
+            errors.append(["no call"])
+            messages.append(canonical({"id": call_id, "result": result}))
+            continue
         try:
             value = json.loads(arguments or "{}")
             found = faults(value, json.loads(schema)) if schema else ["unknown tool"]
         except ValueError:
             value, found = arguments, ["arguments are not JSON"]
-        errors.append(found + ["no result"] * (result is None))
+        errors.append(found + ["no result"] * (not given))
         messages.append(canonical({"id": call_id, "name": name, "arguments": value, "result": result}))
     return pd.DataFrame({"errors": errors, "message": messages})
 
 
-def call_depths(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, depth): how many calls must come before each one, along its chain of ``after``.
+def call_depths(calls: DataFrame, prerequisites: DataFrame) -> DataFrame:
+    """(conv_id, call_id, depth): the most calls that must come one after the other before each one.
 
-    Chains double their reach in every pass, so a chain of a thousand calls takes ten. A call on a cycle, or
-    behind one, has depth null. A call after one that does not exist starts a chain.
+    ``prerequisites`` (conv_id, call_id, after) has a row for each call that another needs; those that do not
+    exist are left out. In every pass a link to a call with one link itself moves on to where that leads, and
+    links of a call to the same place become the longest of them. So there are never more links than at first,
+    and a chain of a thousand calls takes ten passes; calls with several prerequisites that build on each other
+    can take one each. A call on a cycle, or behind one, has depth null.
     """
-    known = stored(calls.where("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id")
-                   .agg(F.min("after").alias("after")), "calls")
-    parents = known.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("exists"))
-    chain = stored(known.join(parents, ["conv_id", "after"], "left")
-                   .select("conv_id", "call_id", F.when(F.col("exists"), F.col("after")).alias("after"),
-                           F.when(F.col("exists"), 1).otherwise(0).cast("bigint").alias("depth")), "call-chains")
-    longest = chain.count()
-    reach = 1
-    while reach <= longest and chain.where("after is not null").limit(1).count():
-        ahead = chain.select("conv_id", F.col("call_id").alias("after"), F.col("after").alias("next"),
-                             F.col("depth").alias("more"))
-        chain = stored(chain.join(ahead, ["conv_id", "after"], "left")
-                       .select("conv_id", "call_id", F.col("next").alias("after"),
-                               (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "call-chains")
-        reach *= 2
-    return chain.select("conv_id", "call_id", F.when(F.col("after").isNull(), F.col("depth")).alias("depth"))
-
-
-def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """(conv_id, turn, call_id, depth, errors, message), one row for every row of ``calls``.
-
-    ``calls`` has conv_id, turn, call_id, name, arguments (JSON text) and after (a call_id that must come
-    first, or null); ``results`` conv_id, call_id and result; ``schemas`` name and schema (JSON text). In the
-    order (depth, turn, call_id) every call of a conversation stands behind those it needs. Of several results
-    the smallest is taken; a call without id, result or known tool keeps its row and says so in errors. The
-    message is the call with its result as canonical JSON.
+    key = ["conv_id", "call_id"]
+    known = stored(calls.select(*key).where("conv_id is not null and call_id is not null").distinct(), "calls")
+    longest = known.count()
+    needed = (prerequisites.select(*key, "after").distinct()
+              .join(known.select("conv_id", F.col("call_id").alias("after")), ["conv_id", "after"], "left_semi"))
+    links = stored(known.join(needed, key, "left")
+                   .select(*key, "after", F.col("after").isNotNull().cast("bigint").alias("steps")), "call-links")
+    moving = True
+    while moving:
+        ahead = (links.groupBy(*key).agg(F.count("*").alias("links"), F.min("after").alias("next"), F.max("steps").alias("more"))
+                 .where("links = 1").select("conv_id", F.col("call_id").alias("after"), "next", "more"))
+        # no path is longer than the number of calls, unless it runs in a circle
+        moves = F.coalesce(F.col("steps") + F.col("more") <= longest, F.lit(False))
+        moved = (links.where("after is not null").join(ahead, ["conv_id", "after"], "left")
+                 .select(*key, F.when(moves, F.col("next")).otherwise(F.col("after")).alias("after"),
+                         F.when(moves, F.col("steps") + F.col("more")).otherwise(F.col("steps")).alias("steps"), moves.alias("moved")))
+        links = stored(links.where("after is null").select(*key, "after", "steps", F.lit(False).alias("moved")).union(moved)
+                       .groupBy(*key, "after").agg(F.max("steps").alias("steps"), F.max("moved").alias("moved")), "call-links")
+        moving = links.where("moved").limit(1).count() > 0
+    return links.groupBy(*key).agg(F.when(F.count("after") == 0, F.max("steps")).alias("depth"))
+
+
+def linked_calls(calls: DataFrame, prerequisites: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
+    """(conv_id, turn, call_id, depth, errors, message), one row for every row of ``calls``, and one for each
+    conv_id and call_id that has results but no call.
+
+    ``calls`` has conv_id, turn, call_id, name and arguments (JSON text); ``prerequisites`` conv_id, call_id and
+    after (a call_id that must come first), any number for a call; ``results`` conv_id, turn, call_id and result;
+    ``schemas`` name and schema (JSON text). In the order (depth, turn, call_id) every call of a conversation
+    stands behind those it needs. A call without id, result or known tool keeps its row and says so in errors. The
+    message is the call with its result as canonical JSON; several results are a list in the order of their turns.
     """
-    one = results.groupBy("conv_id", "call_id").agg(F.min("result").alias("result"))
+    given = (results.groupBy("conv_id", "call_id").agg(F.array_sort(F.collect_list(F.struct("turn", "result"))).alias("given"))
+             .select("conv_id", "call_id", F.col("given")[0]["turn"].alias("given_turn"), F.col("given.result").alias("results")))
     rules = schemas.groupBy("name").agg(F.min("schema").alias("schema"))
-    joined = (calls.select("conv_id", "turn", "call_id", "name", "arguments").join(one, ["conv_id", "call_id"], "left")
-              .join(call_depths(calls), ["conv_id", "call_id"], "left").join(rules, "name", "left"))
+    joined = (calls.select("conv_id", "turn", "call_id", "name", "arguments", F.lit(True).alias("called"))
+              .join(given, ["conv_id", "call_id"], "full")
+              .withColumn("turn", F.when(F.col("called"), F.col("turn")).otherwise(F.col("given_turn")))
+              .withColumn("called", F.coalesce("called", F.lit(False)))
+              .join(call_depths(calls, prerequisites), ["conv_id", "call_id"], "left").join(rules, "name", "left"))
 
     @F.pandas_udf("errors array<string>, message string")
-    def write(call_id: pd.Series, name: pd.Series, arguments: pd.Series, schema: pd.Series, result: pd.Series) -> pd.DataFrame:
-        return _written(pd.DataFrame({"call_id": call_id, "name": name, "arguments": arguments, "schema": schema,
-                                      "result": result}, dtype=object))
+    def write(call_id: pd.Series, called: pd.Series, name: pd.Series, arguments: pd.Series, schema: pd.Series,
+              results: pd.Series) -> pd.DataFrame:
+        return _written(pd.DataFrame({"call_id": call_id, "called": called, "name": name, "arguments": arguments,
+                                      "schema": schema, "results": results}, dtype=object))
 
-    return (joined.withColumn("written", write("call_id", "name", "arguments", "schema", "result"))
+    return (joined.withColumn("written", write("call_id", "called", "name", "arguments", "schema", "results"))
             .select("conv_id", "turn", "call_id", "depth", "written.errors", "written.message"))

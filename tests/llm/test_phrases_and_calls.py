@@ -37,21 +37,30 @@ def test_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, 5, "c", "find", '{"q":"é","n":3}', "b"), (1, 1, "b", "find", '{"n":"x","z":1}', "a"), (1, 9, "a", "find", '{"q":1}', None),
              (1, 2, "loop", "find", '{"q":"x","n":10}', "loop"), (1, 3, "lost", "none", "{", "missing"), (2, 0, "a", "find", None, None),
              (None, None, None, None, None, None), (2, 0, "a", "find", None, None)]
-    results = [(1, "a", "z"), (1, "a", "y"), (1, "c", "r"), (None, None, "r")]
+    results = [(1, 12, "a", "y"), (1, 11, "a", "z"), (1, 6, "c", "r"), (None, None, None, "r"), (1, 8, "gone", "r")]
     made = (spark.createDataFrame(calls, "conv_id bigint, turn bigint, call_id string, name string, arguments string, after string"),
-            spark.createDataFrame(results, "conv_id bigint, call_id string, result string"),
+            spark.createDataFrame(results, "conv_id bigint, turn bigint, call_id string, result string"),
             spark.createDataFrame([("find", json.dumps(schema))], "name string, schema string"))
-    found = tc.linked_calls(*made).collect()
+    found = tc.linked_calls(made[0], *made).collect()
     by = {(r.conv_id, r.call_id): r for r in found}
-    assert len(found) == len(calls)
+    assert len(found) == len(calls) + 2 and [r.errors for r in found].count(["no call"]) == 2
+    assert by[1, "gone"].turn == 8 and by[1, "gone"].message == '{"id":"gone","result":"r"}'
     assert [by[1, c].depth for c in ("a", "b", "c", "loop", "lost")] == [0, 1, 2, None, 0]
     assert by[1, "c"].errors == [] and by[1, "c"].message == '{"arguments":{"n":3,"q":"é"},"id":"c","name":"find","result":"r"}'
     assert by[1, "b"].errors == ["$.q: missing", "$.n: not of type integer", "$.z: unknown", "no result"]
-    assert by[1, "a"].errors == ["$.q: not of type string"] and json.loads(by[1, "a"].message)["result"] == "y"
+    assert by[1, "a"].errors == ["$.q: not of type string"] and json.loads(by[1, "a"].message)["result"] == ["z", "y"]
     assert by[1, "lost"].errors == ["unknown tool", "no result"] or by[1, "lost"].errors == ["arguments are not JSON", "no result"]
-    assert tc.linked_calls(made[0].limit(0), made[1], made[2]).count() == 0
+    assert tc.linked_calls(made[0].limit(0), made[0], made[1].limit(0), made[2]).count() == 0
 
 
 def test_long_chain_of_calls(spark):
     calls = spark.createDataFrame([(1, f"c{i}", f"c{i - 1}" if i else None) for i in range(100)], "conv_id bigint, call_id string, after string")
-    assert {r.call_id: r.depth for r in tc.call_depths(calls).collect()} == {f"c{i}": i for i in range(100)}
+    assert {r.call_id: r.depth for r in tc.call_depths(calls, calls).collect()} == {f"c{i}": i for i in range(100)}
+
+
+def test_calls_that_need_several_others(spark):
+    needs = {"a": "", "b": "a", "c": "b", "d": "a", "e": "cd", "f": "ea", "g": "fh", "h": "ag", "i": "ha", "j": "x"}
+    calls = spark.createDataFrame([(1, c) for c in needs], "conv_id bigint, call_id string")
+    edges = spark.createDataFrame([(1, c, a) for c, before in needs.items() for a in before], "conv_id bigint, call_id string, after string")
+    assert {r.call_id: r.depth for r in tc.call_depths(calls, edges).collect()} == {
+        "a": 0, "b": 1, "c": 2, "d": 1, "e": 3, "f": 4, "g": None, "h": None, "i": None, "j": 0}
