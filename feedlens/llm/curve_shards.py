@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -20,12 +20,26 @@ BITS = 4
 PIECE = 100_000
 
 
-def ordered_number(column: Column, kind: str) -> Column:
-    """A number that orders like the column: itself, or for text its first seven bytes. Null comes first."""
-    if kind == "string":
-        start = F.substring(F.rpad(F.encode(column, "utf-8"), 7, F.lit(b"\0")), 1, 7)
-        column = F.conv(F.hex(start), 16, 10)
-    return F.coalesce(column.cast("bigint"), F.lit(-1).cast("bigint"))
+def text_cuts(rows: DataFrame, column: str, shares: list[float]) -> list[Row]:
+    """For each share, the first value of a text column up to which at least that share of the rows lies, null first.
+
+    Values are compared whole. They are counted and put in order over many tasks; only the cuts reach the driver.
+    """
+    counts = rows.groupBy(F.col(column).alias("value")).count()
+    parts = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-values")
+    # one row for each part
+    before = parts.groupBy("part").agg(F.sum("count").alias("rows"))
+    before = before.select("part", (F.sum("rows").over(W.orderBy("part")) - F.col("rows")).alias("before"))
+    total = rows.count()
+    upto = parts.join(F.broadcast(before), "part").select(
+        "value", (F.col("before") + F.sum("count").over(W.partitionBy("part").orderBy("value"))).alias("upto"))
+    found = upto.agg(*(F.min(F.when(F.col("upto") >= share * total, F.struct("value"))).alias(str(i)) for i, share in enumerate(shares)))
+    return [cut for cut in found.first() if cut]
+
+
+def beyond(column: Column, cut: str | int | None) -> Column:
+    """1 for values above the cut, else 0; null is below all others."""
+    return (column.isNotNull() if cut is None else F.coalesce(column > F.lit(cut), F.lit(False))).cast("int")
 
 
 def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
@@ -63,12 +77,14 @@ def curve_shards(rows: DataFrame, columns: list[str], shards: int) -> DataFrame:
     no rows. ``rows`` is read several times, so pass a stored table of narrow rows.
     """
     kinds = dict(rows.dtypes)
-    numbers = [ordered_number(F.col(c), kinds[c]) for c in columns]
+    values = [F.col(c) if kinds[c] == "string" else F.coalesce(F.col(c).cast("bigint"), F.lit(-1).cast("bigint")) for c in columns]
     shares = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    cuts = rows.agg(*(F.percentile_approx(n, shares).alias(str(i)) for i, n in enumerate(numbers))).first()
+    numbers = {c: F.percentile_approx(v, shares).alias(c) for c, v in zip(columns, values) if kinds[c] != "string"}
+    cuts = rows.agg(*numbers.values()).first().asDict() if numbers else {}
+    cuts |= {c: [cut.value for cut in text_cuts(rows, c, shares)] for c in columns if c not in numbers}
     grid = [f"_cell{i}" for i in range(len(columns))]
-    placed = rows.withColumns({g: reduce(Column.__add__, ((n > cut).cast("int") for cut in cuts[i] or [0]))
-                               for i, (g, n) in enumerate(zip(grid, numbers))})
+    placed = rows.withColumns({g: reduce(Column.__add__, (beyond(v, cut) for cut in cuts[c] or [None]))
+                               for g, c, v in zip(grid, columns, values)})
     # at most 2 ** (BITS * number of columns) cells
     cells = (placed.groupBy(*grid).count()
              .select(*grid, hilbert_index([F.col(g) for g in grid]).alias("_curve"),

@@ -36,3 +36,9 @@ def test_written_shards_hold_narrow_ranges(spark, tmp_path):
         (F.max("a") - F.min("a") + 1).alias("a"), (F.max("b") - F.min("b") + 1).alias("b")).collect()
     # an unordered cut would leave each shard 64 wide both ways
     assert all(r.a * r.b <= 64 * 64 / 2 for r in ranges)
+
+
+def test_texts_with_a_common_begin_are_told_apart(spark):
+    rows = spark.range(800).select(F.format_string("https://example.org/%03d", F.col("id") % 400).alias("source"))
+    ranges = cs.curve_shards(rows, ["source"], 8).groupBy("shard").agg(F.min("source").alias("a"), F.max("source").alias("b")).orderBy("shard").collect()
+    assert all(int(r.b[-3:]) - int(r.a[-3:]) <= 75 for r in ranges)
