@@ -57,82 +57,68 @@ def word_counts(texts: DataFrame, shortest: int, fewest: int) -> DataFrame:
 
 
 def letters_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The letters of words of one length, a row for each, and how often each class of letters is among them."""
+    """The letters of words of one length, a row for each, and their letter counts up to two: a bit says that a class
+    of letters is there, another that it is there more than once. An edit changes two bits at most."""
     letters = np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
-    counts = np.zeros((len(words), CLASSES), np.int32)
+    once, twice = np.zeros((2, len(words)), np.uint64)
     for column in letters.T:
         # a to z are 97 to 122; letters beyond ASCII share the other classes
-        counts[np.arange(len(words)), np.where(column < 128, column.astype(int) - 97, 26 + column % (CLASSES - 26))] += 1
-    return letters, counts
+        bit = np.uint64(1) << np.where(column < 128, column - 97, 26 + column % (CLASSES - 26)).astype(np.uint64)
+        twice |= once & bit
+        once |= bit
+    return letters, once | twice << np.uint64(CLASSES)
 
 
-def division(counts: np.ndarray) -> tuple[int, int] | None:
-    """The class of letters, and the count up to which words go left, that divide words most evenly; None if all are alike."""
-    middle = np.median(counts, axis=0).astype(np.int32)
-    right = np.stack([(counts > middle - below).mean(axis=0) for below in (0, 1)])
-    below, axis = np.unravel_index(np.abs(right - 0.5).argmin(), right.shape)
-    if not 0 < right[below, axis] < 1:
-        return None
-    return int(axis), int(middle[axis] - below)
+def division(counts: np.ndarray) -> np.uint64 | None:
+    """The bit that divides letter counts most evenly; None if all are alike."""
+    shares = np.unpackbits(np.ascontiguousarray(counts).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").mean(axis=0)
+    bit = np.abs(shares - 0.5).argmin()
+    return np.uint64(1 << int(bit)) if 0 < shares[bit] < 1 else None
 
 
 def cells(counts: np.ndarray, depth: int) -> list:
-    """The upper part of a tree as nested lists [class, cut, left, right], at most ``depth`` deep; a leaf is []."""
-    cut = division(counts) if depth and len(counts) > 1 else None
-    if cut is None:
+    """The upper part of a tree as nested lists [bit, without it, with it], at most ``depth`` deep; a leaf is []."""
+    bit = division(counts) if depth and len(counts) > 1 else None
+    if bit is None:
         return []
-    left = counts[:, cut[0]] <= cut[1]
-    return [*cut, cells(counts[left], depth - 1), cells(counts[~left], depth - 1)]
+    has = counts & bit > 0
+    return [bit, cells(counts[~has], depth - 1), cells(counts[has], depth - 1)]
 
 
 def reached(tree: list, counts: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each leaf of ``tree``, its number and the rows of ``counts`` whose distance from its box is at most ``reach``."""
-    low, high = np.zeros(CLASSES, np.int64), np.full(CLASSES, 1 << 31)
-    waiting, number = [(tree, np.arange(len(counts)), low, high)], 0
+    waiting, number = [(tree, np.arange(len(counts)), np.full(len(counts), reach))], 0
     while waiting:
-        node, rows, low, high = waiting.pop()
+        node, rows, left = waiting.pop()
         if not node:
             yield number, rows
             number += 1
             continue
-        axis, cut, left, right = node
-        for side, bound, value in ((left, high, cut), (right, low, cut + 1)):
-            inner = bound.copy()
-            inner[axis] = value
-            box = (low, inner) if bound is high else (inner, high)
-            waiting.append((side, rows[distance(counts[rows], *box) <= reach], *box))
+        has = counts[rows] & node[0] > 0
+        for side, away in ((node[1], has), (node[2], ~has)):
+            near = left >= away
+            waiting.append((side, rows[near], (left - away)[near]))
 
 
-def distance(counts: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """How many letters each row of counts is away from a box."""
-    return np.maximum(np.maximum(low - counts, counts - high), 0).sum(axis=1)
-
-
-def signatures(counts: np.ndarray) -> np.ndarray:
-    """Two bits a class for a count of none, one, or more: they differ in no more bits than the counts do in letters."""
-    places = np.uint64(1) << np.arange(0, 2 * CLASSES, 2, dtype=np.uint64)
-    return ((counts > 0) * places + (counts > 1) * (places << np.uint64(1))).sum(axis=1, dtype=np.uint64)
-
-
-def searched(points: np.ndarray, queries: np.ndarray, reach: int, leaf: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a query and a point whose counts can be within ``reach``: the boxes of a k-d tree over the points are
-    followed down only with the queries near them."""
-    ours, theirs = signatures(points), signatures(queries)
+def searched(points: np.ndarray, queries: np.ndarray, reach: int, leaf: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a query and a point whose letter counts are within ``reach``: the boxes of a k-d tree over the points
+    are followed down only with the queries near them."""
     waiting = [(np.arange(len(points)), np.arange(len(queries)))]
     while waiting:
         at, near = waiting.pop()
-        inside = points[at]
-        near = near[distance(queries[near], inside.min(axis=0), inside.max(axis=0)) <= reach]
+        inside, asked = points[at], queries[near]
+        every, some = np.bitwise_and.reduce(inside), np.bitwise_or.reduce(inside)
+        near = near[np.bitwise_count(every & ~asked | asked & ~some) <= reach]
         if not len(near):
             continue
-        cut = division(inside) if len(at) > leaf else None
-        if cut:
-            left = inside[:, cut[0]] <= cut[1]
-            waiting += [(at[left], near), (at[~left], near)]
+        bit = division(inside) if len(at) > leaf else None
+        if bit is not None:
+            has = inside & bit > 0
+            waiting += [(at[~has], near), (at[has], near)]
             continue
-        for some in np.array_split(near, len(near) * len(at) // 4_000_000 + 1):
-            query, point = np.nonzero(np.bitwise_count(theirs[some, None] ^ ours[at]) <= reach)
-            yield some[query], at[point]
+        for part in np.array_split(near, len(near) * len(at) // 4_000_000 + 1):
+            pairs = np.flatnonzero(np.bitwise_count(queries[part, None] ^ points[at]) <= reach)
+            yield part[pairs // len(at)], at[pairs % len(at)]
 
 
 def one_edit(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -148,27 +134,30 @@ def one_edit(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def near_words(cell: pd.DataFrame) -> pd.DataFrame:
-    """(word, n_near, best) from the rows of one cell (word, n, shift): those with shift null live in it, the others
-    visit it from another cell of their length (0) or as words shorter by one letter (1)."""
-    home = cell[cell["shift"].isna()]
-    found = [pd.DataFrame({"word": pd.Series(dtype=object), "other": pd.Series(dtype=object), "n": pd.Series(dtype=np.int64)})]
-    if len(home):
-        letters, counts = letters_of(home.word.tolist())
-    for shift in (None, 0, 1):
-        guests = home if shift is None else cell[cell["shift"] == shift]
-        if not len(home) or not len(guests):
-            continue
-        theirs, their_counts = (letters, counts) if shift is None else letters_of(guests.word.tolist())
-        for query, point in searched(counts, their_counts, 1 if shift else 2):
-            if shift is None:
-                query, point = query[query < point], point[query < point]
-            for some in np.array_split(np.arange(len(query)), len(query) * letters.shape[1] // 50_000_000 + 1):
-                some = some[one_edit(theirs[query[some]], letters[point[some]])]
-                a, b = guests.iloc[query[some]], home.iloc[point[some]]
-                found += [pd.DataFrame({"word": x.word.values, "other": y.word.values, "n": y.n.values}) for x, y in ((a, b), (b, a))]
-    links = pd.concat(found).sort_values(["n", "other"], ascending=[False, True])
-    best = links.groupby("word", sort=False).agg(n_near=("n", "size"), form=("other", "first"), form_n=("n", "first"))
-    return best.reset_index()
+    """(word, n_near, form, form_n) from the rows of one cell (word, n, shift): those with shift null live in it, the
+    others visit it from another cell of their length (0) or as words shorter by one letter (1)."""
+    words, n, shifts = cell.word.to_numpy(), cell.n.to_numpy(), cell["shift"].fillna(-1).to_numpy()
+    home, pairs = np.flatnonzero(shifts == -1), [np.zeros((2, 0), np.int64)]
+    for shift in (-1, 0, 1) if len(home) else ():
+        guests = np.flatnonzero(shifts == shift)
+        letters, counts = letters_of(words[home].tolist())
+        theirs, their_counts = letters_of(words[guests].tolist()) if len(guests) else (letters[:0], counts[:0])
+        found = [np.zeros((2, 0), np.int64)]
+        for pair in searched(counts, their_counts, 1 if shift == 1 else 2):
+            pair = np.stack(pair)
+            if shift == -1:
+                pair = pair[:, pair[0] < pair[1]]
+            for some in np.array_split(pair, pair.shape[1] * letters.shape[1] // 50_000_000 + 1, axis=1):
+                found.append(some[:, one_edit(theirs[some[0]], letters[some[1]])])
+        query, point = np.concatenate(found, axis=1)
+        pairs.append(np.stack([guests[query], home[point]]))
+    one, other = np.concatenate(pairs, axis=1)
+    one, other = np.r_[one, other], np.r_[other, one]
+    place = np.argsort(np.argsort(words))
+    order = np.lexsort([place[other], -n[other], one])
+    word, first, n_near = np.unique(one[order], return_index=True, return_counts=True)
+    form = other[order][first]
+    return pd.DataFrame({"word": words[word], "n_near": n_near, "form": words[form], "form_n": n[form]})
 
 
 def dealt(words: DataFrame) -> DataFrame:
