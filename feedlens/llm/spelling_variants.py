@@ -21,7 +21,6 @@ from .tables import sampled, stored
 
 #: A word is a run of these characters, after A-Z is lower-cased.
 LETTERS = "A-Za-zÀ-ÿ"
-LOWER = {c: c + 32 for c in range(65, 91)}
 #: Letters are counted in so many classes: a to z, and the others by their code.
 CLASSES = 32
 #: Words of one length that a task searches together, about, and words that at most are looked at to divide them.
@@ -36,21 +35,15 @@ def word_counts(texts: DataFrame, shortest: int, fewest: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            lowered: Counter[str] = Counter()
-            for spelling, n in seen.items():
-                lowered[spelling.translate(LOWER)] += n
-            seen.clear()
-            return pa.RecordBatch.from_pydict({"word": [*lowered], "n": [*lowered.values()]})
-
         for batch in batches:
             for text in batch["text"]:
                 if text.is_valid:
-                    seen.update(word.findall(text.as_py()))
-                if len(seen) > 200_000:
-                    yield counted()
-        yield counted()
+                    # bytes are lower-cased in ASCII only
+                    seen.update(word.findall(text.as_py().encode().lower().decode()))
+                if len(seen) > 400_000:
+                    yield pa.RecordBatch.from_pydict({"word": [*seen], "n": [*seen.values()]})
+                    seen.clear()
+        yield pa.RecordBatch.from_pydict({"word": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
     counts = texts.select("text").mapInArrow(count, "word string, n bigint")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
