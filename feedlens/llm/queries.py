@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.workspace import new_folder
 from . import (curve_shards, decontamination, language_id, near_duplicates, piece_encoding, quality_model,
-               token_counts, toxic_spans)
+               token_alignment, token_counts, toxic_spans)
 from .tables import stored
 
 
@@ -88,3 +88,14 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     counts = token_counts.cached_counts(table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                         new_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the byte-level and SentencePiece tokens of every document line up, and how common its links are."""
+    rows = token_alignment.alignments(table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), *(c if c != "groups" else digest for c in rows.columns)),
+                  "token-alignments")
+    return token_alignment.link_support(rows, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
