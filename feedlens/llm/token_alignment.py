@@ -22,8 +22,12 @@ from .tables import portions, small, stored
 
 #: A single space between two words, where tokens of both kinds begin.
 GAP = re.compile(r"(?=(?<=\S) \S)")
+#: A word that meets others only at gaps.
+APART = re.compile(r"(?s) \S(.*\S)?")
 #: Groups with more links than this are counted by their distinct tokens.
 LARGE = 4096
+#: Ids are packed into so many bits.
+BITS = 21
 #: Most pairs that are broadcast; any other is in less than this share of all documents' pairs.
 FREQUENT = 1_000_000
 SCHEMA = ("doc_id {}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -76,9 +80,9 @@ def byte_level() -> dict[str, int]:
 
 
 class TokenPairs:
-    """Both tokenizers, with the bytes of their tokens and the ids of words met before."""
+    """Both tokenizers, and how their tokens line up in words met before."""
 
-    def __init__(self, byte_file: str, piece_file: str, remembered: int = 400_000):
+    def __init__(self, byte_file: str, piece_file: str, remembered: int = 1_000_000):
         import sentencepiece
         import tokenizers
 
@@ -87,64 +91,91 @@ class TokenPairs:
         self.bytes.no_padding()
         self.bytes.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        byte_of, spelled = byte_level(), {}
-        for token, i in self.bytes.get_vocab().items():
-            spelled[i] = bytes(map(byte_of.__getitem__, token)) if byte_of.keys() >= set(token) else token.encode()
-        pieces = map(self.pieces.id_to_piece, range(self.pieces.vocab_size()))
-        self.spelled = ([spelled.get(i, b"") for i in range(max(spelled) + 1)],
-                        [bytes([int(p[1:-1], 16)]) if self.pieces.is_byte(i) else p.replace(SPACE, " ").encode()
-                         for i, p in enumerate(pieces)])
-        self.lengths = tuple(np.array([*map(len, names)]) for names in self.spelled)
-        self.names = [*map(str, range(max(map(len, self.spelled))))]
+        byte_of, tokens = byte_level(), {i: token for token, i in self.bytes.get_vocab().items()}
+        pieces = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
+        spelled = ([bytes(byte_of.get(c, 0) for c in tokens.get(i, "")) for i in range(max(tokens) + 1)],
+                   [bytes([int(p[1:-1], 16)]) if self.pieces.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)])
+        self.spelling = [np.frombuffer(b"".join(names), np.uint8) for names in spelled]
+        self.lengths = [np.array([*map(len, names)]) for names in spelled]
         # a piece with a space after another character could reach over a gap
-        self.whole = any(SPACE in self.pieces.id_to_piece(i).lstrip(SPACE) for i in range(self.pieces.vocab_size()))
+        self.whole = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.remembered = remembered
         self.forget()
 
     def forget(self) -> None:
+        """Starts the memory of words anew: for each its place, and there its groups, links and numbers of both."""
         self.words: dict[str, int] = {}
-        self.pools = [np.empty(0, np.int64)] * 2
-        self.sizes = [np.empty(0, np.int64)] * 2
+        self.written: list[str] = []
+        self.numbers = np.empty((4, 0), np.int64)
+        self.pairs, self.distinct = np.empty((2, 0), np.int64), np.empty(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Encodes words, each with its leading space, which the pieces add on their own; keeps those of which both
-        kinds of tokens give the bytes back, and no tokens for the others."""
-        ids = ([self.bytes.encode(word, add_special_tokens=False).ids for word in words],
-               self.pieces.encode([word[1:] for word in words], num_threads=1))
-        for k, word in enumerate(words):
-            if any(b"".join(map(names.__getitem__, of[k])) != word.encode() for names, of in zip(self.spelled, ids)):
-                ids[0][k] = ids[1][k] = []
+        """Aligns the tokens of words, read as one text. Those that their tokens don't give back have none."""
+        text = "".join(words)
+        spelled = text.encode()
+        ids = [np.array(found, np.int64) for found in (self.bytes.encode(text, add_special_tokens=False).ids, self.pieces.encode(text[1:]))]
+        sizes = [lengths[found] for lengths, found in zip(self.lengths, ids)]
+        same = all(joined(spelling, np.cumsum(lengths)[found] - size, size).tobytes() == spelled
+                   for spelling, lengths, found, size in zip(self.spelling, self.lengths, ids, sizes))
+        if not same and len(words) > 1:
+            self.learn(words[:len(words) // 2])
+            self.learn(words[len(words) // 2:])
+            return
+        if not same:
+            ids = sizes = [np.empty(0, np.int64)] * 2
+        a, b = ids
+        ends = np.cumsum(sizes[0])
+        upto_a, upto_b = map(np.array, groups(ends.tolist(), np.cumsum(sizes[1]).tolist()))
+        one, other = ([*map(str, found.tolist())] for found in ids)
+        parts = [f"{one[i - 1]}|{other[j - 1]}" if i - h == 1 == j - k else f"{','.join(one[h:i])}|{','.join(other[k:j])}"
+                 for h, i, k, j in zip([0, *upto_a.tolist()], upto_a.tolist(), [0, *upto_b.tolist()], upto_b.tolist())]
+        # every word ends with a group
+        last = np.searchsorted(ends[upto_a.astype(int) - 1], np.cumsum([len(word.encode()) for word in words])) + 1 if same else np.zeros(1, int)
+        self.written += [";".join(parts[i:j]) for i, j in zip([0, *last.tolist()], last.tolist())]
+        x, y, group, times = linked(a, b, upto_a.astype(int), upto_b.astype(int))
+        of_word = np.searchsorted(last, group, "right")
+        key, where = np.unique(of_word << 2 * BITS | x << BITS | y, return_inverse=True)
+        per_word = [np.diff(np.append(0, upto)[last], prepend=0) for upto in (upto_a, upto_b)]
+        self.numbers = np.c_[self.numbers, [*per_word, np.diff(last, prepend=0), np.bincount(of_word, times, len(words))]].astype(np.int64)
+        self.pairs = np.c_[self.pairs, [key & (1 << 2 * BITS) - 1, np.bincount(where, times, len(key)).astype(np.int64)]]
+        self.distinct = np.r_[self.distinct, np.bincount(key >> 2 * BITS, minlength=len(words))]
         self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
-        for k in (0, 1):
-            self.pools[k] = np.concatenate([self.pools[k], np.fromiter(chain.from_iterable(ids[k]), np.int64)])
-            self.sizes[k] = np.concatenate([self.sizes[k], np.array([*map(len, ids[k])], np.int64)])
-        self.starts = [np.cumsum(sizes) - sizes for sizes in self.sizes]
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of both kinds for each text; none if one kind does not give the text back."""
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
+        """For each text how many tokens of both kinds, groups and links it has, its groups, and its packed links with
+        their numbers."""
         if len(self.words) > self.remembered:
             self.forget()
-        found = [[" " + text] if self.whole else GAP.split(" " + text) if text else [] for text in texts]
-        self.learn([*set(chain.from_iterable(found)).difference(self.words)])
+        found = [[" " + text] if text and self.whole else GAP.split(" " + text) if text else [] for text in texts]
+        new = [*set(chain.from_iterable(found)).difference(self.words)]
+        apart = [word for word in new if APART.fullmatch(word)] if not self.whole else []
+        for words in [apart[i:i + 10_000] for i in range(0, len(apart), 10_000)] + [[word] for word in set(new).difference(apart)]:
+            self.learn(words)
+        starts = np.cumsum(self.distinct) - self.distinct
         for words in found:
             at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-            both = [joined(self.pools[k], self.starts[k][at], self.sizes[k][at]) for k in (0, 1)]
-            yield tuple(both) if self.sizes[0][at].all() else (both[0][:0], both[1][:0])
+            if not self.numbers[0, at].all():
+                at = at[:0]
+            sizes = self.distinct[at]
+            keys, times = (joined(pool, starts[at], sizes) for pool in self.pairs)
+            key, where = np.unique(keys, return_inverse=True)
+            yield (self.numbers[:, at].sum(axis=1), ";".join(map(self.written.__getitem__, at.tolist())), key,
+                   np.bincount(where, times, len(key)).astype(np.int32))
 
 
-def linked(a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every pair of tokens in a common group, with how many times it is meant; a pair can come several times."""
+def linked(a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every pair of tokens in a common group, the group, and how many times it is meant; a pair can come several times."""
     many_a, many_b = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
     large = np.flatnonzero(many_a * many_b > LARGE)
     found = []
     for g in large:
         one, times = np.unique(a[upto_a[g] - many_a[g]:upto_a[g]], return_counts=True)
         other, more = np.unique(b[upto_b[g] - many_b[g]:upto_b[g]], return_counts=True)
-        found.append((np.repeat(one, len(other)), np.tile(other, len(one)), np.outer(times, more).ravel()))
+        found.append((np.repeat(one, len(other)), np.tile(other, len(one)), np.full(len(one) * len(other), g), np.outer(times, more).ravel()))
     of_a = many_b.copy()
     of_a[large] = 0
-    sizes = np.repeat(of_a, many_a)
-    found.append((np.repeat(a, sizes), joined(b, np.repeat(upto_b - many_b, many_a), sizes), np.ones(sizes.sum(), np.int64)))
+    sizes, group = np.repeat(of_a, many_a), np.repeat(np.arange(len(upto_a)), many_a)
+    found.append((np.repeat(a, sizes), joined(b, np.repeat(upto_b - many_b, many_a), sizes), np.repeat(group, sizes), np.ones(sizes.sum(), np.int64)))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -164,29 +195,17 @@ def alignments(documents: DataFrame, byte_file: str, piece_file: str) -> DataFra
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = token_pairs(byte_file, piece_file)
-        names = pairs.names
         for batch in batches:
             done = 0
-            for portion in portions((text.as_py() for text in batch["text"]), 300_000):
-                numbers, written, keys, times = [], [], [], []
-                for row, (a, b) in enumerate(pairs.encode(portion)):
-                    ends = [np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(pairs.lengths, (a, b))]
-                    upto_a, upto_b = groups(*ends)
-                    one, other = ([*map(names.__getitem__, ids.tolist())] for ids in (a, b))
-                    written.append(";".join([
-                        f"{one[i - 1]}|{other[j - 1]}" if i - h == 1 == j - k else f"{','.join(one[h:i])}|{','.join(other[k:j])}"
-                        for h, i, k, j in zip([0, *upto_a], upto_a, [0, *upto_b], upto_b)]))
-                    x, y, n = linked(a, b, np.array(upto_a, np.int64), np.array(upto_b, np.int64))
-                    key, where = np.unique(x << 32 | y, return_inverse=True)
-                    keys.append(key)
-                    times.append(np.bincount(where, n, len(key)).astype(np.int32))
-                    numbers.append((len(a), len(b), len(upto_a), n.sum()))
+            for portion in portions((text.as_py() for text in batch["text"]), 1_000_000):
+                numbers, written, keys, times = zip(*pairs.align(portion))
                 key = np.concatenate(keys)
-                pair = pa.StructArray.from_arrays([pa.array((key >> 32).astype(np.int32)), pa.array(key.astype(np.int32)),
+                pair = pa.StructArray.from_arrays([pa.array((key >> BITS).astype(np.int32)),
+                                                   pa.array((key & (1 << BITS) - 1).astype(np.int32)),
                                                    pa.array(np.concatenate(times))], ["a", "b", "times"])
                 sizes = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(done, len(portion)), *map(pa.array, np.array(numbers, np.int64).T.copy()),
+                    [batch["doc_id"].slice(done, len(portion)), *map(pa.array, np.array(numbers).T.copy()),
                      pa.array(written, pa.string()), pa.ListArray.from_arrays(sizes, pair)],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
                 done += len(portion)

@@ -82,7 +82,7 @@ def test_large_groups_are_counted_by_distinct_tokens(monkeypatch):
 
     def counted():
         found = Counter()
-        for x, y, n in zip(*ta.linked(a, b, *upto)):
+        for x, y, _, n in zip(*ta.linked(a, b, *upto)):
             found[int(x), int(y)] += int(n)
         return found
 
