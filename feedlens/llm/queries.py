@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.workspace import new_folder
 from . import (curve_shards, decontamination, language_id, near_duplicates, piece_encoding, quality_model,
-               token_alignment, token_counts, toxic_spans)
+               repeated_passages, token_alignment, token_counts, toxic_spans)
 from .tables import stored
 
 
@@ -99,3 +99,10 @@ def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
                   "token-alignments")
     return token_alignment.link_support(rows, "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document repeats a string of 100 bytes of earlier text, and a digest of the rest."""
+    return repeated_passages.without_repeats(table(spark, tables, "documents"), 100).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
