@@ -14,6 +14,7 @@ orders what it has read; what is left is dealt out by hash in packed columns, 30
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from .tables import small, stored
 
 #: A trigger is the least hash of ``TRIGGER`` bytes among so many neighbours, a power of two.
 NEIGHBOURS, TRIGGER = 64, 12
-#: Bytes that a task parses together, and bytes of the corpus whose phrases it orders together.
-PORTION, SHARE = 2_000_000, 32_000_000
+#: Bytes that a task parses together, and most bytes of the corpus whose phrases it orders together.
+PORTION, SHARE = 2_000_000, 128_000_000
 #: A trigger with more different phrases in a task is known to need a closer look; two of them tell the other tasks.
 MANY = 8
 LATER, OPEN = 1, 2
@@ -42,25 +43,34 @@ def merged(several: list[Entries]) -> Entries:
     return {name: np.concatenate([np.empty(0, kind), *(e[name] for e in several)]) for name, kind in COLUMNS.items()}
 
 
+@lru_cache(maxsize=2)
+def powers(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random number for each byte, and the powers of a random odd base and of its inverse."""
+    rng = np.random.default_rng(seed)
+    letters, base = rng.integers(1 << 63, size=256, dtype=np.uint64), int(rng.integers(1 << 62)) * 2 + 1
+    up, down = (np.append(np.uint64(1), np.cumprod(np.full(size, x, np.uint64))) for x in (base, pow(base, -1, 1 << 64)))
+    return letters, up, down
+
+
 class Hashes:
     """Hashes of any strings of a text, from sums over its prefixes."""
 
     def __init__(self, text: np.ndarray, seed: int):
-        rng = np.random.default_rng(seed)
-        letters = rng.integers(1 << 63, size=256, dtype=np.uint64)
-        base = int(rng.integers(1 << 62)) * 2 + 1
-        powers = np.full(len(text) + 1, base, np.uint64)
-        powers[0] = 1
-        self.sums = np.append(np.uint64(0), np.cumsum(letters[text] * np.cumprod(powers)[:-1]))
-        powers[1:] = pow(base, -1, 1 << 64)
-        self.back = np.cumprod(powers)
+        letters, up, self.down = powers(seed, max(2 * PORTION, 1 << len(text).bit_length()))
+        self.sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(letters[text] * up[:len(text)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        h = (self.sums[start + size] - self.sums[start]) * self.back[start]
+        h = (self.sums[start + size] - self.sums[start]) * self.down[start]
         h ^= h >> np.uint64(32)
         h *= np.uint64(0xD6E8FEB86659FD93)
         return h ^ h >> np.uint64(32)
 
+    def rolled(self, size: int) -> np.ndarray:
+        """32 bits of hash for the string of ``size`` bytes at every place."""
+        h = (self.sums[size:] - self.sums[:-size]) * self.down[:len(self.sums) - size]
+        return (h ^ h >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
+
 
 def phrases(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(k1, k2, at, n): the phrases of texts that stand one after another up to ``ends``.
@@ -68,21 +78,24 @@ def phrases(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     The strings of ``length`` bytes that begin at the ``n`` places from ``at`` have the same first trigger. k1 is the
     hash of what they all share after it, k2 of all their bytes.
     """
+    if len(text) < length:
+        return (np.empty(0, np.int64),) * 4
     first, second = Hashes(text, 1), Hashes(text, 2)
-    starts = np.arange(max(len(text) - TRIGGER + 1, 0))
-    # the hash's upper half with the place, so the first of equals is the least
-    least = first.of(starts, TRIGGER) >> np.uint64(32) << np.uint64(32) | starts.astype(np.uint64)
+    # the place stands behind the hash, so the first of equals is the least
+    least = first.rolled(TRIGGER) << np.uint64(32)
+    least |= np.arange(len(least), dtype=np.uint64)
     width = 1
     while width < NEIGHBOURS:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    trigger = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    begins = np.append(0, ends[:-1])
-    usable = np.maximum(ends - begins - length + 1, 0)
-    at = np.repeat(begins - np.cumsum(usable) + usable, usable) + np.arange(usable.sum())
-    trigger = trigger[at]
-    new = np.flatnonzero(np.r_[True, (trigger[1:] != trigger[:-1]) | (np.diff(at) != 1)][:len(at)])
-    at, trigger, n = at[new], trigger[new], np.diff(np.append(new, len(at)))
+    new = np.zeros(len(text) + 1, bool)
+    new[1:len(least)] = least[1:] != least[:-1]
+    new[ends] = new[0] = True
+    at = np.flatnonzero(new[:len(least)])
+    piece = np.searchsorted(ends, at, "right")
+    n = np.minimum(np.append(at[1:], len(text)), np.append(ends, 0)[piece] - length + 1) - at
+    at, n = at[n > 0], n[n > 0]
+    trigger = (least[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     return first.of(trigger, length - NEIGHBOURS + 1), second.of(at, n + length - 1), at, n
 
 
@@ -110,6 +123,14 @@ def ordered(entries: Entries) -> tuple[Entries, np.ndarray, np.ndarray]:
     return e, later, np.bincount(group, string)[group] if size else first
 
 
+def merged_runs(at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the runs that the ``n`` bytes from each ``at`` cover together."""
+    order = np.argsort(at)
+    start, end = at[order].astype(int), np.maximum.accumulate((at + n)[order].astype(int))
+    apart = np.r_[True, start[1:] > end[:-1]]
+    return start[apart], end[np.r_[apart[1:], True]]
+
+
 def rows(entries: Entries, kind: int) -> pa.RecordBatch:
     """One row (doc, part, kind, at, n) for each document of the entries, with lists of places."""
     e = picked(entries, np.lexsort([entries["at"], entries["part"], entries["doc"]]))
@@ -177,7 +198,7 @@ def resolved(texts: DataFrame, parse: Callable, buckets: int) -> DataFrame:
         yield rows(picked(e, ~later & (different > 1)), OPEN)
 
     columns = ", ".join(f"{c} binary" for c in COLUMNS)
-    return (texts.mapInArrow(ask, f"bucket int, kind int, {columns}").repartition(buckets, "bucket")
+    return (texts.mapInArrow(ask, f"bucket int, kind int, {columns}").repartitionById(buckets, F.col("bucket"))
             .mapInArrow(answer, "doc bigint, part bigint, kind int, at array<int>, n array<int>"))
 
 
@@ -218,7 +239,8 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text).alias("part"),
                              text.cast("binary").alias("text"))
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE + 1
+    buckets = max((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE + 1,
+                  int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key = ["doc", "part"]
 
     def places(found: DataFrame, kind: int) -> DataFrame:
@@ -232,20 +254,25 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, at, n in zip(*batch.columns):
-                text, spans = text.as_buffer(), np.empty((0, 2), int)
+            done, size, starts, stops, counts, kept = 0, 0, [], [], [], []
+            for row, (text, at, n) in enumerate(zip(*batch.columns[1:]), 1):
+                text, start, end = text.as_buffer(), np.empty(0, int), np.empty(0, int)
                 if at.is_valid:
-                    at, n = at.values.to_numpy(), n.values.to_numpy()
-                    order = np.argsort(at)
-                    start, end = at[order].astype(int), np.maximum.accumulate((at + n)[order].astype(int) + length - 1)
-                    apart = np.r_[True, start[1:] > end[:-1]]
-                    spans = np.stack([start[apart], end[np.r_[apart[1:], True]]], axis=1)
-                edges = [0, *spans.ravel().tolist(), len(text)]
-                kept = b"".join(memoryview(text)[i:j] for i, j in zip(edges[::2], edges[1::2]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()], pa.int64()), pa.array([len(text)], pa.int64()),
-                     pa.array([[{"start": i, "end": j} for i, j in spans.tolist()]], pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
-                     pa.array([kept], pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
+                    start, end = merged_runs(at.values.to_numpy(), n.values.to_numpy() + length - 1)
+                whole = memoryview(text)
+                kept.append(b"".join(whole[i:j] for i, j in zip([0, *end.tolist()], [*start.tolist(), len(text)])))
+                starts.append(start)
+                stops.append(end)
+                counts.append((len(text), len(start)))
+                size += len(text)
+                if size >= PORTION or row == batch.num_rows:
+                    sizes, runs = np.array(counts).T
+                    spans = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (starts, stops)], ["start", "end"])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc_id"].slice(done, row - done), pa.array(sizes.astype(np.int64)),
+                         pa.ListArray.from_arrays(np.append(0, np.cumsum(runs)).astype(np.int32), spans), pa.array(kept, pa.binary())],
+                        ["doc_id", "n_bytes", "spans", "kept"])
+                    done, size, starts, stops, counts, kept = row, 0, [], [], [], []
 
     return (texts.join(later, key, "left").select("doc_id", "text", "at", "n")
             .mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"))
