@@ -8,7 +8,7 @@ triggers are followed or preceded by different bytes, at the ends of repeated pa
 ordered one by one.
 
 Order is by two 64-bit hashes instead of the alphabet, as only equal strings need to be neighbours. A task first
-orders what it has read; what is left is dealt out by hash in packed columns, 30 to 40 bytes a phrase.
+orders what it has read; what is left is dealt out by hash in packed columns, about 20 bytes a phrase.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from .tables import small, stored
 
 #: A trigger is the least hash of ``TRIGGER`` bytes among so many neighbours, a power of two.
 NEIGHBOURS, TRIGGER = 64, 12
-#: Bytes that a task parses together, and most bytes of the corpus whose phrases it orders together.
-PORTION, SHARE = 2_000_000, 128_000_000
+#: Bytes that a task parses together, entries that it orders before it sends them, and most bytes of the corpus whose
+#: phrases meet in one task.
+PORTION, WAITING, SHARE = 2_000_000, 500_000, 128_000_000
 #: A trigger with more different phrases in a task is known to need a closer look; two of them tell the other tasks.
 MANY = 8
 LATER, OPEN = 1, 2
@@ -123,83 +124,105 @@ def ordered(entries: Entries) -> tuple[Entries, np.ndarray, np.ndarray]:
     return e, later, np.bincount(group, string)[group] if size else first
 
 
-def merged_runs(at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def covered(at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the runs that the ``n`` bytes from each ``at`` cover together."""
     order = np.argsort(at)
     start, end = at[order].astype(int), np.maximum.accumulate((at + n)[order].astype(int))
-    apart = np.r_[True, start[1:] > end[:-1]]
-    return start[apart], end[np.r_[apart[1:], True]]
+    apart = np.r_[True, start[1:] > end[:-1]][:len(at)]
+    return start[apart], end[np.r_[apart[1:], True][:len(at)]]
 
 
-def rows(entries: Entries, kind: int) -> pa.RecordBatch:
-    """One row (doc, part, kind, at, n) for each document of the entries, with lists of places."""
-    e = picked(entries, np.lexsort([entries["at"], entries["part"], entries["doc"]]))
-    new = np.flatnonzero(np.r_[True, (e["doc"][1:] != e["doc"][:-1]) | (e["part"][1:] != e["part"][:-1])][:len(e["at"])])
-    offsets = pa.array(np.append(new, len(e["at"])).astype(np.int32))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(e["doc"][new]), pa.array(e["part"][new]), pa.array(np.full(len(new), kind, np.int32)),
-         *(pa.ListArray.from_arrays(offsets, pa.array(e[c])) for c in ("at", "n"))], ["doc", "part", "kind", "at", "n"])
+def runs(entries: Entries) -> Entries:
+    """The places of the entries as runs without gaps, document by document, and without hashes."""
+    e = picked(entries, np.lexsort([entries[c] for c in ("at", "part", "doc")]))
+    # every document gets a range of numbers of its own
+    own = np.cumsum(np.r_[False, (e["doc"][1:] != e["doc"][:-1]) | (e["part"][1:] != e["part"][:-1])][:len(e["at"])]) << 32
+    start, end = covered(own + e["at"], e["n"])
+    first = np.searchsorted(own + e["at"], start)
+    return picked(e, first) | {"n": (end - start).astype(np.int32), "k1": np.zeros(len(first), np.uint64), "k2": np.zeros(len(first), np.uint64)}
+
+
+def packed(entries: Entries, kind: int, bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The entries as one row of packed columns for each bucket."""
+    order = np.argsort(bucket, kind="stable")
+    for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
+        numbers = {name: pa.array([value], pa.int32()) for name, value in (("bucket", bucket[some[0]]), ("kind", kind))}
+        yield pa.RecordBatch.from_pydict(numbers | {c: [column[some].tobytes()] for c, column in entries.items()})
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> dict[int, Entries]:
+    """All entries of a task by their kind."""
+    found: dict[int, list[Entries]] = {0: [], LATER: [], OPEN: []}
+    for batch in batches:
+        for kind, *columns in zip(batch["kind"], *(batch[c] for c in COLUMNS)):
+            found[kind.as_py()].append({c: np.frombuffer(x.as_py(), k) for (c, k), x in zip(COLUMNS.items(), columns)})
+    return {kind: merged(entries) for kind, entries in found.items()}
 
 
 def resolved(texts: DataFrame, parse: Callable, buckets: int) -> DataFrame:
     """(doc, part, kind, at, n): where ``texts`` repeat earlier text (kind LATER), and where strings must be compared one
-    by one (OPEN). ``parse`` makes (k1, k2, at, n) of joined texts; see ``phrases``."""
-    def packed(entries: Entries, bucket: int, kind: int) -> pa.RecordBatch:
-        numbers = {name: pa.array([value], pa.int32()) for name, value in (("bucket", bucket), ("kind", kind))}
-        return pa.RecordBatch.from_pydict(numbers | {c: [entries[c].tobytes()] for c in COLUMNS})
+    by one (OPEN), as lists of places for each document. ``parse`` makes (k1, k2, at, n) of joined texts; see ``phrases``.
+
+    Entries are dealt out by k1, and what is found about them once more by document.
+    """
+    def parsed(pieces: list[tuple]) -> Entries:
+        docs, parts, bases, texts, *_ = zip(*pieces)
+        ends = np.cumsum([*map(len, texts)])
+        k1, k2, at, n = parse(np.frombuffer(b"".join(texts), np.uint8), ends, pieces)
+        piece = np.searchsorted(ends, at, "right")
+        found = k1, k2, np.array(docs)[piece], np.array(parts)[piece], at - np.append(0, ends)[piece] + np.array(bases)[piece], n
+        return {c: column.astype(kind) for (c, kind), column in zip(COLUMNS.items(), found)}
+
+    def asked(several: list[Entries]) -> Iterator[pa.RecordBatch]:
+        e, later, different = ordered(merged(several))
+        many, size = different > MANY, len(later)
+        starts = np.flatnonzero(np.r_[True, e["k1"][1:] != e["k1"][:-1]][:size])
+        # the first and the last entry of a trigger differ in k2 if any do
+        tells = np.zeros(size, bool)
+        tells[starts] = tells[np.append(starts[1:], size)[:len(starts)] - 1] = True
+        for kind, which in ((LATER, later), (OPEN, many & ~later)):
+            known = runs(picked(e, which))
+            yield from packed(known, kind, np.full(len(known["at"]), e["k1"][0] % buckets if size else 0, int))
+        e = picked(e, np.where(many, tells, ~later))
+        e = picked(e, np.lexsort([e[c] for c in ("at", "part", "doc")]))
+        yield from packed(e, 0, (e["k1"] % buckets).astype(int))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def asked(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
-            docs, parts, bases, texts, *_ = zip(*pieces)
-            ends = np.cumsum([*map(len, texts)])
-            k1, k2, at, n = parse(np.frombuffer(b"".join(texts), np.uint8), ends, pieces)
-            piece = np.searchsorted(ends, at, "right")
-            found = {"k1": k1, "k2": k2, "doc": np.array(docs)[piece], "part": np.array(parts)[piece],
-                     "at": at - np.append(0, ends)[piece] + np.array(bases)[piece], "n": n}
-            e, later, different = ordered({c: found[c].astype(kind) for c, kind in COLUMNS.items()})
-            many, rank = (different > MANY) & ~later, np.arange(len(later))
-            starts = np.flatnonzero(np.r_[True, e["k1"][1:] != e["k1"][:-1]][:len(later)])
-            # the first and the last entry of a trigger differ in k2 if any do
-            tells = np.isin(rank, np.r_[starts, np.append(starts[1:], len(later))[:len(starts)] - 1])
-            for kind, which in ((LATER, later), (OPEN, many)):
-                if which.any():
-                    yield packed(picked(e, which), int(e["k1"][0] % buckets), kind)
-            e = picked(e, ~later & ~many | many & tells | later & tells & (different > MANY))
-            bucket = (e["k1"] % buckets).astype(int)
-            by_bucket = np.lexsort([e["at"], e["part"], e["doc"], bucket])
-            for some in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
-                if len(some):
-                    yield packed(picked(e, some), int(bucket[some[0]]), 0)
-
-        waiting, size = [], 0
+        pieces, size, waiting = [], 0, []
         for batch in batches:
             for doc, part, text, *spans in zip(*batch.columns):
                 text, spans = text.as_py(), [span.values.to_numpy() for span in spans]
                 for base in range(0, len(text), PORTION):
-                    waiting.append((doc.as_py(), part.as_py(), base, text[base:base + PORTION + parse.length - 1], *spans))
-                    size += len(waiting[-1][3])
+                    pieces.append((doc.as_py(), part.as_py(), base, text[base:base + PORTION + parse.length - 1], *spans))
+                    size += len(pieces[-1][3])
                     if size >= PORTION:
+                        waiting.append(parsed(pieces))
+                        pieces, size = [], 0
+                    if sum(len(e["at"]) for e in waiting) >= WAITING:
                         yield from asked(waiting)
-                        waiting, size = [], 0
-        if waiting:
-            yield from asked(waiting)
+                        waiting = []
+        yield from asked(waiting + [parsed(pieces)] if pieces else waiting)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = []
-        for batch in batches:
-            for kind, *columns in zip(batch["kind"], *(batch[c] for c in COLUMNS)):
-                e = {c: np.frombuffer(x.as_py(), k) for (c, k), x in zip(COLUMNS.items(), columns)}
-                if kind.as_py():
-                    yield rows(e, kind.as_py())
-                else:
-                    entries.append(e)
-        e, later, different = ordered(merged(entries))
-        yield rows(picked(e, later), LATER)
-        yield rows(picked(e, ~later & (different > 1)), OPEN)
-
-    columns = ", ".join(f"{c} binary" for c in COLUMNS)
-    return (texts.mapInArrow(ask, f"bucket int, kind int, {columns}").repartitionById(buckets, F.col("bucket"))
-            .mapInArrow(answer, "doc bigint, part bigint, kind int, at array<int>, n array<int>"))
+        found = unpacked(batches)
+        e, later, different = ordered(found.pop(0))
+        for kind, which in ((LATER, later), (OPEN, ~later & (different > 1))):
+            known = runs(merged([found[kind], picked(e, which)]))
+            yield from packed(known, kind, ((known["doc"] ^ known["part"]) % buckets).astype(int))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, entries in unpacked(batches).items():
+            e = runs(entries)
+            new = np.flatnonzero(np.r_[True, (e["doc"][1:] != e["doc"][:-1]) | (e["part"][1:] != e["part"][:-1])][:len(e["at"])])
+            offsets = pa.array(np.append(new, len(e["at"])).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(e["doc"][new]), pa.array(e["part"][new]), pa.array(np.full(len(new), kind, np.int32)),
+                 *(pa.ListArray.from_arrays(offsets, pa.array(e[c])) for c in ("at", "n"))], ["doc", "part", "kind", "at", "n"])
+
+    message = "bucket int, kind int, " + ", ".join(f"{c} binary" for c in COLUMNS)
+    return (texts.mapInArrow(ask, message).repartitionById(buckets, F.col("bucket"))
+            .mapInArrow(answer, message).repartitionById(buckets, F.col("bucket"))
+            .mapInArrow(gather, "doc bigint, part bigint, kind int, at array<int>, n array<int>"))
 
 
 class WholeTexts:
@@ -258,7 +281,7 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             for row, (text, at, n) in enumerate(zip(*batch.columns[1:]), 1):
                 text, start, end = text.as_buffer(), np.empty(0, int), np.empty(0, int)
                 if at.is_valid:
-                    start, end = merged_runs(at.values.to_numpy(), n.values.to_numpy() + length - 1)
+                    start, end = covered(at.values.to_numpy(), n.values.to_numpy() + length - 1)
                 whole = memoryview(text)
                 kept.append(b"".join(whole[i:j] for i, j in zip([0, *end.tolist()], [*start.tolist(), len(text)])))
                 starts.append(start)

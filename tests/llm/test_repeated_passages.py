@@ -44,7 +44,7 @@ def corpus(rng):
 
 @pytest.mark.parametrize("portion, share, many", [(2_000_000, 32_000_000, 8), (700, 3000, 1), (5000, 2000, 100)])
 def test_repeats_equal_looking_up_every_string(spark, monkeypatch, portion, share, many):
-    for name, value in (("PORTION", portion), ("SHARE", share), ("MANY", many)):
+    for name, value in (("PORTION", portion), ("SHARE", share), ("MANY", many), ("WAITING", share // 64)):
         monkeypatch.setattr(rp, name, value)
     documents = corpus(random.Random(portion))
     assert found(spark, documents) == plain_repeats(documents, 100)
