@@ -1,17 +1,22 @@
 """Readers for the feed and message logs and the tables the jobs keep.
 
 Every reader applies a declared schema. A stored column that is missing, or whose type cannot
-be widened losslessly to the declared one, raises ``SchemaMismatch`` before any data is read.
+be widened losslessly to the declared one, raises ``SchemaMismatch`` before any data is read; so
+does a part file that lacks a column which always has values. For columns that may be null, and for
+files that reach a stream later, the job that reads such a file fails instead.
 Values are never changed: rows, repeats and nulls pass through as stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .schemas import FEED_SCHEMA, HISTORY_SCHEMA, MESSAGE_ALIASES, MESSAGE_SCHEMA, SLICE_SCHEMA
+from .schemas import FEED_SCHEMA, HISTORY_SCHEMA, MAY_BE_NULL, MESSAGE_ALIASES, MESSAGE_SCHEMA, SLICE_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -57,6 +62,57 @@ def conform(df: DataFrame, schema: T.StructType, aliases: dict | None = None) ->
     return df.select(*cols)
 
 
+#: What a column is read as in a part file that lacks it, by stored type. No table holds these values.
+_ABSENT = {
+    "string": "'<no such column>'", "timestamp": "TIMESTAMP'0001-01-01 00:00:00'", "date": "DATE'0001-01-01'",
+    "bigint": "-9223372036854775808L", "int": "-2147483648", "smallint": "-32768S", "tinyint": "-128Y",
+    "double": "-1.7976931348623157E308D", "float": "-3.4E38F",
+}
+
+
+def _marking_absent(stored: T.StructType, names: set[str]) -> T.StructType:
+    """The stored schema, under which files without one of the columns ``names`` read as its absent value."""
+    return T.StructType([
+        T.StructField(f.name, f.dataType, f.nullable, {k: _ABSENT[f.dataType.simpleString()] for k in ("EXISTS_DEFAULT", "CURRENT_DEFAULT")})
+        if f.name in names and f.dataType.simpleString() in _ABSENT else f for f in stored.fields])
+
+
+def _is_absent(field: T.StructField) -> Column:
+    return F.col(f"`{field.name}`") == F.expr(_ABSENT[field.dataType.simpleString()])
+
+
+def _failing_if_absent(df: DataFrame, names: set[str]) -> DataFrame:
+    """``df``, whose columns ``names`` were read with marks, such that reading a mark fails."""
+    fields = [f for f in df.schema.fields if f.name in names and f.dataType.simpleString() in _ABSENT]
+    return df.withColumns({f.name: F.when(_is_absent(f), F.raise_error(F.lit(f"a file lacks the column {f.name}")))
+                           .otherwise(F.col(f"`{f.name}`")) for f in fields})
+
+
+def _read_parts(spark: SparkSession, path: str, schema: T.StructType, aliases: dict | None) -> DataFrame:
+    """A table of several parquet files, each of which must have the declared columns.
+
+    Columns that always have values are checked at once: a file that has them is skipped by the null counts of its
+    footer, so the executors read footers only. The others are checked as they are read.
+    """
+    stored = spark.read.parquet(path).schema
+    conform(spark.createDataFrame([], stored), schema, aliases)
+    declared = {*schema.fieldNames(), *(name for names in (aliases or {}).values() for name in names)}
+    full = declared & {*stored.fieldNames()} - MAY_BE_NULL
+    marked = spark.read.schema(_marking_absent(stored, full)).parquet(path)
+    absent = {f.name: _is_absent(f) for f in stored.fields if f.name in full and f.dataType.simpleString() in _ABSENT}
+    try:
+        found = (marked.where(reduce(Column.__or__, (F.col(f"`{name}`").isNull() | is_absent for name, is_absent in absent.items())))
+                 .where(reduce(Column.__or__, (F.coalesce(is_absent, F.lit(False)) for is_absent in absent.values())))
+                 .select(F.col("_metadata.file_path").alias("path"),
+                         F.array_compact(F.array(*(F.when(is_absent, name) for name, is_absent in absent.items()))).alias("names")).first())
+    except PySparkException as error:
+        raise SchemaMismatch(f"a file of {path} has other column types: {error}") from error
+    if found:
+        raise SchemaMismatch(f"missing column {found.names[0]!r} in {found.path}")
+    optional = declared & MAY_BE_NULL
+    return conform(_failing_if_absent(spark.read.schema(_marking_absent(stored, optional)).parquet(path), optional), schema, aliases)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                aliases: dict | None = None) -> DataFrame:
     """Read a stored table and conform it to ``schema``.
@@ -65,7 +121,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     (csv, json) are read with the declared schema directly, never inferred.
     """
     if fmt in ("parquet", "orc"):
-        return conform(spark.read.format(fmt).load(path), schema, aliases)
+        table = spark.read.format(fmt).load(path)
+        if fmt == "parquet" and len(table.inputFiles()) > 1:
+            return _read_parts(spark, path, schema, aliases)
+        return conform(table, schema, aliases)
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("mode", "FAILFAST")
@@ -103,13 +162,14 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  aliases: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a parquet table as a stream of newly arriving files, under the declared schema.
 
-    The stored schema is checked once up front. A path naming a single file is watched through
-    its folder with a file-name filter.
+    The stored schema is checked once up front, and the stream fails at a later file that lacks a column. A path
+    naming a single file is watched through its folder with a file-name filter.
     """
     stored = spark.read.parquet(path).schema
     probe = spark.createDataFrame([], stored)
     conform(probe, schema, aliases)
-    reader = spark.readStream.schema(stored)
+    names = {*stored.fieldNames()}
+    reader = spark.readStream.schema(_marking_absent(stored, names))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
@@ -117,7 +177,7 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
         df = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         df = reader.parquet(path)
-    return conform(df, schema, aliases)
+    return conform(_failing_if_absent(df, names), schema, aliases)
 
 
 def stream_feed(spark: SparkSession, path: str, **kw) -> DataFrame:

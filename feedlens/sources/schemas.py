@@ -58,3 +58,6 @@ ALERT_SCHEMA = T.StructType([
 
 # Alternative spellings of columns met in older exports of the logs.
 MESSAGE_ALIASES = {"receiver_id": ["reciever_id"]}
+
+# Columns that can be null in any row; all others of the stored tables always have values.
+MAY_BE_NULL = {"city", "os", "ctr"}
