@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import portions, small, stored
@@ -154,18 +154,29 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 def judged_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, keep) for every row of ``documents`` (doc_id, text, lang).
 
-    The model learns from all documents whose id is in ``trusted_ids`` (doc_id). The threshold of a language is
-    the ``quantile`` of its trusted texts' perplexities; a language without trusted texts, null included, takes
-    that of all. Without any trusted text every document is kept. ``documents`` is read several times, so pass a
-    stored table.
+    The model learns from the documents whose id is in ``trusted_ids`` (doc_id), but for a third of them, chosen by a
+    hash: a text is less surprising to a model that has learned from it, so only those left out show how surprising
+    good texts are. The threshold of a language is the ``quantile`` of their perplexities. Where they are too few for
+    it, it is their median times what the quantile of all languages is above the median. A language without any, null
+    included, takes the threshold of all. Without any trusted text every document is kept. ``documents`` is read
+    several times, so pass a stored table.
     """
-    ids = stored(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted-ids")
-    rated = stored(perplexities(documents, ids), "perplexities")
-    trusted = rated.join(small(ids), "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    overall = trusted.agg(limit.alias("overall"))
-    limits = trusted.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
-    return (rated.join(small(stored(limits, "language-limits")), "lang", "left").crossJoin(F.broadcast(overall))
-            .withColumn("threshold", F.coalesce("own", "overall"))
+    ids = stored(trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+                 .withColumn("left_out", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "trusted-ids")
+    rated = stored(perplexities(documents, ids.where("not left_out").select("doc_id")), "perplexities")
+    unseen = rated.join(small(ids.where("left_out").select("doc_id")), "doc_id", "left_semi")
+
+    def at(share: float, column: str = "perplexity") -> Column:
+        return F.percentile_approx(column, share, 10_000)
+
+    overall = unseen.agg(at(quantile).alias("overall"))
+    limits = stored(unseen.where("lang is not null").groupBy("lang")
+                    .agg(at(quantile).alias("own"), at(0.5).alias("median"), F.count("*").alias("texts")), "language-limits")
+    # one row for each language
+    spread = (unseen.join(F.broadcast(limits), "lang").withColumn("relative", F.col("perplexity") / F.col("median"))
+              .agg(at(quantile, "relative").alias("spread")))
+    own = F.when(F.col("texts") * (1 - quantile) >= 1, F.col("own")).otherwise(F.col("median") * F.col("spread"))
+    return (rated.join(F.broadcast(limits), "lang", "left").crossJoin(F.broadcast(overall)).crossJoin(F.broadcast(spread))
+            .withColumn("threshold", F.coalesce(own, "overall"))
             .select("doc_id", "lang", "perplexity", "threshold",
                     F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("keep")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,16 +13,21 @@ from .tables import stored
 
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
          "null": type(None)}
+HALF = re.compile("[\ud800-\udfff]")
 
 
-def faults(value, schema: dict, path: str = "$") -> list[str]:
+def faults(value, schema: dict | bool, path: str = "$") -> list[str]:
     """Where a value breaks a JSON schema of types, enums, ranges, properties and items."""
-    found, kind = [], schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return [f"{path}: not of type {kind}"]
+    if isinstance(schema, bool):
+        return [] if schema else [f"{path}: not allowed"]
+    kinds = schema.get("type", [])
+    kinds = kinds if isinstance(kinds, list) else [kinds]
+    found = [f"{path}: the schema has an unknown type {kind}" for kind in kinds if kind not in KINDS]
+    if kinds and not found and not any(isinstance(value, KINDS[kind]) and (kind == "boolean" or not isinstance(value, bool)) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{path}: not an allowed value")
-    if isinstance(value, (int, float)):
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
         if value < schema.get("minimum", value) or value > schema.get("maximum", value):
             found.append(f"{path}: out of range")
     if isinstance(value, dict):
@@ -37,9 +43,30 @@ def faults(value, schema: dict, path: str = "$") -> list[str]:
     return found
 
 
+def whole(text: str) -> str:
+    """The text with halves of surrogate pairs, which no UTF-8 text can hold, written as JSON escapes."""
+    return HALF.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys and no optional space, so equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return whole(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def checked(arguments: str | None, schema: str | None) -> tuple[object, list[str]]:
+    """The value of a call's arguments (the text itself if it is not JSON), and what is wrong with them."""
+    try:
+        value = json.loads(arguments or "{}")
+        written = canonical(value)
+    except (ValueError, RecursionError):
+        return arguments, ["arguments are not JSON"]
+    halves = ["arguments hold half a character"] if written != json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False) else []
+    if schema is None:
+        return value, ["unknown tool", *halves]
+    try:
+        return value, [whole(fault) for fault in faults(value, json.loads(schema))] + halves
+    except (ValueError, TypeError, AttributeError, RecursionError):
+        return value, ["the tool's schema is broken", *halves]
 
 
 def _written(rows: pd.DataFrame) -> pd.DataFrame:
@@ -52,11 +79,7 @@ def _written(rows: pd.DataFrame) -> pd.DataFrame:
             errors.append(["no call"])
             messages.append(canonical({"id": call_id, "result": result}))
             continue
-        try:
-            value = json.loads(arguments or "{}")
-            found = faults(value, json.loads(schema)) if schema else ["unknown tool"]
-        except ValueError:
-            value, found = arguments, ["arguments are not JSON"]
+        value, found = checked(arguments, schema)
         errors.append(found + ["no result"] * (not given))
         messages.append(canonical({"id": call_id, "name": name, "arguments": value, "result": result}))
     return pd.DataFrame({"errors": errors, "message": messages})
@@ -94,8 +117,8 @@ def call_depths(calls: DataFrame, prerequisites: DataFrame) -> DataFrame:
 
 
 def linked_calls(calls: DataFrame, prerequisites: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """(conv_id, turn, call_id, depth, errors, message), one row for every row of ``calls``, and one for each
-    conv_id and call_id that has results but no call.
+    """(conv_id, turn, call_id, depth, errors, message), one row for every row of ``calls``, one for each conv_id and
+    call_id that has results but no call, and one for every result without conv_id or call_id.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text); ``prerequisites`` conv_id, call_id and
     after (a call_id that must come first), any number for a call; ``results`` conv_id, turn, call_id and result;
@@ -103,7 +126,8 @@ def linked_calls(calls: DataFrame, prerequisites: DataFrame, results: DataFrame,
     stands behind those it needs. A call without id, result or known tool keeps its row and says so in errors. The
     message is the call with its result as canonical JSON; several results are a list in the order of their turns.
     """
-    given = (results.groupBy("conv_id", "call_id").agg(F.array_sort(F.collect_list(F.struct("turn", "result"))).alias("given"))
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    given = (results.where(named).groupBy("conv_id", "call_id").agg(F.array_sort(F.collect_list(F.struct("turn", "result"))).alias("given"))
              .select("conv_id", "call_id", F.col("given")[0]["turn"].alias("given_turn"), F.col("given.result").alias("results")))
     rules = schemas.groupBy("name").agg(F.min("schema").alias("schema"))
     joined = (calls.select("conv_id", "turn", "call_id", "name", "arguments", F.lit(True).alias("called"))
@@ -111,6 +135,8 @@ def linked_calls(calls: DataFrame, prerequisites: DataFrame, results: DataFrame,
               .withColumn("turn", F.when(F.col("called"), F.col("turn")).otherwise(F.col("given_turn")))
               .withColumn("called", F.coalesce("called", F.lit(False)))
               .join(call_depths(calls, prerequisites), ["conv_id", "call_id"], "left").join(rules, "name", "left"))
+    lost = results.where(~named).select("conv_id", "call_id", "turn", F.lit(False).alias("called"), F.array("result").alias("results"))
+    joined = joined.unionByName(lost, allowMissingColumns=True)
 
     @F.pandas_udf("errors array<string>, message string")
     def write(call_id: pd.Series, called: pd.Series, name: pd.Series, arguments: pd.Series, schema: pd.Series,

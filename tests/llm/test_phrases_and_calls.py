@@ -64,3 +64,32 @@ def test_calls_that_need_several_others(spark):
     edges = spark.createDataFrame([(1, c, a) for c, before in needs.items() for a in before], "conv_id bigint, call_id string, after string")
     assert {r.call_id: r.depth for r in tc.call_depths(calls, edges).collect()} == {
         "a": 0, "b": 1, "c": 2, "d": 1, "e": 3, "f": 4, "g": None, "h": None, "i": None, "j": 0}
+
+
+def test_odd_arguments_and_schemas_are_reported():
+    """Arguments and schemas are made up."""
+    def errors(arguments, schema):
+        return tc.checked(arguments, schema if schema is None else json.dumps(schema))[1]
+
+    either = {"properties": {"q": {"type": ["string", "null"]}}}
+    assert errors('{"q":null}', either) == errors('{"q":"x"}', either) == []
+    assert errors('{"q":1}', either) == ["$.q: not of type string or null"]
+    assert errors('{"q":true}', {"properties": {"q": {"type": ["integer", "boolean"]}}}) == []
+    assert errors("1", {"type": "money"}) == ["$: the schema has an unknown type money"]
+    for broken in ([1], "x", 5, {"properties": 3}, {"required": 1}, {"minimum": "a"}, {"type": [{}]}):
+        assert errors('{"a":1}' if broken != {"minimum": "a"} else "2", broken) == ["the tool's schema is broken"]
+    assert tc.checked("{}", "{")[1] == ["the tool's schema is broken"]
+    assert errors('{"q":"\\ud83d"}', {}) == ["arguments hold half a character"]
+    assert tc.canonical(json.loads('{"q":"\\ud83d \\ud83d\\ude00"}')) == '{"q":"\\ud83d \U0001F600"}'
+    assert errors("[" * 100_000, {}) == ["arguments are not JSON"]
+
+
+def test_results_without_ids_stay_separate(spark):
+    """Calls and results are made up."""
+    calls = spark.createDataFrame([(1, 1, "a", "find", '{"q":"\\ud83d"}', None)],
+                                  "conv_id bigint, turn bigint, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([(1, 2, None, "x"), (1, 2, None, "x"), (None, 3, "a", "y"), (1, 4, "a", "z")],
+                                    "conv_id bigint, turn bigint, call_id string, result string")
+    found = tc.linked_calls(calls, calls, results, spark.createDataFrame([("find", "{}")], "name string, schema string")).collect()
+    assert sorted(r.message for r in found) == ['{"arguments":{"q":"\\ud83d"},"id":"a","name":"find","result":"z"}', '{"id":"a","result":"y"}',
+                                                *['{"id":null,"result":"x"}'] * 2]

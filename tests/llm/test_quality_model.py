@@ -31,3 +31,11 @@ def test_probabilities_after_a_context_add_up_to_one(spark):
     counts = spark.createDataFrame([(units[0] << 16 | units[1], 3), (units[0] << 16 | units[2], 1)], "run bigint, n bigint")
     wanted = spark.range(1 << 16).selectExpr(f"{units[0] << 16} + id as run")
     assert sum(r.p for r in qm.probabilities(wanted, counts, 2).collect()) == pytest.approx(1)
+
+
+def test_good_texts_that_the_model_has_not_seen_are_kept(spark, sf001):
+    documents, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    trusted = labels.where("quality = 1 and doc_id % 2 = 0")
+    found = qm.judged_quality(documents, trusted).join(labels, "doc_id").where("quality = 0 or doc_id % 2 = 1")
+    kept = dict(found.selectExpr("quality", "cast(keep as int) as kept").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.96 and kept[0] < 0.2
