@@ -17,6 +17,7 @@ is the number of pairs a user sends on.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,12 @@ def compact_senders(messages: DataFrame) -> DataFrame:
             .agg(F.max(F.unix_micros("time")).alias("last_us")))
 
 
+def compact_messages(messages: DataFrame) -> DataFrame:
+    """Message pairs and sender tuples in one table, so that the log is read once for both."""
+    return (messages.groupBy(utc_date("time").alias("event_date"), "user_id", "receiver_id", *TUPLE)
+            .agg(F.count(F.lit(1)).alias("messages"), F.max(F.unix_micros("time")).alias("last_us")))
+
+
 def _in_days(df: DataFrame, start, end) -> DataFrame:
     cond = F.lit(True)
     if start is not None:
@@ -159,53 +166,29 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
 PROFILE_COLUMNS = ["user_id", "last_us", *TUPLE]
 
 
-def latest_profiles(feed: DataFrame, messages: DataFrame, end_exclusive=None, start=None) -> DataFrame:
-    """Per actor or sender: the tuple of the latest row with start <= time < end (equal times: the
-    smallest tuple, nulls first) and that row's time in microseconds (``last_us``)."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("time") >= F.lit(as_instant(start)))
-    if end_exclusive is not None:
-        cond = cond & (F.col("time") < F.lit(as_instant(end_exclusive)))
-    rows = (feed.where(cond).select("user_id", "time", *TUPLE)
-            .unionByName(messages.where(cond).select("user_id", "time", *TUPLE)))
-    return _pick_latest(rows.select("user_id", F.unix_micros("time").alias("last_us"), *TUPLE))
-
-
 def _pick_latest(profiles: DataFrame) -> DataFrame:
     return (profiles.groupBy("user_id")
             .agg(F.min(F.struct((-F.col("last_us")).alias("neg_us"), *TUPLE)).alias("p"))
             .select("user_id", (-F.col("p.neg_us")).alias("last_us"), *[F.col(f"p.{c}").alias(c) for c in TUPLE]))
 
 
-def merge_profiles(before: DataFrame, newer: DataFrame) -> DataFrame:
-    """Latest profile per user over two profile tables (e.g. yesterday's snapshot and today's rows)."""
-    return _pick_latest(before.select(*PROFILE_COLUMNS).unionByName(newer.select(*PROFILE_COLUMNS)))
-
-
-def user_daily_activity(feed: DataFrame, messages: DataFrame, day, profiles_before: DataFrame | None = None) -> DataFrame:
+def user_daily_activity(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
     """Per user active on ``day`` (feed row, sent or received message): latest profile as of the
     end of the day and the six measures, 0 where the user had none.
 
-    With ``profiles_before`` (the latest profiles as of the end of the previous day, see
-    ``latest_profiles``) only the day's rows are read. Without it the logs are read up to the
-    day's end: one aggregate per user yields the latest tuple and the day's feed counts together.
+    The logs are read up to the day's end: one aggregate per user yields the latest tuple and the day's feed
+    counts together.
     """
     d = as_date(day)
     start, end = as_instant(d), as_instant(d + dt.timedelta(days=1))
     on_day = F.col("time") >= F.lit(start)
-    lower = F.col("time") >= F.lit(start) if profiles_before is not None else F.lit(True)
     z = F.lit(0).cast("long")
     prof = F.struct((-F.unix_micros("time")).alias("neg_us"), *TUPLE)
-    acts = (feed.where((F.col("time") < F.lit(end)) & lower)
+    acts = (feed.where(F.col("time") < F.lit(end))
             .select("user_id", prof.alias("prof"), (on_day & (F.col("action") == "view")).cast("long").alias("v"),
                     (on_day & (F.col("action") == "like")).cast("long").alias("l"), on_day.alias("active"))
-            .unionByName(messages.where((F.col("time") < F.lit(end)) & lower)
+            .unionByName(messages.where(F.col("time") < F.lit(end))
                          .select("user_id", prof.alias("prof"), z.alias("v"), z.alias("l"), on_day.alias("active"))))
-    if profiles_before is not None:
-        acts = acts.unionByName(profiles_before.select(
-            "user_id", F.struct((-F.col("last_us")).alias("neg_us"), *TUPLE).alias("prof"),
-            z.alias("v"), z.alias("l"), F.lit(False).alias("active")))
     people = acts.groupBy("user_id").agg(
         F.min("prof").alias("prof"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
         F.max("active").alias("active"))
@@ -223,12 +206,17 @@ def user_daily_activity(feed: DataFrame, messages: DataFrame, day, profiles_befo
         *[F.col(c).cast("long").alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]])
 
 
-def activity_history(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:
-    """``user_daily_activity`` for every day in [start, end] (default: all days), in one pass."""
+def activity_history(feed: DataFrame, messages: DataFrame, start=None, end=None,
+                     keep: Callable[[DataFrame], DataFrame] = lambda parts: parts) -> DataFrame:
+    """``user_daily_activity`` for every day in [start, end] (default: all days), in one pass.
+
+    The compacted logs are used several times. ``keep`` can store them first (see ``checkpointed``), so that each log
+    is read only once.
+    """
     e = None if end is None else as_date(end) + dt.timedelta(days=1)
-    f = feed.where(time_in_days("time", None, e))
-    m = messages.where(time_in_days("time", None, e))
-    return activity_from_parts(compact_feed(f), compact_pairs(m), compact_senders(m), start, end)
+    actions = keep(compact_feed(feed.where(time_in_days("time", None, e))))
+    sent = keep(compact_messages(messages.where(time_in_days("time", None, e))))
+    return activity_from_parts(actions, sent, sent, start, end)
 
 
 def label_demographics(activity: DataFrame, age_bands=None) -> DataFrame:
@@ -264,9 +252,9 @@ def activity_slices(labeled: DataFrame, dims=("os", "gender", "age")) -> DataFra
             .select("event_date", "metric", "submetric", *MEASURES))
 
 
-def daily_slices(feed: DataFrame, messages: DataFrame, day, profiles_before: DataFrame | None = None) -> DataFrame:
-    """The slice rows of one day, from the logs (and the previous day's profiles, if given)."""
-    return activity_slices(label_demographics(user_daily_activity(feed, messages, day, profiles_before)))
+def daily_slices(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
+    """The slice rows of one day, from the logs."""
+    return activity_slices(label_demographics(user_daily_activity(feed, messages, day)))
 
 
 def slices_history(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:

@@ -9,6 +9,7 @@ table materialise the new rows first with ``checkpoint()`` in the shared folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,49 +74,43 @@ def daily_slices_job(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     return sinks.read_partitioned(spark, table, SLICE_SCHEMA)
 
 
-def log_days(feed: DataFrame, messages: DataFrame) -> list[dt.date]:
-    """The UTC days with a row in either log (at most one value per calendar day)."""
-    days = (feed.select(utc_date("time").alias("d")).unionByName(messages.select(utc_date("time").alias("d")))
-            .distinct().collect())
-    return sorted(r.d for r in days)
+def input_digest(*tables: DataFrame) -> str:
+    """A digest of the files behind the tables. Files that Spark writes never share a name, so any change shows."""
+    return hashlib.sha256("\n".join(file for table in tables for file in sorted(table.inputFiles())).encode()).hexdigest()[:16]
 
 
 def slices_backfill_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, state: str,
                         days_per_batch: int = 7, max_batches: int | None = None) -> DataFrame:
     """Rebuild the slice table for every logged day, in batches of days, resumably.
 
-    1. The labelled per-user activity of all days is written once to ``state/activity``
-       (partitioned by day); a completed write is reused after a restart.
+    1. The labelled per-user activity of all days is written once, partitioned by day, to ``activity`` in a folder of
+       ``state`` that belongs to the logs' present files. A restart reuses it once it is complete. If files have come
+       or gone since, everything is done anew, as a late row can change any later day.
     2. Days are processed in batches: each batch's slices replace those days' partitions, and
-       the batch's days are then appended to ``state/done``. A restarted run skips done days.
+       the batch's days are then appended to ``done`` beside it. A restarted run skips done days.
     ``max_batches`` bounds the work of one invocation; run again to continue.
     """
-    def exists(path: str) -> bool:
-        return path_exists(spark, path)
-
-    activity_path = f"{state}/activity"
-    if not exists(f"{activity_path}/_SUCCESS"):
-        sinks.replace_partitions(etl.label_demographics(etl.activity_history(feed, messages)),
-                                 activity_path, "event_date")
-    days = log_days(feed, messages)
+    folder = f"{state}/{input_digest(feed, messages)}"
+    activity_path = f"{folder}/activity"
+    if not path_exists(spark, f"{activity_path}/_SUCCESS"):
+        activity = etl.label_demographics(etl.activity_history(feed, messages, keep=checkpointed))
+        activity.write.mode("overwrite").partitionBy("event_date").parquet(activity_path)
+    activity = spark.read.parquet(activity_path)
     done = set()
-    if exists(f"{state}/done/_SUCCESS"):
-        done = {r.event_date for r in spark.read.parquet(f"{state}/done").collect()}
-    todo = [d for d in days if d not in done]
-    batches = [todo[i:i + days_per_batch] for i in range(0, len(todo), days_per_batch)]
-    for n, batch in enumerate(batches):
-        if max_batches is not None and n >= max_batches:
-            break
-        activity = spark.read.parquet(activity_path).where(F.col("event_date").isin(batch))
-        sinks.replace_partitions(etl.activity_slices(activity), table, "event_date")
+    if path_exists(spark, f"{folder}/done/_SUCCESS"):
+        done = {r.event_date for r in spark.read.parquet(f"{folder}/done").collect()}
+    # one row for each calendar day
+    todo = sorted({r.event_date for r in activity.select("event_date").distinct().collect()} - done)
+    for batch in [todo[i:i + days_per_batch] for i in range(0, len(todo), days_per_batch)][:max_batches]:
+        sinks.replace_partitions(etl.activity_slices(activity.where(F.col("event_date").isin(batch))), table, "event_date")
         (spark.createDataFrame([(d,) for d in batch], "event_date date")
-         .write.mode("append").parquet(f"{state}/done"))
+         .write.mode("append").parquet(f"{folder}/done"))
     return sinks.read_partitioned(spark, table, SLICE_SCHEMA)
 
 
 def user_activity_history_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, target: str) -> DataFrame:
     """Labelled per-user daily activity for every logged day, partitioned by event_date."""
-    sinks.replace_partitions(etl.label_demographics(etl.activity_history(feed, messages)), target, "event_date")
+    sinks.replace_partitions(etl.label_demographics(etl.activity_history(feed, messages, keep=checkpointed)), target, "event_date")
     return spark.read.parquet(target)
 
 

@@ -48,6 +48,27 @@ def test_backfill_resumes_without_losing_or_doubling(spark, small, tmp_path):
     assert same(expected.where(F.col("event_date") < F.lit(dt.date(2025, 3, 3))), kept)
 
 
+def test_backfill_reuses_finished_work_until_files_arrive(spark, small, tmp_path, monkeypatch):
+    state, table, logged = str(tmp_path / "state"), str(tmp_path / "table"), str(tmp_path / "feed")
+    feed, msgs, slices = small
+    feed.where("time < '2025-03-10'").write.parquet(logged)
+    jobs.copy_table(slices, table, "event_date")
+    passes, history = [], etl.activity_history
+    monkeypatch.setattr(etl, "activity_history", lambda *a, **k: passes.append(1) or history(*a, **k))
+
+    def run(**limits):
+        return jobs.slices_backfill_job(spark, logs.read_feed(spark, logged), msgs, table, state, **limits)
+
+    run(max_batches=1)
+    run(max_batches=1)
+    run()
+    assert len(passes) == 1
+    feed.where("time >= '2025-03-10'").write.mode("append").parquet(logged)
+    found = run()
+    assert len(passes) == 2
+    assert same(found.where("event_date >= '2025-03-03'"), etl.slices_history(feed, msgs))
+
+
 def test_publish_replaces_a_rerun(spark, small, tmp_path):
     feed, _, _ = small
     target = str(tmp_path / "pub")

@@ -5,7 +5,10 @@ import re
 
 import pytest
 
+from feedlens.operators import etl
 from feedlens.plans import standard
+from feedlens.sources import logs
+from feedlens.sources.workspace import checkpointed
 
 LAZY = [
     "daily_feed_kpis", "daily_product_kpis", "new_users", "weekly_audience", "top_posts", "top_cities",
@@ -44,3 +47,15 @@ def test_time_filters_reach_the_scan(name, spark, sf0001):
 def test_cohort_queries_read_the_log_once(name, spark, sf0001):
     plan = getattr(standard, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parquet") == 1
+
+
+def test_activity_history_reads_each_log_once(spark, sf0001):
+    parts = []
+
+    def keep(part):
+        parts.append(plan_of(part))
+        return checkpointed(part)
+
+    history = etl.activity_history(logs.read_feed(spark, f"{sf0001}/feed_actions.parquet"),
+                                   logs.read_messages(spark, f"{sf0001}/message_actions.parquet"), keep=keep)
+    assert [plan.count("FileScan") for plan in parts] == [1, 1] and "FileScan" not in plan_of(history)
