@@ -82,7 +82,7 @@ def byte_level() -> dict[str, int]:
 class TokenPairs:
     """Both tokenizers, and how their tokens line up in words met before."""
 
-    def __init__(self, byte_file: str, piece_file: str, remembered: int = 1_000_000):
+    def __init__(self, byte_file: str, piece_file: str, remembered: int = 400_000):
         import sentencepiece
         import tokenizers
 
@@ -100,14 +100,22 @@ class TokenPairs:
         # a piece with a space after another character could reach over a gap
         self.whole = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.remembered = remembered
-        self.forget()
+        # for each word its place, and there its groups, links and numbers of both, and how often it was met
+        self.words: dict[str, int] = {}
+        self.met = np.empty(0, np.int32)
+        self.numbers, self.distinct, self.length = np.empty((4, 0), np.int32), np.empty(0, np.int32), np.empty(0, np.int32)
+        self.pairs, self.times, self.written = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint8)
 
     def forget(self) -> None:
-        """Starts the memory of words anew: for each its place, and there its groups, links and numbers of both."""
-        self.words: dict[str, int] = {}
-        self.written: list[str] = []
-        self.numbers = np.empty((4, 0), np.int64)
-        self.pairs, self.distinct = np.empty((2, 0), np.int64), np.empty(0, np.int64)
+        """Forgets the words that were met only once, or all if many were met again."""
+        again = np.flatnonzero(self.met > 1)
+        again = again[:0] if len(again) > self.remembered // 2 else again
+        names, (starts, begins) = [*self.words], (np.cumsum(sizes, dtype=np.int64) - sizes for sizes in (self.distinct, self.length))
+        self.words = {names[k]: i for i, k in enumerate(again.tolist())}
+        self.pairs, self.times = (joined(pool, starts[again], self.distinct[again]) for pool in (self.pairs, self.times))
+        self.written = joined(self.written, begins[again], self.length[again])
+        self.numbers, self.distinct, self.length = self.numbers[:, again], self.distinct[again], self.length[again]
+        self.met = np.zeros(len(again), np.int32)
 
     def learn(self, words: list[str]) -> None:
         """Aligns the tokens of words, read as one text. Those that their tokens don't give back have none."""
@@ -131,14 +139,18 @@ class TokenPairs:
                  for h, i, k, j in zip([0, *upto_a.tolist()], upto_a.tolist(), [0, *upto_b.tolist()], upto_b.tolist())]
         # every word ends with a group
         last = np.searchsorted(ends[upto_a.astype(int) - 1], np.cumsum([len(word.encode()) for word in words])) + 1 if same else np.zeros(1, int)
-        self.written += [";".join(parts[i:j]) for i, j in zip([0, *last.tolist()], last.tolist())]
+        texts = [";".join(parts[i:j]) + ";" for i, j in zip([0, *last.tolist()], last.tolist())]
         x, y, group, times = linked(a, b, upto_a.astype(int), upto_b.astype(int))
         of_word = np.searchsorted(last, group, "right")
         key, where = np.unique(of_word << 2 * BITS | x << BITS | y, return_inverse=True)
         per_word = [np.diff(np.append(0, upto)[last], prepend=0) for upto in (upto_a, upto_b)]
-        self.numbers = np.c_[self.numbers, [*per_word, np.diff(last, prepend=0), np.bincount(of_word, times, len(words))]].astype(np.int64)
-        self.pairs = np.c_[self.pairs, [key & (1 << 2 * BITS) - 1, np.bincount(where, times, len(key)).astype(np.int64)]]
-        self.distinct = np.r_[self.distinct, np.bincount(key >> 2 * BITS, minlength=len(words))]
+        numbers = np.array([*per_word, np.diff(last, prepend=0), np.bincount(of_word, times, len(words))])
+        for name, new in (("numbers", numbers), ("distinct", np.bincount(key >> 2 * BITS, minlength=len(words))),
+                          ("pairs", key & (1 << 2 * BITS) - 1), ("times", np.bincount(where, times, len(key))),
+                          ("length", np.array([*map(len, texts)])), ("written", np.frombuffer("".join(texts).encode(), np.uint8))):
+            known = getattr(self, name)
+            setattr(self, name, np.concatenate([known, new.astype(known.dtype)], axis=-1))
+        self.met = np.append(self.met, np.zeros(len(words), np.int32))
         self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
@@ -151,16 +163,16 @@ class TokenPairs:
         apart = [word for word in new if APART.fullmatch(word)] if not self.whole else []
         for words in [apart[i:i + 10_000] for i in range(0, len(apart), 10_000)] + [[word] for word in set(new).difference(apart)]:
             self.learn(words)
-        starts = np.cumsum(self.distinct) - self.distinct
+        starts, begins = (np.cumsum(sizes, dtype=np.int64) - sizes for sizes in (self.distinct, self.length))
         for words in found:
             at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+            np.add.at(self.met, at, 1)
             if not self.numbers[0, at].all():
                 at = at[:0]
-            sizes = self.distinct[at]
-            keys, times = (joined(pool, starts[at], sizes) for pool in self.pairs)
+            keys, times = (joined(pool, starts[at], self.distinct[at]) for pool in (self.pairs, self.times))
             key, where = np.unique(keys, return_inverse=True)
-            yield (self.numbers[:, at].sum(axis=1), ";".join(map(self.written.__getitem__, at.tolist())), key,
-                   np.bincount(where, times, len(key)).astype(np.int32))
+            yield (self.numbers[:, at].sum(axis=1, dtype=np.int64), joined(self.written, begins[at], self.length[at]).tobytes()[:-1].decode(),
+                   key, np.bincount(where, times, len(key)).astype(np.int32))
 
 
 def linked(a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -197,7 +209,7 @@ def alignments(documents: DataFrame, byte_file: str, piece_file: str) -> DataFra
         pairs = token_pairs(byte_file, piece_file)
         for batch in batches:
             done = 0
-            for portion in portions((text.as_py() for text in batch["text"]), 1_000_000):
+            for portion in portions((text.as_py() for text in batch["text"]), 400_000):
                 numbers, written, keys, times = zip(*pairs.align(portion))
                 key = np.concatenate(keys)
                 pair = pa.StructArray.from_arrays([pa.array((key >> BITS).astype(np.int32)),

@@ -94,3 +94,13 @@ def test_large_groups_are_counted_by_distinct_tokens(monkeypatch):
 def test_empty_table(spark, files):
     rows = ta.alignments(documents(spark, ["a"]).limit(0), *files).withColumn("row", F.monotonically_increasing_id())
     assert ta.link_support(rows, "row").count() == 0
+
+
+def test_forgotten_words_are_learned_again(files):
+    rng = random.Random(8)
+    texts = [sentence(rng, n=30) for _ in range(40)]
+    few, many = (ta.TokenPairs(*files, remembered=n) for n in (60, 10_000))
+    for i in range(0, 40, 4):
+        for one, other in zip(few.align(texts[i:i + 4]), many.align(texts[i:i + 4]), strict=True):
+            assert one[1] == other[1] and all((x == y).all() for x, y in zip((one[0], *one[2:]), (other[0], *other[2:])))
+    assert len(few.words) < len(many.words)
