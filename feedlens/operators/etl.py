@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import age_band, as_date, as_instant, count_action, gender_label, time_in_days, utc_date
 from ..sources.schemas import MEASURES
+from .profiles import profiles_at_end
 
 TUPLE = ["os", "gender", "age"]
 MESSAGE_MEASURES = ["messages_sent", "messages_received", "users_sent", "users_received"]
@@ -172,14 +173,18 @@ def _pick_latest(profiles: DataFrame) -> DataFrame:
             .select("user_id", (-F.col("p.neg_us")).alias("last_us"), *[F.col(f"p.{c}").alias(c) for c in TUPLE]))
 
 
-def user_daily_activity(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
+def user_daily_activity(feed: DataFrame, messages: DataFrame, day, periods: DataFrame | None = None) -> DataFrame:
     """Per user active on ``day`` (feed row, sent or received message): latest profile as of the
     end of the day and the six measures, 0 where the user had none.
 
-    The logs are read up to the day's end: one aggregate per user yields the latest tuple and the day's feed
-    counts together.
+    With a table of profile ``periods`` that covers the logs, only the day's own rows are read. Without it the logs
+    are read up to the day's end: one aggregate per user yields the latest tuple and the day's feed counts together.
     """
     d = as_date(day)
+    if periods is not None:
+        on_that_day = time_in_days("time", d, d + dt.timedelta(days=1))
+        measures = _measures_from_parts(compact_feed(feed.where(on_that_day)), compact_pairs(messages.where(on_that_day)))
+        return measures.join(profiles_at_end(periods, d), "user_id", "left").select(*ACTIVITY_COLUMNS)
     start, end = as_instant(d), as_instant(d + dt.timedelta(days=1))
     on_day = F.col("time") >= F.lit(start)
     z = F.lit(0).cast("long")
@@ -252,9 +257,9 @@ def activity_slices(labeled: DataFrame, dims=("os", "gender", "age")) -> DataFra
             .select("event_date", "metric", "submetric", *MEASURES))
 
 
-def daily_slices(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
-    """The slice rows of one day, from the logs."""
-    return activity_slices(label_demographics(user_daily_activity(feed, messages, day)))
+def daily_slices(feed: DataFrame, messages: DataFrame, day, periods: DataFrame | None = None) -> DataFrame:
+    """The slice rows of one day, from the logs and, if given, the table of profile periods."""
+    return activity_slices(label_demographics(user_daily_activity(feed, messages, day, periods)))
 
 
 def slices_history(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:

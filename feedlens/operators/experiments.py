@@ -311,6 +311,62 @@ def metric_histograms(units: DataFrame, pairs=((1, 2), (0, 3)), alpha: float = 5
     return out
 
 
+def auto_histograms(values: DataFrame) -> DataFrame:
+    """Histograms per arm, with the number of bins chosen from the data of both arms together.
+
+    ``values`` has one row per unit: metric, a, b (the arms of the histogram), exp_group and value; NULL values are
+    ignored. The bins are as many as the narrower of two widths asks for: the range over log2(n) + 1 (Sturges) and
+    2 * iqr / n^(1/3) (Freedman-Diaconis), the latter never giving more than 2 * sqrt(n) bins. Quartiles are exact and
+    interpolated; they are looked up in cumulated counts per value, so no task holds all values.
+    Bin i is [lower, upper) and the last bin also holds the maximum. Empty bins give n = 0, a histogram without values no rows.
+    """
+    of = ["metric", "a", "b"]
+    values = values.where("value is not null and exp_group in (a, b)")
+    counts = values.groupBy(*of, "value").agg(F.count(F.lit(1)).alias("_count"))
+    sizes = counts.groupBy(*of).agg(F.sum("_count").alias("_n"), F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    placed = exclusive_cumsum(counts, "value", ["_count"], of).join(F.broadcast(sizes), of)
+    begin, end = F.col("below__count"), F.col("below__count") + F.col("_count")
+
+    def quartile(p: float) -> Column:
+        rank = p * (F.col("_n") - 1)
+        below, above = (F.max(F.when((begin <= r) & (r < end), F.col("value"))) for r in (F.floor(rank), F.ceil(rank)))
+        return below + F.max(rank - F.floor(rank)) * (above - below)
+
+    n, span = F.col("_n"), F.col("_hi") - F.col("_lo")
+    by_spread = F.least(2 * F.sqrt(n), F.coalesce(F.try_divide(span * F.cbrt(n), 2 * F.col("_iqr")), F.lit(float("inf"))))
+    by_size = F.length(F.bin(n - 1)) + 1  # log2(n) + 1 rounded up, for n > 1
+    # a number that is whole but for rounding must not get one more bin
+    bins = F.when(span == 0, 1).otherwise(F.greatest(F.ceil(by_spread * (1 - 1e-12)), by_size)).cast("long")
+    # one row for each histogram
+    edges = (placed.groupBy(*of, "_n", "_lo", "_hi").agg((quartile(0.75) - quartile(0.25)).alias("_iqr"))
+             .select(*of, "_lo", span.alias("_span"), bins.alias("bins")))
+    edges = checkpointed(edges)
+
+    def edge(i: Column) -> Column:
+        return F.col("_lo") + i * F.col("_span") / F.col("bins")
+
+    v, last = F.col("value"), F.col("bins") - 1
+    near = F.when(F.col("_span") > 0, F.least(F.floor((v - F.col("_lo")) * F.col("bins") / F.col("_span")), last)).otherwise(0)
+    # rounding can put a value beside an edge on its wrong side
+    exact = F.when((F.col("_near") > 0) & (v < edge(F.col("_near"))), F.col("_near") - 1) \
+        .when((F.col("_near") < last) & (v >= edge(F.col("_near") + 1)), F.col("_near") + 1).otherwise(F.col("_near"))
+    filled = (values.join(F.broadcast(edges), of).withColumn("_near", near)
+              .groupBy(*of, "exp_group", exact.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    grid = (edges.withColumn("exp_group", F.explode(F.array("a", "b")))
+            .withColumn("bin", F.explode(F.sequence(F.lit(0).cast("long"), last))))
+    return (grid.join(filled, [*of, "exp_group", "bin"], "left")
+            .select(*of, "exp_group", "bins", "bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+
+
+def metric_values(units: DataFrame, metric: str, a: int, b: int, alpha: float = 5.0, buckets: int = 50) -> DataFrame:
+    """Values of ctr, smoothed_ctr, bucket_ctr or linearized_likes (a as control) of two arms, for ``auto_histograms``."""
+    pair = units.where(F.col("exp_group").isin([a, b]))
+    found = {"ctr": lambda: pair, "smoothed_ctr": lambda: smoothed_ctr(pair, alpha), "bucket_ctr": lambda: bucket_ctr(pair, buckets),
+             "linearized_likes": lambda: linearized_likes(pair, a)}[metric]()
+    return found.select(F.lit(metric).alias("metric"), F.lit(a).alias("a"), F.lit(b).alias("b"), "exp_group", F.col(metric).alias("value"))
+
+
 def user_bucket(user_id: Column, buckets: int) -> Column:
     """Bucket of a user from MD5 of the decimal user id (first 8 hex digits, unsigned)."""
     return F.pmod(md5_u32(user_id), F.lit(buckets)).cast("int")

@@ -63,14 +63,15 @@ def copy_table(df: DataFrame, target: str, column: str) -> None:
     df.write.mode("overwrite").partitionBy(column).parquet(target)
 
 
-def daily_slices_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, day) -> DataFrame:
+def daily_slices_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, day,
+                     periods: DataFrame | None = None) -> DataFrame:
     """Replace one day of the slice table with that day's slices; other days stay as they are.
 
-    A user's profile is the latest one up to the day's end, so the logs are read back to their begin: a row
-    can arrive at any time after its day, and no stored profile would know of it.
+    A user's profile is the latest one up to the day's end. It comes from the table of profile ``periods``, kept by
+    ``streaming.profiles``, so that only the day's rows are read; without that table the logs are read back to their begin.
     """
     d = as_date(day)
-    sinks.replace_partition(etl.daily_slices(feed, messages, d), table, "event_date", d)
+    sinks.replace_partition(etl.daily_slices(feed, messages, d, periods), table, "event_date", d)
     return sinks.read_partitioned(spark, table, SLICE_SCHEMA)
 
 

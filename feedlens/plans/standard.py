@@ -21,6 +21,7 @@ from ..sources import logs, sinks
 from ..sources.schemas import SLICE_SCHEMA
 from ..sources.workspace import checkpointed, new_folder
 from ..streaming import jobs as streams
+from ..streaming.profiles import keep_profile_periods
 from . import jobs
 
 AS_OF = dt.date(2025, 4, 7)
@@ -287,6 +288,12 @@ def stream_slices_upsert(spark: SparkSession, tables: str) -> DataFrame:
                                  table, f"{work}/state", f"{work}/checkpoint")
 
 
+def profile_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    work = new_folder(spark, "profile_history")
+    return keep_profile_periods(spark, f"{tables}/feed_actions.parquet", f"{tables}/message_actions.parquet",
+                                f"{work}/periods", f"{work}/checkpoint").drop("last_seen")
+
+
 # Experiments
 
 def experiment_units(spark: SparkSession, tables: str) -> DataFrame:
@@ -384,6 +391,16 @@ def experiment_histograms(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.metric_histograms(checkpointed(_units(spark, tables, [arm for pair in PAIRS for arm in pair])), PAIRS)
 
 
+def auto_histograms(spark: SparkSession, tables: str) -> DataFrame:
+    same = _units(spark, tables, (2, 3), AA_START, AA_END)
+    tested = checkpointed(_units(spark, tables, (0, 1, 2, 3)))
+    values = experiments.metric_values(same, "ctr", 2, 3)
+    for metric, a, b in (("ctr", 1, 2), ("ctr", 0, 3), ("smoothed_ctr", 1, 2), ("bucket_ctr", 1, 2),
+                         ("linearized_likes", 1, 2), ("linearized_likes", 0, 3)):
+        values = values.union(experiments.metric_values(tested, metric, a, b))
+    return experiments.auto_histograms(checkpointed(values))
+
+
 def experiment_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.experiment_scorecard(_feed(spark, tables), AB_START, AB_END, PAIRS, 5.0, 50)
 

@@ -30,11 +30,27 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds a path (local, HDFS or object store), and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, p = _located(spark, path)
+    return files.exists(p)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file, which appears in one step and says that something is complete."""
+    files, p = _located(spark, path)
+    files.create(p, True).close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    files, p = _located(spark, folder)
+    return sorted(found.getPath().getName() for found in files.listStatus(p)) if files.exists(p) else []
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
