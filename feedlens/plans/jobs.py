@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import as_date, as_instant, utc_date
-from ..operators import etl, experiments, monitoring, reports, resampling
-from ..sources import logs, sinks
+from ..operators import etl, experiments, monitoring, report_runs, reports, resampling
+from ..sources import logs, releases, sinks
 from ..sources.schemas import FEED_SCHEMA, HISTORY_SCHEMA, MESSAGE_ALIASES, MESSAGE_SCHEMA, SLICE_SCHEMA
 from ..sources.workspace import checkpointed, new_folder, path_exists
 
@@ -58,6 +58,24 @@ def product_report_job(spark: SparkSession, feed: DataFrame, messages: DataFrame
     return read_published(spark, out, "daily_product_kpis", run)
 
 
+def report_backfill_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, out: str, first, last,
+                        dates_per_batch: int = 35, max_batches: int | None = None) -> DataFrame:
+    """The product reports of all run dates from ``first`` to ``last``, each released as a whole; returned in long form.
+
+    Dates already released from the logs' present files are skipped, so a stopped job goes on where it was; once log
+    files have come or gone, all dates are made and replaced anew. ``max_batches`` bounds the work of one invocation.
+    """
+    source = input_digest(feed, messages)
+    done = {run for run, (made_from, _) in releases.released(spark, out).items() if made_from == source}
+    runs = [as_date(first) + dt.timedelta(days=i) for i in range((as_date(last) - as_date(first)).days + 1)]
+    todo = [run for run in runs if run not in done]
+    for batch in [todo[i:i + dates_per_batch] for i in range(0, len(todo), dates_per_batch)][:max_batches]:
+        releases.release(report_runs.product_reports(feed, messages, batch), out, batch, source)
+    schemas = {name: T.StructType([f for f in rows.schema if f.name != "run_date"])
+               for name, rows in report_runs.product_reports(feed, messages, runs).items()}
+    return report_runs.long_form(releases.read_released(spark, out, schemas))
+
+
 def copy_table(df: DataFrame, target: str, column: str) -> None:
     """Store an existing table as a partitioned table that jobs can replace partitions of."""
     df.write.mode("overwrite").partitionBy(column).parquet(target)

@@ -170,6 +170,11 @@ def product_report_job(spark: SparkSession, tables: str) -> DataFrame:
                                    new_folder(spark, "product_report"))
 
 
+def report_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.report_backfill_job(spark, _feed(spark, tables), _messages(spark, tables), new_folder(spark, "report_backfill"),
+                                    dt.date(2025, 3, 4), AS_OF)
+
+
 def _slice_table(spark, tables) -> str:
     table = new_folder(spark, "slice_daily")
     jobs.copy_table(logs.read_slices(spark, f"{tables}/slice_daily.parquet"), table, "event_date")
