@@ -225,7 +225,11 @@ def mann_whitney(df: DataFrame, value: str, x, y, alternative: str = "less", gro
     U = sum over distinct values of cx * (By + cy / 2), By being the y values below the value.
     """
     by = list(by)
-    counts = exclusive_cumsum(_value_counts(df, value, group, x, y, by), value, ["cy"], by)
+    return rank_test(exclusive_cumsum(_value_counts(df, value, group, x, y, by), value, ["cy"], by), alternative, by)
+
+
+def rank_test(counts: DataFrame, alternative: str = "less", by=()) -> DataFrame:
+    """The test of ``mann_whitney`` from one row per distinct value: cx, cy and below_cy."""
     c = (F.col("cx") + F.col("cy")).cast("double")
     s = (counts.groupBy(*by)
          .agg(F.sum("cx").alias("n_x"), F.sum("cy").alias("n_y"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import md5_u32, ratio, uniform_from_hash
 from ..functions.distributions import poisson_weight
-from .experiments import welch_from_moments
+from .experiments import rank_test, welch_from_moments
 
 INDEX_RANGE_BITS = 12
 
@@ -139,3 +139,90 @@ def sampled_prob_superiority(units: DataFrame, a, b, draws: int = 10000, seed: i
                   F.max(F.when(F.col("exp_group") == b, F.col(value))).alias("vb")))
     return pairs.agg(F.count(F.lit(1)).alias("draws"),
                      F.avg((F.col("va") > F.col("vb")).cast("double")).alias("p"))
+
+
+def draw_sample_pairs(units: DataFrame, n_tests: int = 10000, size: int = 500, seed: int = 0) -> DataFrame:
+    """Two samples per replicate, a and b, each of ``size`` units drawn with replacement from all units with a ctr.
+
+    One row per replicate, sample and unit drawn: replicate, in_b, draws (how often), likes, views.
+    """
+    pool = (units.where(F.col("ctr").isNotNull())
+            .select(F.lit(0).alias("pool"), F.struct("exp_group", "user_id").alias("unit"), "likes", "views"))
+    indexed, totals = dense_index(pool, "pool", "unit")
+    draw = F.col("id")
+    picks = (units.sparkSession.range(2 * n_tests * size).crossJoin(F.broadcast(totals))  # one row: the size of the pool
+             .groupBy(F.floor(draw / (2 * size)).cast("int").alias("replicate"), (F.floor(draw / size) % 2 == 1).alias("in_b"),
+                      _draw_index(seed, F.col("pool"), draw, F.col("n")).alias("idx"))
+             .agg(F.count(F.lit(1)).alias("draws")))
+    return picks.join(indexed.select("idx", "likes", "views"), "idx").select("replicate", "in_b", "draws", "likes", "views")
+
+
+def _sample_moments(samples: DataFrame) -> DataFrame:
+    """Per replicate and sample: its ctr (g) and means and covariances of what the tested metrics are made of."""
+    parts = {"ctr": F.col("likes") / F.col("views"), "x": F.col("likes") / (F.col("views") + F.col("alpha")),
+             "y": F.col("alpha") / (F.col("views") + F.col("alpha")), "likes": F.col("likes").cast("double"), "views": F.col("views").cast("double")}
+    pairs = [("ctr", "ctr"), ("x", "x"), ("x", "y"), ("y", "y"), ("likes", "likes"), ("likes", "views"), ("views", "views")]
+    w, n = F.col("draws"), F.col("n")
+    sums = samples.groupBy("replicate", "in_b").agg(
+        F.sum(w).alias("n"), *(F.sum(w * v).alias(f"s_{k}") for k, v in parts.items()),
+        *(F.sum(w * parts[a] * parts[b]).alias(f"s_{a}_{b}") for a, b in pairs))
+
+    def covariance(a: str, b: str) -> Column:
+        return (F.col(f"s_{a}_{b}") - F.col(f"s_{a}") * F.col(f"s_{b}") / n) / (n - 1)
+
+    return sums.select("replicate", "in_b", "n", (F.col("s_likes") / F.col("s_views")).alias("g"),
+                       *((F.col(f"s_{k}") / n).alias(k) for k in parts), *(covariance(a, b).alias(f"{a}_{b}") for a, b in pairs))
+
+
+def calibration_tests(samples: DataFrame, lifts=(0.0, 0.25), alpha: float = 5.0) -> DataFrame:
+    """p-values of four tests of sample a (control) against b, for each replicate and each lift of the likes in b.
+
+    ctr, smoothed ctr and linearized likes are linear in likes and views once the samples' ctrs are known, so all Welch
+    tests of a replicate follow from one aggregate. For the rank test a window orders the drawn values of a replicate,
+    which are at most twice the sample size.
+    """
+    moments = _sample_moments(samples.withColumn("alpha", F.lit(float(alpha))))
+    both = moments.groupBy("replicate").agg(*(
+        F.max(F.when(F.col("in_b") == in_b, F.struct(*moments.columns[2:]))).alias(side) for side, in_b in (("a", False), ("b", True))))
+    both = both.withColumn("lift", F.explode(F.array(*map(F.lit, lifts))))
+    up = 1 + F.col("lift")
+
+    def linear(side: str, scale: Column, first: str, second: str, factor: Column) -> tuple[Column, Column]:
+        """Mean and variance of scale * first + factor * second in one sample."""
+        m = F.col(side)
+        noise = scale * scale * m[f"{first}_{first}"] + factor * factor * m[f"{second}_{second}"]
+        variance = noise + 2 * scale * factor * m[f"{first}_{second}"]
+        # what rounding leaves of a variance of nothing is no variance
+        square = scale * scale * m[first] * m[first] + factor * factor * m[second] * m[second]
+        return scale * m[first] + factor * m[second], F.when(variance > 1e-13 * square, variance).otherwise(0.0)
+
+    one, none = F.lit(1.0), F.lit(0.0)
+    a_ctr = F.col("a.g")
+    metrics = {
+        "ctr_welch": [(F.col("a.ctr"), F.col("a.ctr_ctr")), (up * F.col("b.ctr"), up * up * F.col("b.ctr_ctr"))],
+        "smoothed_welch": [linear("a", one, "x", "y", a_ctr), linear("b", up, "x", "y", up * F.col("b.g"))],
+        "linearized_welch": [linear("a", one, "likes", "views", -a_ctr), linear("b", up, "likes", "views", -a_ctr)],
+    }
+    rows = both.select("replicate", "lift", F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"), F.inline(F.array(*(
+        F.struct(F.lit(test).alias("test"), mean_a.alias("mean_a"), mean_b.alias("mean_b"),
+                 F.greatest(var_a, none).alias("var_a"), F.greatest(var_b, none).alias("var_b"))
+        for test, ((mean_a, var_a), (mean_b, var_b)) in metrics.items()))))
+    welch = welch_from_moments(rows).select("test", "lift", "replicate", "p_value")
+
+    by = ["lift", "replicate"]
+    lifted = samples.withColumn("lift", F.explode(F.array(*map(F.lit, lifts))))
+    value = F.col("likes") * F.when(F.col("in_b"), up).otherwise(1.0) / F.col("views")
+    counts = lifted.groupBy(*by, value.alias("value")).agg(
+        F.sum(F.when(F.col("in_b"), 0).otherwise(F.col("draws"))).alias("cx"), F.sum(F.when(F.col("in_b"), F.col("draws")).otherwise(0)).alias("cy"))
+    below = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = rank_test(counts.withColumn("below_cy", F.coalesce(F.sum("cy").over(below), F.lit(0))), "less", by)
+    return welch.unionByName(ranks.select(F.lit("ctr_mann_whitney").alias("test"), *by, "p_value"))
+
+
+def rejection_rates(tests: DataFrame, lifts=(0.0, 0.25), level: float = 0.05) -> DataFrame:
+    """Per test and lift: replicates with a p-value, those with p <= level, and their share in percent (NULL for none)."""
+    names = ("ctr_welch", "smoothed_welch", "linearized_welch", "ctr_mann_whitney")
+    every = tests.sparkSession.createDataFrame([(name, float(lift)) for name in names for lift in lifts], "test string, lift double")
+    found = tests.groupBy("test", "lift").agg(F.count("p_value").alias("n_tests"), F.count_if(F.col("p_value") <= level).alias("rejected"))
+    return (every.join(found, ["test", "lift"], "left").na.fill(0, ["n_tests", "rejected"])
+            .withColumn("rate", ratio(100 * F.col("rejected"), "n_tests")))

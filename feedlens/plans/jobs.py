@@ -255,6 +255,19 @@ def aa_test_job(spark: SparkSession, feed: DataFrame, out: str, start="2025-03-1
     return resampling.aa_false_positive_rate(tests, alpha)
 
 
+def test_calibration_job(spark: SparkSession, feed: DataFrame, out: str, start="2025-03-17", end="2025-03-23", arms=(2, 3),
+                         n_tests: int = 10000, size: int = 500, lifts=(0.0, 0.25), alpha: float = 5.0, seed: int = 0) -> DataFrame:
+    """How often each A/B test rejects when both samples come from the same untreated users, with and without a planted lift.
+
+    Without a lift a sound test rejects about 5 % of the time; with one, the more the better. The drawn samples and all
+    p-values are kept in ``out``.
+    """
+    units = experiments.experiment_units(feed, start, end, arms)
+    resampling.draw_sample_pairs(units, n_tests, size, seed).write.mode("overwrite").parquet(f"{out}/samples")
+    resampling.calibration_tests(spark.read.parquet(f"{out}/samples"), lifts, alpha).write.mode("overwrite").parquet(f"{out}/tests")
+    return resampling.rejection_rates(spark.read.parquet(f"{out}/tests"), lifts)
+
+
 def linearized_test_job(feed: DataFrame, start="2025-03-24", end="2025-03-30", pairs=((0, 3), (1, 2))) -> DataFrame:
     """For each (control, treatment) pair: the plain ctr Welch test and the linearized-likes test."""
     arms = sorted({g for p in pairs for g in p})

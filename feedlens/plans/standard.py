@@ -229,6 +229,10 @@ def aa_test_job(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.aa_test_job(spark, _feed(spark, tables), new_folder(spark, "aa_test"), AA_START, AA_END, 2, 3)
 
 
+def test_calibration_job(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.test_calibration_job(spark, _feed(spark, tables), new_folder(spark, "test_calibration"), AA_START, AA_END, (2, 3))
+
+
 def linearized_test_job(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.linearized_test_job(_feed(spark, tables), AB_START, AB_END, ((0, 3), (1, 2)))
 
