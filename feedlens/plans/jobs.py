@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import as_date, as_instant, utc_date
-from ..operators import etl, experiments, monitoring, report_runs, reports, resampling
+from ..operators import audience, etl, experiments, monitoring, report_runs, reports, resampling
 from ..sources import logs, releases, sinks
 from ..sources.schemas import FEED_SCHEMA, HISTORY_SCHEMA, MESSAGE_ALIASES, MESSAGE_SCHEMA, SLICE_SCHEMA
 from ..sources.workspace import checkpointed, new_folder, path_exists
@@ -187,6 +187,21 @@ def catalog_slices_job(spark: SparkSession, source: str, target: str, as_of) ->
     return spark.table(target).select(*SLICE_SCHEMA.fieldNames())
 
 
+def audience_cube_job(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str, first, last, late_days: int = 0) -> DataFrame:
+    """Daily, 7-day and 28-day audience of each date from ``first`` to ``last`` for every mix of user attributes.
+
+    The summaries of days not yet in ``table`` are added to it. Log rows of earlier days are read only for the
+    ``late_days`` days before the first new one, which takes in rows that arrived after their day was summed up.
+    """
+    start, end = as_date(first), as_date(last)
+    stored = {row.event_date for row in sinks.read_partitioned(spark, table, audience.SUMMARY_SCHEMA).select("event_date").distinct().collect()}
+    missing = [day for day in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)) if day not in stored]
+    if missing:
+        fresh = audience.daily_summaries(feed, messages, missing[0] - dt.timedelta(days=late_days), missing[-1])
+        sinks.replace_partitions(fresh, table, "event_date")
+    return audience.audience_cube(sinks.read_partitioned(spark, table, audience.SUMMARY_SCHEMA), start, end)
+
+
 def _history_rows(df: DataFrame) -> DataFrame:
     return df.select(*HISTORY_SCHEMA.fieldNames(), utc_date("bucket").alias("bucket_date"))
 

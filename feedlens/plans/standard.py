@@ -208,6 +208,11 @@ def log_cleanup_job(spark: SparkSession, tables: str) -> DataFrame:
                                 new_folder(spark, "clean_logs"))
 
 
+def audience_cube_job(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.audience_cube_job(spark, _feed(spark, tables), _messages(spark, tables), new_folder(spark, "audience"),
+                                  dt.date(2025, 3, 3), DAY)
+
+
 def _history_table(spark, tables) -> str:
     table = new_folder(spark, "metric_history")
     jobs.store_history(logs.read_history(spark, f"{tables}/metric_history.parquet"), table)
