@@ -137,22 +137,26 @@ def rolling_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Exact daily, trailing 7-day and 28-day users of the feed, the messenger (senders) and either of them.
 
     Each active day of a user counts from that day until the window ends or the user's next active day takes
-    over. So a user adds one and takes off one per active day, and only the sums per day are accumulated.
+    over. So a user adds one and takes off one per active day, and only the sums per day are accumulated. A user's day
+    is one row for all products.
     """
-    active = [log.select(F.lit(name).alias("product"), "user_id", utc_date("time").alias("event_date"))
-              .where("user_id is not null and event_date is not null").distinct()
-              for name, log in (("feed", feed), ("messenger", messages))]
-    both = active[0].union(active[1])
-    users = both.union(both.withColumn("product", F.lit("any"))).distinct()
-    following = F.lead("event_date").over(Window.partitionBy("product", "user_id").orderBy("event_date"))
+    rows = [log.select("user_id", utc_date("time").alias("event_date"), F.lit(log is feed).alias("feed"),
+                       F.lit(log is messages).alias("messenger")) for log in (feed, messages)]
+    days = (rows[0].union(rows[1]).where("user_id is not null and event_date is not null")
+            .groupBy("user_id", "event_date").agg(F.max("feed").alias("feed"), F.max("messenger").alias("messenger"))
+            .withColumn("any", F.lit(True)))
+    day = F.col("event_date")
+    later = Window.partitionBy("user_id").orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    products = ["feed", "messenger", "any"]
+    days = days.withColumns({f"_next_{p}": F.last(F.when(F.col(p), day), ignorenulls=True).over(later) for p in products})
 
-    def change(day: Column, dau: int, wau: int, mau: int) -> Column:
-        return F.struct(day.alias("event_date"), F.lit(dau).alias("dau"), F.lit(wau).alias("wau"), F.lit(mau).alias("mau"))
+    def change(product: str, on: Column, dau: int, wau: int, mau: int) -> Column:
+        return F.struct(F.when(F.col(product), product).alias("product"), on.alias("event_date"),
+                        F.lit(dau).alias("dau"), F.lit(wau).alias("wau"), F.lit(mau).alias("mau"))
 
-    day = F.col("event_date")
-    changes = users.withColumn("_next", following).select("product", F.inline(F.array(
-        change(day, 1, 1, 1), change(F.least(F.date_add(day, 7), "_next"), 0, -1, 0),
-        change(F.least(F.date_add(day, 28), "_next"), 0, 0, -1))))
+    changes = days.select(F.inline(F.array(*(c for p in products for c in (
+        change(p, day, 1, 1, 1), change(p, F.least(F.date_add(day, 7), f"_next_{p}"), 0, -1, 0),
+        change(p, F.least(F.date_add(day, 28), f"_next_{p}"), 0, 0, -1)))))).where("product is not null")
     so_far = Window.partitionBy("product").orderBy("event_date")  # one row per day
     return (changes.groupBy("event_date", "product").agg(*[F.sum(c).alias(c) for c in ("dau", "wau", "mau")])
             .withColumns({c: F.sum(c).over(so_far) for c in ("wau", "mau")})

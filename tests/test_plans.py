@@ -6,8 +6,8 @@ import re
 import pytest
 
 from feedlens.operators import etl
-from feedlens.plans import standard
-from feedlens.sources import logs
+from feedlens.plans import jobs, standard
+from feedlens.sources import logs, workspace
 from feedlens.sources.workspace import checkpointed
 
 LAZY = [
@@ -59,3 +59,7 @@ def test_activity_history_reads_each_log_once(spark, sf0001):
     history = etl.activity_history(logs.read_feed(spark, f"{sf0001}/feed_actions.parquet"),
                                    logs.read_messages(spark, f"{sf0001}/message_actions.parquet"), keep=keep)
     assert [plan.count("FileScan") for plan in parts] == [1, 1] and "FileScan" not in plan_of(history)
+
+
+def test_rolling_audience_reads_each_log_once(spark, sf0001):
+    assert plan_of(standard.rolling_audience(spark, sf0001)).count("FileScan") == 2
