@@ -20,7 +20,7 @@ from ..functions.columns import as_date, as_instant, utc_date
 from ..operators import audience, etl, experiments, monitoring, report_runs, reports, resampling
 from ..sources import logs, releases, sinks
 from ..sources.schemas import FEED_SCHEMA, HISTORY_SCHEMA, MESSAGE_ALIASES, MESSAGE_SCHEMA, SLICE_SCHEMA
-from ..sources.workspace import checkpointed, new_folder, path_exists
+from ..sources.workspace import checkpointed, dealt, new_folder, path_exists
 
 KPI_SCHEMA = T.StructType([
     T.StructField("event_date", T.DateType()), T.StructField("likes", T.LongType()),
@@ -155,7 +155,7 @@ def log_cleanup_job(spark: SparkSession, stored_logs: dict[str, DataFrame], out:
     """
     reports_of = []
     for name, log in stored_logs.items():
-        log.distinct().write.mode("overwrite").parquet(f"{out}/{name}")
+        dealt(log, log.count(), *log.columns).distinct().write.mode("overwrite").parquet(f"{out}/{name}")
         clean = spark.read.schema(log.schema).parquet(f"{out}/{name}")
         day = utc_date("time").alias("event_date")
         stored = log.groupBy(day).agg(F.count(F.lit(1)).alias("stored_rows"))

@@ -63,3 +63,11 @@ def test_activity_history_reads_each_log_once(spark, sf0001):
 
 def test_rolling_audience_reads_each_log_once(spark, sf0001):
     assert plan_of(standard.rolling_audience(spark, sf0001)).count("FileScan") == 2
+
+
+def test_distinct_rows_are_dealt_over_more_tasks_the_more_there_are(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 10)
+    log = spark.range(2000).selectExpr("id", "timestamp_seconds(id) as time", "string(id % 7) as os", "string(id % 5) as city",
+                                       "int(id % 80) as age")
+    jobs.log_cleanup_job(spark, {"made_up": log}, str(tmp_path))
+    assert len(spark.read.parquet(f"{tmp_path}/made_up").inputFiles()) > 100
