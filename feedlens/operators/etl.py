@@ -178,7 +178,7 @@ def user_daily_activity(feed: DataFrame, messages: DataFrame, day, periods: Data
     end of the day and the six measures, 0 where the user had none.
 
     With a table of profile ``periods`` that covers the logs, only the day's own rows are read. Without it the logs
-    are read up to the day's end: one aggregate per user yields the latest tuple and the day's feed counts together.
+    are read up to the day's end: one aggregate per user and tuple yields its latest time and the day's feed counts together.
     """
     d = as_date(day)
     if periods is not None:
@@ -188,18 +188,19 @@ def user_daily_activity(feed: DataFrame, messages: DataFrame, day, periods: Data
     start, end = as_instant(d), as_instant(d + dt.timedelta(days=1))
     on_day = F.col("time") >= F.lit(start)
     z = F.lit(0).cast("long")
-    prof = F.struct((-F.unix_micros("time")).alias("neg_us"), *TUPLE)
     acts = (feed.where(F.col("time") < F.lit(end))
-            .select("user_id", prof.alias("prof"), (on_day & (F.col("action") == "view")).cast("long").alias("v"),
+            .select("user_id", *TUPLE, "time", (on_day & (F.col("action") == "view")).cast("long").alias("v"),
                     (on_day & (F.col("action") == "like")).cast("long").alias("l"), on_day.alias("active"))
             .unionByName(messages.where(F.col("time") < F.lit(end))
-                         .select("user_id", prof.alias("prof"), z.alias("v"), z.alias("l"), on_day.alias("active"))))
-    people = acts.groupBy("user_id").agg(
-        F.min("prof").alias("prof"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
+                         .select("user_id", *TUPLE, "time", z.alias("v"), z.alias("l"), on_day.alias("active"))))
+    # numbers per tuple first: they are summed up without sorting the log rows, and a user has few tuples
+    shown = acts.groupBy("user_id", *TUPLE).agg(
+        F.max(F.unix_micros("time")).alias("last_us"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
         F.max("active").alias("active"))
     day_pairs = compact_pairs(messages.where(time_in_days("time", d, d + dt.timedelta(days=1))))
     msg = _measures_from_parts(None, day_pairs)
-    rows = (people.select("user_id", "prof", "views", "likes", "active", *[z.alias(c) for c in MESSAGE_MEASURES])
+    rows = (shown.select("user_id", F.struct((-F.col("last_us")).alias("neg_us"), *TUPLE).alias("prof"), "views", "likes", "active",
+                         *[z.alias(c) for c in MESSAGE_MEASURES])
             .unionByName(msg.select("user_id", F.lit(None).alias("prof"), z.alias("views"), z.alias("likes"),
                                     F.lit(True).alias("active"), *MESSAGE_MEASURES)))
     per_user = rows.groupBy("user_id").agg(

@@ -61,6 +61,14 @@ def test_activity_history_reads_each_log_once(spark, sf0001):
     assert [plan.count("FileScan") for plan in parts] == [1, 1] and "FileScan" not in plan_of(history)
 
 
+@pytest.mark.parametrize("name", ["activity_slices"])
+def test_log_rows_are_not_sorted_for_the_latest_profiles(name, spark, sf0001):
+    lines = plan_of(getattr(standard, name)(spark, sf0001)).splitlines()
+    for at in (i for i, line in enumerate(lines) if "FileScan" in line):
+        sent = max(i for i in range(at) if "Exchange" in lines[i])
+        assert not any("Sort" in line for line in lines[sent:at])
+
+
 def test_rolling_audience_reads_each_log_once(spark, sf0001):
     assert plan_of(standard.rolling_audience(spark, sf0001)).count("FileScan") == 2
 
