@@ -4,9 +4,8 @@ Sources are parquet folders read as streams under the declared log schemas. Ever
 its progress in a checkpoint folder, and every sink is written per micro-batch in a way that a
 replayed batch overwrites its own output, so a restart neither loses nor repeats rows.
 
-* ``stream_interval_metrics``: two-level windowed aggregate with a watermark, append mode; each
-  15-minute bucket is emitted once, when the watermark (latest time minus the lateness, the
-  smaller over both logs) passes its end.
+* ``stream_interval_metrics``: each 15-minute bucket is written once, by the batch with which the
+  latest time minus the lateness, the smaller over both logs, passes its end.
 * ``stream_alerts``, ``stream_daily_kpis`` and ``stream_slices``: no row is dropped for lateness. Each batch is
   compacted to per-day partial aggregates stored under (event_date, batch_id); the days it
   touches are then recomputed from all stored parts and their partitions replaced.
@@ -16,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +25,7 @@ from ..plans import jobs
 from ..sources import sinks
 from ..sources.logs import stream_feed, stream_messages
 from ..sources.schemas import ALERT_SCHEMA, HISTORY_SCHEMA, SLICE_SCHEMA
-from ..sources.workspace import path_exists
+from ..sources.workspace import dealt, path_exists
 
 
 def _run(writer, trigger_once: bool = True):
@@ -35,31 +34,72 @@ def _run(writer, trigger_once: bool = True):
     return q
 
 
-def closed_buckets(feed: DataFrame, messages: DataFrame, lateness: str = "15 minutes",
-                   every: str = "15 minutes") -> DataFrame:
-    """Streaming 15-minute metrics of both logs, emitted per bucket once it is closed."""
-    f = feed.select("time", "user_id", "action").withWatermark("time", lateness)
-    m = messages.select("time", "user_id", F.lit("msg").alias("action")).withWatermark("time", lateness)
-    per_user = (f.unionByName(m)
-                .groupBy(F.window("time", every).alias("w"), "user_id")
-                .agg(count_action("view").alias("views"), count_action("like").alias("likes"),
-                     F.max(F.col("action") == "msg").alias("has_msg"),
-                     F.max(F.col("action") != "msg").alias("has_feed")))
-    return (per_user.groupBy("w")
+def _actions(spark: SparkSession, feed_path: str, messages_path: str) -> DataFrame:
+    """Both logs as one stream (time, user_id, action); a message is the action 'msg'."""
+    return (stream_feed(spark, feed_path).select("time", "user_id", "action")
+            .unionByName(stream_messages(spark, messages_path).select("time", "user_id", F.lit("msg").alias("action"))))
+
+
+def _user_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """What each user did per bucket, from rows of (bucket, user_id, action). ``keys`` are more columns to group by."""
+    return (rows.groupBy(*keys, "bucket", "user_id")
+            .agg(count_action("view").alias("views"), count_action("like").alias("likes"),
+                 F.max(F.col("action") == "msg").alias("has_msg"), F.max(F.col("action") != "msg").alias("has_feed")))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """One row per bucket and user from several user counts."""
+    return counts.groupBy("bucket", "user_id").agg(*(F.sum(c).alias(c) for c in ("views", "likes")),
+                                                   *(F.max(c).alias(c) for c in ("has_msg", "has_feed")))
+
+
+def _bucket_metrics(users: DataFrame) -> DataFrame:
+    """The metrics of each bucket, from one row per bucket and user."""
+    return (users.groupBy("bucket")
             .agg(F.sum("views").cast("long").alias("views"), F.sum("likes").cast("long").alias("likes"),
-                 F.count_if(F.col("has_msg")).alias("msg_users"),
-                 F.count_if(F.col("has_feed") & ~F.col("has_msg")).alias("feed_only_users"))
-            .select(F.col("w.start").alias("bucket"), "views", "likes", ratio("likes", "views").alias("ctr"),
-                    "msg_users", "feed_only_users"))
+                 F.count_if("has_msg").alias("msg_users"), F.count_if(F.col("has_feed") & ~F.col("has_msg")).alias("feed_only_users"))
+            .withColumn("ctr", ratio("likes", "views")).select(*HISTORY_SCHEMA.fieldNames()))
+
+
+def _closed(seen: list[int | None], lateness: str) -> Column:
+    """Whether a bucket is closed once these latest times of the logs (microseconds) have been seen."""
+    if None in seen:
+        return F.lit(False)
+    return F.col("bucket") + F.expr("INTERVAL 15 MINUTES") <= F.timestamp_micros(F.lit(min(seen))) - F.expr(f"INTERVAL {lateness}")
 
 
 def stream_interval_metrics(spark: SparkSession, feed_path: str, messages_path: str, sink: str,
                             checkpoint: str, lateness: str = "15 minutes") -> DataFrame:
-    """Append each closed bucket once to a parquet sink; returns the sink read back."""
-    buckets = closed_buckets(stream_feed(spark, feed_path), stream_messages(spark, messages_path), lateness)
-    _run(buckets.writeStream.format("parquet").outputMode("append")
-         .option("path", sink).option("checkpointLocation", checkpoint))
-    return spark.read.schema(buckets.schema).parquet(sink)
+    """Append each closed bucket once to a parquet sink; returns the sink read back.
+
+    A bucket is closed when the latest times of both logs, less the lateness, have passed its end. Each batch writes the
+    buckets that it closes; later rows of these are dropped. Only the users of buckets still open are stored for the next
+    batch, in the checkpoint folder.
+    """
+    latest = "feed bigint, messages bigint"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        is_message, time = F.col("action") == "msg", F.unix_micros("time")
+        *new, number = batch.agg(F.max(F.when(~is_message, time)), F.max(F.when(is_message, time)), F.count("*")).first()
+        rows = batch.select(floor_time("time").alias("bucket"), "user_id", "action").where("bucket is not null")
+        seen, still_open = new, None
+        if batch_id:
+            before = [*spark.read.schema(latest).parquet(f"{checkpoint}/latest/{batch_id - 1}").first()]
+            seen = [max((t for t in times if t is not None), default=None) for times in zip(before, new)]
+            still_open = spark.read.parquet(f"{checkpoint}/open/{batch_id - 1}")
+            rows = rows.where(~_closed(before, lateness))
+
+        def users(wanted: Column) -> DataFrame:
+            counts = _user_counts(dealt(rows.where(wanted), number, "bucket", "user_id"))
+            return counts if still_open is None else _summed(counts.unionByName(still_open.where(wanted)))
+
+        closed = _closed(seen, lateness)
+        _bucket_metrics(users(closed)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        users(~closed).write.mode("overwrite").parquet(f"{checkpoint}/open/{batch_id}")
+        spark.createDataFrame([tuple(seen)], latest).write.mode("overwrite").parquet(f"{checkpoint}/latest/{batch_id}")
+
+    _run(_actions(spark, feed_path, messages_path).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+    return sinks.read_partitioned(spark, sink, HISTORY_SCHEMA)
 
 
 def _days_after(days: list[dt.date]) -> list[dt.date]:

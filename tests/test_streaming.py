@@ -146,3 +146,12 @@ def test_slices_stream_with_settled_profile_base(spark, small, tmp_path, late_af
         m_part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/m")
         out = S.stream_slices(*args)
     assert same(out, etl.slices_history(feed, msgs))
+
+
+def test_only_users_of_open_buckets_are_kept_for_the_next_batch(spark, small, tmp_path):
+    feed, msgs = small
+    feed.write.parquet(f"{tmp_path}/f")
+    msgs.write.parquet(f"{tmp_path}/m")
+    out = S.stream_interval_metrics(spark, f"{tmp_path}/f", f"{tmp_path}/m", f"{tmp_path}/sink", f"{tmp_path}/cp")
+    kept = spark.read.parquet(f"{tmp_path}/cp/open/0").select("bucket").distinct()
+    assert out.join(kept, "bucket").count() == 0 and 0 < kept.count() < 100
