@@ -25,7 +25,7 @@ from ..plans import jobs
 from ..sources import sinks
 from ..sources.logs import stream_feed, stream_messages
 from ..sources.schemas import ALERT_SCHEMA, HISTORY_SCHEMA, SLICE_SCHEMA
-from ..sources.workspace import dealt, path_exists
+from ..sources.workspace import ROWS_PER_TASK, dealt, path_exists
 
 
 def _run(writer, trigger_once: bool = True):
@@ -115,28 +115,23 @@ def stream_alerts(spark: SparkSession, feed_path: str, messages_path: str, histo
     alerts of the touched days and of the days after them are scored anew and replaced.
     """
     parts, daily = f"{state}/bucket_users", "event_date"
-    both = (stream_feed(spark, feed_path).select("time", "user_id", "action")
-            .unionByName(stream_messages(spark, messages_path).select("time", "user_id", F.lit("msg").alias("action"))))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(floor_time("time").alias("bucket"), "user_id")
-                  .agg(count_action("view").alias("views"), count_action("like").alias("likes"),
-                       F.max(F.col("action") == "msg").alias("has_msg"), F.max(F.col("action") != "msg").alias("has_feed"))
-                  .withColumn(daily, utc_date("bucket")))
+        number, n_days = batch.agg(F.count("*"), F.count_distinct(utc_date("time"))).first()
+        # a task gets few days, as it writes a file for each, and a large day is shared by several tasks
+        shares = 4 * number // (ROWS_PER_TASK * max(n_days, 1)) + 1
+        rows = batch.select(floor_time("time").alias("bucket"), "user_id", "action", utc_date("time").alias(daily),
+                            F.pmod(F.xxhash64("user_id"), F.lit(shares)).alias("_share"))
+        counts = _user_counts(dealt(rows, number, daily, "_share"), daily, "_share").drop("_share")
         _parts_writer(parts)(counts, batch_id)
         stored = _read_parts(spark, parts, counts)
         new = stored.where(F.col("batch_id") == batch_id)
         days = [r[0] for r in new.select(daily).distinct().collect()]
         if not days:
             return
-        users = (stored.where(F.col(daily).isin(days)).join(new.select("bucket").distinct(), "bucket", "left_semi")
-                 .groupBy("bucket", "user_id").agg(*(F.sum(c).alias(c) for c in ("views", "likes")),
-                                                   *(F.max(c).alias(c) for c in ("has_msg", "has_feed"))))
-        fresh = (users.groupBy("bucket")
-                 .agg(F.sum("views").cast("long").alias("views"), F.sum("likes").cast("long").alias("likes"),
-                      F.count_if("has_msg").alias("msg_users"),
-                      F.count_if(F.col("has_feed") & ~F.col("has_msg")).alias("feed_only_users"))
-                 .withColumn("ctr", ratio("likes", "views")))
+        touched = stored.where(F.col(daily).isin(days))
+        fresh = _bucket_metrics(_summed(dealt(touched, touched.count(), "bucket", "user_id")
+                                        .join(F.broadcast(new.select("bucket").distinct()), "bucket", "left_semi")))
         jobs.upsert_history(spark, history_table, fresh, f"{state}/merged/{batch_id}")
         scored = _days_after(days)
         before = sorted({*scored, *(d - dt.timedelta(days=1) for d in scored)})
@@ -149,7 +144,7 @@ def stream_alerts(spark: SparkSession, feed_path: str, messages_path: str, histo
         marks = spark.createDataFrame([(d,) for d in scored], f"{daily} date")
         sinks.replace_partitions(alerts.unionByName(marks, allowMissingColumns=True), alerts_table, daily)
 
-    _run(both.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+    _run(_actions(spark, feed_path, messages_path).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
     return sinks.read_partitioned(spark, alerts_table, ALERT_SCHEMA).where("bucket is not null")
 
 

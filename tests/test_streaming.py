@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import etl, monitoring, reports
-from feedlens.sources import logs
+from feedlens.plans import jobs
+from feedlens.sources import logs, workspace
+from feedlens.sources.schemas import HISTORY_SCHEMA
 from feedlens.streaming import jobs as S
 
 
@@ -155,3 +157,19 @@ def test_only_users_of_open_buckets_are_kept_for_the_next_batch(spark, small, tm
     out = S.stream_interval_metrics(spark, f"{tmp_path}/f", f"{tmp_path}/m", f"{tmp_path}/sink", f"{tmp_path}/cp")
     kept = spark.read.parquet(f"{tmp_path}/cp/open/0").select("bucket").distinct()
     assert out.join(kept, "bucket").count() == 0 and 0 < kept.count() < 100
+
+
+def test_user_counts_are_not_grouped_before_they_are_dealt(spark, small, monkeypatch, tmp_path):
+    feed, msgs = small
+    feed.write.parquet(f"{tmp_path}/f")
+    msgs.write.parquet(f"{tmp_path}/m")
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 100)
+    old = spark.createDataFrame([(dt.datetime(2020, 1, 1), 1, 1, 1.0, 1, 1)], HISTORY_SCHEMA)
+    jobs.store_history(old, f"{tmp_path}/history")
+    S.stream_alerts(spark, f"{tmp_path}/f", f"{tmp_path}/m", f"{tmp_path}/history", f"{tmp_path}/alerts", f"{tmp_path}/state", f"{tmp_path}/cp")
+    parts = spark.read.parquet(f"{tmp_path}/state/bucket_users")
+    largest = parts.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 400 < parts.count() / 5
+    expected = old.unionByName(monitoring.interval_metrics(feed, msgs, "2025-04-08", None))
+    assert same(jobs.read_history_table(spark, f"{tmp_path}/history"), expected)
