@@ -61,7 +61,7 @@ def test_activity_history_reads_each_log_once(spark, sf0001):
     assert [plan.count("FileScan") for plan in parts] == [1, 1] and "FileScan" not in plan_of(history)
 
 
-@pytest.mark.parametrize("name", ["activity_slices", "label_demographics"])
+@pytest.mark.parametrize("name", ["activity_slices", "label_demographics", "user_daily_activity"])
 def test_log_rows_are_not_sorted_for_the_latest_profiles(name, spark, sf0001):
     lines = plan_of(getattr(standard, name)(spark, sf0001)).splitlines()
     for at in (i for i, line in enumerate(lines) if "FileScan" in line):
