@@ -2,7 +2,7 @@
 
 Runs of four characters are counted as they are, in any script, over all trusted texts. Every run that some
 document has gets its probability by joins with the counts of the run, of its context and of its shorter run, order
-by order. These tables grow with the texts. Each document's own runs, counted per document, are then joined with them.
+by order. These tables grow with the texts. The probabilities of a document's own runs are then added up.
 A text is kept if its perplexity does not exceed a quantile of the trusted texts of its language.
 """
 
@@ -19,8 +19,11 @@ from .tables import portions, small, stored
 
 #: A run is ``ORDER`` UTF-16 units of ``UNIT`` bits, so it fits a 64-bit number without loss.
 ORDER, UNIT = 4, 16
-#: Most runs that are broadcast. Any other is less than this share of all characters, so none weighs on one task.
+#: About how many runs every task knows, the most frequent ones. Any other is less than this share of all characters, so
+#: none weighs on one task.
 FREQUENT = 1_000_000
+#: An odd number whose multiples spread over 64 bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,51 +107,96 @@ def probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> D
                       / F.col("total")).alias("p")), "run-probabilities")
 
 
-def document_runs(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, lang, run, n): how often each row of ``documents`` (doc_id, text, lang) has each of its runs."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class RunLogs:
+    """Logarithms of the probabilities of many runs, found for whole arrays of runs at once.
+
+    Each run hashes to a slot. The runs come in the order of their frequency, the rarest first, so a slot keeps its most
+    frequent run; the others are searched for.
+    """
+
+    def __init__(self, run: np.ndarray, log_p: np.ndarray):
+        self.bits = np.uint64(64 - max(len(run), 1).bit_length() - 1)
+        self.slots = np.zeros(1 << 64 - int(self.bits), np.int64)
+        self.logs = np.full(len(self.slots), np.nan)
+        at = self.slot(run)
+        self.slots[at], self.logs[at] = run, log_p
+        order = np.argsort(run)
+        self.run, self.log_p = run[order], log_p[order]
+
+    def slot(self, run: np.ndarray) -> np.ndarray:
+        return run.view(np.uint64) * SPREAD >> self.bits
+
+    def find(self, run: np.ndarray) -> np.ndarray:
+        """The logarithm for each run, NaN for those without one."""
+        at = self.slot(run)
+        found = self.logs[at]
+        others = np.flatnonzero(self.slots[at] != run)
+        if len(others):
+            found[others] = np.nan
+            if len(self.run):
+                place = np.minimum(np.searchsorted(self.run, run[others]), len(self.run) - 1)
+                found[others] = np.where(self.run[place] == run[others], self.log_p[place], np.nan)
+        return found
+
+
+def document_sums(documents: DataFrame, frequent: RunLogs) -> DataFrame:
+    """(row, doc_id, lang, run, log_p, n) for ``documents`` (doc_id, text, lang).
+
+    Each document has one row without a run, with the sum over its ``frequent`` runs and their number, and a row for each
+    other run, with its number and without log_p.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named, done = batch.select(["row", "doc_id", "lang"]), 0
-            for portion in portions((text.as_py() for text in batch["text"]), 200_000):
+            for portion in portions(text.as_py() for text in batch["text"]):
                 run, row = runs(portion)
-                ends = np.cumsum(np.bincount(row, minlength=len(portion)))
-                found = [np.unique(part, return_counts=True) for part in np.split(run, ends[:-1])]
-                at = pa.array(np.repeat(np.arange(done, done + len(portion)), [len(seen) for seen, _ in found]))
+                log_p = frequent.find(run)
+                other = np.isnan(log_p)
+                sums = np.bincount(row, np.where(other, 0.0, log_p), len(portion))
+                known = np.bincount(row[~other], minlength=len(portion))
+                order = np.lexsort((run[other], row[other]))
+                rare, at = run[other][order], row[other][order]
+                starts = np.flatnonzero(np.r_[True, (rare[1:] != rare[:-1]) | (at[1:] != at[:-1])][:len(rare)])
+                rows = pa.array(done + np.r_[np.arange(len(portion)), at[starts]])
+                none = np.r_[np.ones(len(portion), bool), np.zeros(len(starts), bool)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(column.take(at) for column in named.columns), *(pa.array(np.concatenate(x)) for x in zip(*found))],
-                    ["row", "doc_id", "lang", "run", "n"])
+                    [*(column.take(rows) for column in named.columns),
+                     pa.array(np.r_[np.zeros(len(portion), np.int64), rare[starts]], mask=none),
+                     pa.array(np.r_[sums, np.zeros(len(starts))], mask=~none),
+                     pa.array(np.r_[known, np.diff(starts, append=len(rare))])],
+                    ["row", "doc_id", "lang", "run", "log_p", "n"])
                 done += len(portion)
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "text")
     kinds = dict(rows.dtypes)
-    return rows.mapInArrow(split, f"row bigint, doc_id {kinds['doc_id']}, lang {kinds['lang']}, run bigint, n bigint")
+    return rows.mapInArrow(add_up, f"row bigint, doc_id {kinds['doc_id']}, lang {kinds['lang']}, run bigint, log_p double, n bigint")
 
 
 def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity) for every row of ``documents``, under a model of those with an id in ``trusted_ids``.
 
-    Frequent runs meet their probabilities in a broadcast join. What remains of a document is one sum and its
-    rare runs, and only these are shuffled.
+    Each task knows the probabilities of the most frequent runs and adds them up per document. Only the rare runs of a
+    document are shuffled to meet theirs.
     """
     marked = documents.join(small(trusted_ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
     counts = stored(run_counts(marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))), "run-counts")
     known = probabilities(counts.select("run"), counts.where("n > 0").select("run", "n"))
-    number, total = counts.agg(F.count("*"), F.sum("times")).first()
-    logs = known.select("run", F.log(F.greatest("p", F.lit(1e-12))).alias("log_p"))
-    frequent = logs
+    logs = known.select("run", F.log(F.greatest("p", F.lit(1e-12))).alias("log_p")).join(counts.select("run", "times"), "run")
+    number = counts.count()
+    most = 0
     if number > FREQUENT:
-        rare = F.col("times") <= total / FREQUENT
-        frequent = logs.join(counts.where(~rare), "run", "left_semi")
+        logs = stored(logs, "run-logs")
+        most = counts.agg(F.percentile_approx("times", 1 - FREQUENT / number, 100_000)).first()[0]
+    frequent = logs.where(F.col("times") > most).toArrow().sort_by([("times", "ascending"), ("run", "ascending")])
+    sums = document_sums(documents, RunLogs(frequent["run"].to_numpy(), frequent["log_p"].to_numpy()))
     name = ["row", "doc_id", "lang"]
-    sums = (document_runs(documents).join(F.broadcast(frequent), "run", "left")
-            .groupBy(*name, F.when(F.col("log_p").isNull(), F.col("run")).alias("run"))
-            .agg(F.sum(F.col("n") * F.col("log_p")).alias("log_p"), F.sum("n").alias("n")))
     if number > FREQUENT:
-        sums = stored(sums, "document-runs")
-        others = logs.join(counts.where(rare), "run", "left_semi").withColumnRenamed("log_p", "rare_p")
+        sums = stored(sums, "document-sums")
+        others = logs.where(F.col("times") <= most).select("run", F.col("log_p").alias("rare_p"))
         found = sums.where("run is not null").join(others, "run").select(*name, (F.col("n") * F.col("rare_p")).alias("log_p"), "n")
-        sums = sums.where("run is null").select(*name, "log_p", "n").union(found)
-    return sums.groupBy(*name).agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity")).drop("row")
+        sums = (sums.where("run is null").select(*name, "log_p", "n").union(found)
+                .groupBy(*name).agg(F.sum("log_p").alias("log_p"), F.sum("n").alias("n")))
+    return sums.select("doc_id", "lang", F.exp(-F.col("log_p") / F.col("n")).alias("perplexity"))
 
 
 def judged_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
