@@ -61,14 +61,46 @@ def test_activity_history_reads_each_log_once(spark, sf0001):
     assert [plan.count("FileScan") for plan in parts] == [1, 1] and "FileScan" not in plan_of(history)
 
 
-@pytest.mark.parametrize("name", ["activity_slices", "label_demographics", "user_daily_activity"])
-def test_log_rows_are_not_sorted_for_the_latest_profiles(name, spark, sf0001):
-    lines = plan_of(getattr(standard, name)(spark, sf0001)).splitlines()
-    for at in (i for i, line in enumerate(lines) if "FileScan" in line):
+def assert_log_rows_are_not_sorted(df):
+    """No sort between reading a log and sending its rows on."""
+    lines = plan_of(df).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line]
+    assert scans
+    for at in scans:
         sent = max(i for i in range(at) if "Exchange" in lines[i])
         assert not any("Sort" in line for line in lines[sent:at])
 
 
+@pytest.fixture
+def made_slices(monkeypatch):
+    """The daily slices that a job makes on its way, in order."""
+    made, make = [], etl.daily_slices
+
+    def daily_slices(*args):
+        made.append(make(*args))
+        return made[-1]
+
+    monkeypatch.setattr(etl, "daily_slices", daily_slices)
+    return made
+
+
+@pytest.mark.parametrize("name", ["activity_slices", "label_demographics", "user_daily_activity"])
+def test_log_rows_are_not_sorted_for_the_latest_profiles(name, spark, sf0001):
+    assert_log_rows_are_not_sorted(getattr(standard, name)(spark, sf0001))
+
+
+def test_catalog_job_does_not_sort_log_rows_for_the_latest_profiles(spark, sf0001, tmp_path, made_slices):
+    for database in ("plan_logs", "plan_slices"):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / database}'")
+    for log in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{sf0001}/{log}.parquet").write.saveAsTable(f"plan_logs.{log}")
+    jobs.catalog_slices_job(spark, "plan_logs", "plan_slices.daily", "2025-04-07")
+    assert len(made_slices) == 1
+    assert_log_rows_are_not_sorted(made_slices[0])
+    spark.sql("DROP DATABASE plan_logs CASCADE")
+    spark.sql("DROP DATABASE plan_slices CASCADE")
+
+
 def test_rolling_audience_reads_each_log_once(spark, sf0001):
     assert plan_of(standard.rolling_audience(spark, sf0001)).count("FileScan") == 2
 
