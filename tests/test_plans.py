@@ -89,6 +89,13 @@ def test_log_rows_are_not_sorted_for_the_latest_profiles(name, spark, sf0001):
     assert_log_rows_are_not_sorted(getattr(standard, name)(spark, sf0001))
 
 
+def test_written_days_do_not_sort_log_rows_for_the_latest_profiles(spark, sf0001, made_slices):
+    standard.write_daily(spark, sf0001)
+    assert len(made_slices) == 3
+    for slices in made_slices:
+        assert_log_rows_are_not_sorted(slices)
+
+
 def test_catalog_job_does_not_sort_log_rows_for_the_latest_profiles(spark, sf0001, tmp_path, made_slices):
     for database in ("plan_logs", "plan_slices"):
         spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / database}'")
